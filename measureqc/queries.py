@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from measureqc.model import QcConfig
-from measureqc.operators import audits
+from measureqc.operators import audits, corrections, duplicates, units
 from measureqc.sources import load_tables
 
 CONFIG = QcConfig()
@@ -77,3 +77,83 @@ def measurement_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
 
 def approx_distinct_strains_per_term(spark: SparkSession, source: str) -> DataFrame:
     return audits.approx_distinct_strains_per_term(load_tables(spark, source), CONFIG)
+
+
+def derive_sem(spark: SparkSession, source: str) -> DataFrame:
+    return corrections.derive_sem(load_tables(spark, source), CONFIG).table
+
+
+def derive_sd(spark: SparkSession, source: str) -> DataFrame:
+    return corrections.derive_sd(load_tables(spark, source), CONFIG).table
+
+
+def derive_animal_count(spark: SparkSession, source: str) -> DataFrame:
+    return corrections.derive_animal_count(load_tables(spark, source), CONFIG).table
+
+
+def animal_count_rejects(spark: SparkSession, source: str) -> DataFrame:
+    return corrections.derive_animal_count(load_tables(spark, source), CONFIG).rejects
+
+
+def demote_short_durations(spark: SparkSession, source: str) -> DataFrame:
+    return corrections.demote_short_durations(load_tables(spark, source), CONFIG).table
+
+
+def demote_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    return corrections.demote_duplicates(load_tables(spark, source), CONFIG).table
+
+
+def record_status_change_set(spark: SparkSession, source: str) -> DataFrame:
+    return corrections.record_status_change_set(load_tables(spark, source), CONFIG)
+
+
+def duplicate_signature_groups(spark: SparkSession, source: str) -> DataFrame:
+    return duplicates.duplicate_signature_groups(load_tables(spark, source), CONFIG)
+
+
+def duplicate_record_members(spark: SparkSession, source: str) -> DataFrame:
+    return duplicates.duplicate_record_members(load_tables(spark, source), CONFIG)
+
+
+def duplicate_group_links(spark: SparkSession, source: str) -> DataFrame:
+    members = duplicates.duplicate_record_members(load_tables(spark, source), CONFIG)
+    return duplicates.duplicate_group_links(members, CONFIG)
+
+
+def duplicate_record_clusters(spark: SparkSession, source: str) -> DataFrame:
+    members = duplicates.duplicate_record_members(load_tables(spark, source), CONFIG)
+    return duplicates.duplicate_record_clusters(members)
+
+
+def standard_unit_candidates(spark: SparkSession, source: str) -> DataFrame:
+    return units.standard_unit_candidates(load_tables(spark, source), CONFIG)
+
+
+def standard_unit_candidates_all_status(spark: SparkSession, source: str) -> DataFrame:
+    return units.standard_unit_candidates(load_tables(spark, source), CONFIG, scope="all")
+
+
+def register_identity_scales(spark: SparkSession, source: str) -> DataFrame:
+    t = load_tables(spark, source)
+    return units.register_identity_scales(t, units.standard_unit_candidates(t, CONFIG)).table
+
+
+def register_standard_units(spark: SparkSession, source: str) -> DataFrame:
+    t = load_tables(spark, source)
+    return units.register_standard_units(t, units.standard_unit_candidates(t, CONFIG)).table
+
+
+def retarget_term_scales(spark: SparkSession, source: str) -> DataFrame:
+    return units.retarget_term_scales(load_tables(spark, source)).table
+
+
+def retarget_term_scales_changes(spark: SparkSession, source: str) -> DataFrame:
+    return units.retarget_term_scales(load_tables(spark, source)).changes
+
+
+def backfill_term_scales(spark: SparkSession, source: str) -> DataFrame:
+    return units.backfill_term_scales(load_tables(spark, source)).changes
+
+
+def unit_conversion_closure(spark: SparkSession, source: str) -> DataFrame:
+    return units.unit_conversion_closure(load_tables(spark, source))
