@@ -11,13 +11,22 @@ from measureqc.functions.columns import blank_to_null
 from measureqc.model import QcConfig, Tables
 
 
-def current_records(t: Tables) -> DataFrame:
+def current_records(t: Tables, where: Column | None = None) -> DataFrame:
     """The record table as the checks see it: '' read as NULL and exact repeated rows once.
 
-    Repeated exports of a record are byte-for-byte copies, so this is one shuffle on the full
-    row; every other step joins against its output.
+    Repeated exports of a record are exact copies (rows equal in ``experiment_record_id`` are
+    equal everywhere; ``load_curation_snapshot`` checks this and quarantines violations), so
+    the repeats are removed by key. Deduplicating on the key rather than on the whole row lets
+    Catalyst prune the columns a job does not use, such as the long notes, through the
+    aggregate down to the Parquet scan. ``curation_status`` is part of the key (copies agree on
+    it anyway) so that status filters, which almost every job applies, are pushed below the
+    deduplication into the scan. ``where`` filters the raw rows before deduplication (copies
+    agree on every column, so this is the same as filtering afterwards, only cheaper).
     """
-    return blank_to_null(t.experiment_record).dropDuplicates()
+    rows = blank_to_null(t.experiment_record)
+    if where is not None:
+        rows = rows.where(where)
+    return rows.dropDuplicates(["experiment_record_id", "curation_status"])
 
 
 def is_active(cfg: QcConfig, status: Column | None = None) -> Column:

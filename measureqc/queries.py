@@ -4,11 +4,18 @@ configuration. Library users who hold DataFrames already call the operators dire
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from measureqc.model import QcConfig
-from measureqc.operators import audits, corrections, duplicates, units
+from measureqc.operators import audits, corrections, duplicates, imputation, units
+from measureqc.plans import catalog, incremental, jobs
+from measureqc.sinks import corrected, reports, snapshots
+from measureqc.sinks.paths import fresh_dir
 from measureqc.sources import load_tables
+from measureqc.sources.snapshot import clean_tables, snapshot_frames
+from measureqc.streaming import jobs as streams
 
 CONFIG = QcConfig()
 
@@ -157,3 +164,133 @@ def backfill_term_scales(spark: SparkSession, source: str) -> DataFrame:
 
 def unit_conversion_closure(spark: SparkSession, source: str) -> DataFrame:
     return units.unit_conversion_closure(load_tables(spark, source))
+
+
+def impute_missing_units(spark: SparkSession, source: str) -> DataFrame:
+    return imputation.impute_missing_units(load_tables(spark, source), CONFIG)
+
+
+def unit_imputation_accuracy(spark: SparkSession, source: str) -> DataFrame:
+    return imputation.unit_imputation_accuracy(load_tables(spark, source), CONFIG)
+
+
+def incremental_short_duration_audit(spark: SparkSession, source: str) -> DataFrame:
+    """First run against a fresh state folder: every record is new."""
+    state = fresh_dir(spark, "incremental-short-durations")
+    return incremental.incremental_short_duration_audit(spark, load_tables(spark, source), state, CONFIG)
+
+
+def reconcile_unit_catalog(spark: SparkSession, source: str) -> DataFrame:
+    """The repaired term_unit_scales table."""
+    return catalog.reconcile_unit_catalog(load_tables(spark, source), CONFIG).term_unit_scales
+
+
+def reconcile_rerun_changes(spark: SparkSession, source: str) -> DataFrame:
+    return catalog.reconcile_rerun_changes(load_tables(spark, source), CONFIG)
+
+
+def audit_and_repair_run(spark: SparkSession, source: str) -> DataFrame:
+    """The corrected records joined to their corrected samples."""
+    return jobs.records_with_samples(jobs.audit_and_repair_run(load_tables(spark, source), CONFIG))
+
+
+def qc_summary_metrics(spark: SparkSession, source: str) -> DataFrame:
+    return jobs.audit_and_repair_run(load_tables(spark, source), CONFIG).metrics
+
+
+def audit_log_lines(spark: SparkSession, source: str) -> DataFrame:
+    return jobs.run_audit_lines(jobs.audit_and_repair_run(load_tables(spark, source), CONFIG))
+
+
+def _weekly(spark: SparkSession, source: str, with_duplicates: bool) -> DataFrame:
+    result = jobs.weekly_qc_run(load_tables(spark, source), CONFIG, with_duplicates=with_duplicates)
+    root = fresh_dir(spark, "weekly-reports")
+    written = reports.write_dated_reports(spark, result.reports, root, dt.date.today())
+    written.count()
+    return jobs.records_with_samples(result)
+
+
+def weekly_qc_run(spark: SparkSession, source: str) -> DataFrame:
+    """Runs the weekly job, writes its dated reports, returns the corrected records."""
+    return _weekly(spark, source, with_duplicates=False)
+
+
+def weekly_qc_with_duplicate_demotion(spark: SparkSession, source: str) -> DataFrame:
+    return _weekly(spark, source, with_duplicates=True)
+
+
+DATED_REPORTS = (
+    "short_duration_edit_links", "null_unit_conversions", "missing_sem_preview", "invalid_strain_usage",
+    "terms_missing_standard_unit", "undefined_unit_conversions", "short_durations_by_group",
+    "duplicate_record_members",
+)
+
+
+def dated_report_frames(spark: SparkSession, source: str) -> dict[str, DataFrame]:
+    """Each audit report computed on the unmodified tables, keyed by report name."""
+    t = load_tables(spark, source)
+    return {
+        "short_duration_edit_links": audits.short_duration_edit_links(audits.short_condition_durations(t, CONFIG), CONFIG),
+        "null_unit_conversions": audits.null_unit_conversions(t),
+        "missing_sem_preview": audits.missing_sem_preview(t, CONFIG),
+        "invalid_strain_usage": audits.invalid_strain_usage(t, CONFIG),
+        "terms_missing_standard_unit": audits.terms_missing_standard_unit(t, CONFIG),
+        "undefined_unit_conversions": audits.undefined_unit_conversions(t, CONFIG),
+        "short_durations_by_group": audits.short_durations_by_group(t, CONFIG),
+        "duplicate_record_members": duplicates.duplicate_record_members(t, CONFIG),
+    }
+
+
+def write_dated_reports(spark: SparkSession, source: str) -> DataFrame:
+    root = fresh_dir(spark, "dated-reports")
+    return reports.write_dated_reports(spark, dated_report_frames(spark, source), root, dt.date.today())
+
+
+def write_corrected_snapshot(spark: SparkSession, source: str) -> DataFrame:
+    target = fresh_dir(spark, "corrected-snapshot")
+    return corrected.write_corrected_snapshot(spark, load_tables(spark, source), target, dt.date.today(), CONFIG)
+
+
+def load_curation_snapshot(spark: SparkSession, source: str) -> DataFrame:
+    """Validates and cleans the twelve tables, writes them as one snapshot and returns the
+    cleaned records read back from it."""
+    target = fresh_dir(spark, "curation-snapshot")
+    today = dt.date.today()
+    snapshots.write_snapshot(spark, snapshot_frames(clean_tables(load_tables(spark, source))), target, today)
+    return snapshots.read_snapshot(spark, target, today, "experiment_record")
+
+
+def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    root = fresh_dir(spark, purpose)
+    return f"{root}/output", f"{root}/checkpoint"
+
+
+def stream_short_duration_audit(spark: SparkSession, source: str) -> DataFrame:
+    sink, checkpoint = _stream_dirs(spark, "stream-short-durations")
+    stream = streams.record_stream(spark, source, file_glob="experiment_record.parquet")
+    return streams.stream_short_duration_audit(spark, load_tables(spark, source), stream, sink, checkpoint, CONFIG)
+
+
+def stream_undefined_conversion_counts(spark: SparkSession, source: str) -> DataFrame:
+    sink, checkpoint = _stream_dirs(spark, "stream-undefined-conversions")
+    stream = streams.record_stream(spark, source, file_glob="experiment_record.parquet")
+    return streams.stream_undefined_conversion_counts(spark, load_tables(spark, source), stream, sink, checkpoint, CONFIG)
+
+
+def stream_duplicate_signature_counts(spark: SparkSession, source: str) -> DataFrame:
+    sink, checkpoint = _stream_dirs(spark, "stream-duplicate-signatures")
+    stream = streams.record_stream(spark, source, file_glob="experiment_record.parquet")
+    return streams.stream_duplicate_signature_counts(spark, load_tables(spark, source), stream, sink, checkpoint, CONFIG)
+
+
+def stream_latest_record_upsert(spark: SparkSession, source: str) -> DataFrame:
+    target, checkpoint = _stream_dirs(spark, "stream-current-records")
+    stream = streams.record_stream(spark, source, file_glob="experiment_record.parquet")
+    return streams.stream_latest_record_upsert(spark, stream, target, checkpoint)
+
+
+def stream_short_duration_demotion(spark: SparkSession, source: str) -> DataFrame:
+    target, checkpoint = _stream_dirs(spark, "stream-demotion")
+    stream = streams.record_stream(spark, source, file_glob="experiment_record.parquet")
+    return streams.stream_short_duration_demotion(spark, load_tables(spark, source), stream, target,
+                                                  f"{target}-changes", checkpoint, CONFIG)
