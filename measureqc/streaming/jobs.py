@@ -202,15 +202,12 @@ def stream_latest_record_upsert(spark: SparkSession, stream: DataFrame, target:
     return read_current(spark, target)
 
 
-def stream_short_duration_demotion(spark: SparkSession, t: Tables, stream: DataFrame, target: str,
-                                   changes: str, checkpoint: str, cfg: QcConfig = QcConfig()) -> DataFrame:
-    """Keep the current-records table with short-duration records demoted as they arrive.
-
-    Each batch's arriving rows are checked with the grouped short-duration audit against the
-    static tables; flagged active rows enter the table already demoted, and the demotions
-    that win the merge are written to the change set under the batch id (a replayed batch
-    rewrites its own change rows, so nothing is recorded twice).
-    """
+def demotion_step(spark: SparkSession, t: Tables, target: str, changes: str,
+                  cfg: QcConfig = QcConfig()) -> Callable[[DataFrame, int], None]:
+    """The per-batch work of ``stream_short_duration_demotion``: arriving rows are checked
+    with the grouped short-duration audit against the static tables, flagged active rows
+    enter the current-records table already demoted, and the demotions this batch made are
+    written under its batch id (a replayed batch rewrites the same change rows)."""
 
     def demote(rows: DataFrame) -> DataFrame:
         flagged = audits.short_durations_by_group(t, cfg, records=rows).select("experiment_record_id").distinct()
@@ -232,5 +229,13 @@ def stream_short_duration_demotion(spark: SparkSession, t: Tables, stream: DataF
                  F.lit(batch_id).cast("long").alias("batch_id"))
          .write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}"))
 
+    return step
+
+
+def stream_short_duration_demotion(spark: SparkSession, t: Tables, stream: DataFrame, target: str,
+                                   changes: str, checkpoint: str, cfg: QcConfig = QcConfig()) -> DataFrame:
+    """Keep the current-records table with short-duration records demoted as they arrive,
+    appending each demotion to the change set once. Returns the current-records table."""
+    step = demotion_step(spark, t, target, changes, cfg)
     run_available(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step))
     return read_current(spark, target)
