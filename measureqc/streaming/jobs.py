@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -150,11 +150,16 @@ def _bucket(col: str) -> F.Column:
 
 def _latest_per_key(rows: DataFrame) -> DataFrame:
     """One row per record: the greatest last_modified_date; on a tie the row already in the
-    target (``_rank`` 0) wins over an arriving one, so a replay never undoes a change."""
-    order = Window.partitionBy("experiment_record_id").orderBy(
-        F.col("last_modified_date").desc_nulls_last(), F.col("_rank").asc()
+    target (``_rank`` 0) wins over an arriving one, so a replay never undoes a change.
+
+    This is a ``max_by`` aggregation, so many copies of one record are combined map-side
+    instead of being pulled into one task.
+    """
+    payload = [c for c in rows.columns if c != "experiment_record_id"]
+    best = F.max_by(F.struct(*payload), F.struct(F.col("last_modified_date"), -F.col("_rank")))
+    return rows.groupBy("experiment_record_id").agg(best.alias("_best")).select(
+        "experiment_record_id", *[F.col(f"_best.{c}").alias(c) for c in payload]
     )
-    return rows.withColumn("_pick", F.row_number().over(order)).where(F.col("_pick") == 1).drop("_pick")
 
 
 def merge_into_current(spark: SparkSession, batch: DataFrame, batch_id: int, target: str,
