@@ -107,8 +107,9 @@ def weekly_qc_run(t: Tables, cfg: QcConfig = QcConfig(), with_duplicates: bool =
     changes: dict = {}
     counted: dict = {}
     if with_duplicates:
-        groups = duplicates.duplicate_signature_groups(t, cfg, records)
-        members = duplicates.duplicate_record_members(t, cfg, records, groups).checkpoint()
+        base = duplicates.first_condition_rows(t, cfg, records)
+        groups = duplicates.duplicate_signature_groups(t, cfg, records, base)
+        members = duplicates.duplicate_record_members(t, cfg, records, groups, base).checkpoint()
         reports["duplicate_signature_groups"] = groups
         reports["duplicate_record_members"] = members
         reports["duplicate_group_links"] = duplicates.duplicate_group_links(members, cfg)

@@ -205,8 +205,7 @@ def audit_log_lines(spark: SparkSession, source: str) -> DataFrame:
 def _weekly(spark: SparkSession, source: str, with_duplicates: bool) -> DataFrame:
     result = jobs.weekly_qc_run(load_tables(spark, source), CONFIG, with_duplicates=with_duplicates)
     root = fresh_dir(spark, "weekly-reports")
-    written = reports.write_dated_reports(spark, result.reports, root, dt.date.today())
-    written.count()
+    reports.write_dated_reports(spark, result.reports, root, dt.date.today())
     return jobs.records_with_samples(result)
 
 
