@@ -22,8 +22,11 @@ DURATION_COLUMNS = ["study_id", "experiment_id", "experiment_name", "experiment_
                     "exp_cond_ont_id", "duration"]
 
 
-def _short_durations(t: Tables, cfg: QcConfig, link: str, records: DataFrame | None,
-                     skip_exempt: bool) -> DataFrame:
+def short_durations(t: Tables, cfg: QcConfig = QcConfig(), link: str = "group", records: DataFrame | None = None,
+                    skip_exempt: bool = True) -> DataFrame:
+    """Short duration bounds of ``cfg.duration_term`` conditions of active records whose
+    experiment, study and method exist, with conditions reached through ``link`` ("direct"
+    or "group") and, with ``skip_exempt``, exempt studies left out. One row per short bound."""
     records = current_records(t) if records is None else records
     bounds = ["exp_cond_dur_sec_low_bound", "exp_cond_dur_sec_high_bound"]
 
@@ -61,13 +64,13 @@ def short_condition_durations(t: Tables, cfg: QcConfig = QcConfig(), records: Da
     term ``cfg.duration_term`` owned, through the direct condition link, by an active record
     whose experiment, study and method exist. A condition with both bounds short gives two
     rows; the result is a multiset."""
-    return _short_durations(t, cfg, "direct", records, skip_exempt=False)
+    return short_durations(t, cfg, "direct", records, skip_exempt=False)
 
 
 def short_durations_by_group(t: Tables, cfg: QcConfig = QcConfig(), records: DataFrame | None = None) -> DataFrame:
     """As ``short_condition_durations``, linking conditions through the record's condition
     group (every record of a shared group gets rows) and skipping exempt studies."""
-    return _short_durations(t, cfg, "group", records, skip_exempt=True)
+    return short_durations(t, cfg, "group", records, skip_exempt=True)
 
 
 def short_duration_edit_links(violations: DataFrame, cfg: QcConfig = QcConfig()) -> DataFrame:

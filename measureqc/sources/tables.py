@@ -59,4 +59,32 @@ def load_catalog_tables(spark: SparkSession, database: str, validate: bool = Tru
     return Tables(read)
 
 
-__all__ = ["SchemaMismatch", "check_schema", "load_tables", "load_catalog_tables", "table_path", "TABLE_DDL"]
+def load_jdbc_tables(spark: SparkSession, url: str, properties: dict[str, str] | None = None,
+                     partitions: dict[str, tuple[str, int, int, int]] | None = None,
+                     table_names: dict[str, str] | None = None, validate: bool = True) -> Tables:
+    """The bundle read from a database over JDBC.
+
+    ``partitions`` maps a table to (column, lower bound, upper bound, number of partitions)
+    so large tables, above all the records, are read by many tasks in parallel ranges of
+    their id instead of by one connection. ``table_names`` maps our names to the database's
+    when they differ. Filters and projections of later steps are pushed into the database
+    queries by the JDBC source.
+    """
+    props = dict(properties or {})
+    ranges = partitions or {}
+    names = table_names or {}
+
+    def read(name: str) -> DataFrame:
+        source = names.get(name, name)
+        if name in ranges:
+            column, lower, upper, count = ranges[name]
+            df = spark.read.jdbc(url, source, column=column, lowerBound=lower, upperBound=upper,
+                                 numPartitions=count, properties=props)
+        else:
+            df = spark.read.jdbc(url, source, properties=props)
+        return check_schema(name, df) if validate else df
+
+    return Tables(read)
+
+
+__all__ = ["load_jdbc_tables", "SchemaMismatch", "check_schema", "load_tables", "load_catalog_tables", "table_path", "TABLE_DDL"]

@@ -231,3 +231,16 @@ def test_record_status_change_set_reasons(spark):
     t = build(spark, base_tables(recs, conditions=conds))
     got = rows(corrections.record_status_change_set(t), "experiment_record_id", "reason")
     assert got == [(1, "duplicate,short_duration"), (2, "duplicate,short_duration"), (3, "short_duration")]
+
+
+def test_duplicates_with_direct_condition_link(spark):
+    # Conditions owned directly by records 1 and 2; the bridge is empty.
+    recs = [record(1, value=3.0), record(2, value=3.0)]
+    conds = [condition(10, 1), condition(20, 2)]
+    t = build(spark, base_tables(recs, conditions=conds, with_bridge=False))
+    assert duplicates.duplicate_signature_groups(t).count() == 0
+    groups = duplicates.duplicate_signature_groups(t, link="direct")
+    assert groups.count() == 1
+    members = duplicates.duplicate_record_members(t, link="direct")
+    assert rows(members, "experiment_record_id") == [(1,), (2,)]
+    assert audits.short_durations(t, link="direct", skip_exempt=False).count() == 0
