@@ -107,7 +107,7 @@ def weekly_qc_run(t: Tables, cfg: QcConfig = QcConfig(), with_duplicates: bool =
     changes: dict = {}
     counted: dict = {}
     if with_duplicates:
-        base = duplicates.first_condition_rows(t, cfg, records)
+        base = duplicates.first_condition_rows(t, cfg, records, materialize=True)
         groups = duplicates.duplicate_signature_groups(t, cfg, records, base)
         members = duplicates.duplicate_record_members(t, cfg, records, groups, base).checkpoint()
         reports["duplicate_signature_groups"] = groups
