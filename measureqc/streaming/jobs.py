@@ -4,12 +4,13 @@ Records arrive as files in any order, late or twice. Every job deduplicates on t
 with streaming state (no watermark, so nothing is ever dropped for lateness; use the RocksDB
 state store provider for large state) and joins the static tables per micro-batch. Progress
 and state live in the query's checkpoint folder, and every sink is exactly-once: the file
-sink commits through its metadata log, and ``foreachBatch`` sinks write one folder per batch
-id with overwrite, so a replayed batch replaces its own output.
+sink commits through its metadata log, and ``foreachBatch`` sinks write each batch id once,
+marked committed after its files, so a replayed batch is recognised and skipped.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,19 +69,41 @@ def stream_short_duration_audit(spark: SparkSession, t: Tables, stream: DataFram
 
 # --- running counts kept as an update log ---------------------------------------------------
 
-def _update_log_writer(path: str) -> Callable[[DataFrame, int], None]:
+def _write_batch_once(spark: SparkSession, df: DataFrame, path: str, batch_id: int) -> None:
+    """Write a batch's rows under ``<path>/batch_id=<id>/`` unless that batch was committed
+    already. A replayed batch after a failure finds the commit mark of its first run and
+    writes nothing; an attempt that failed before its mark is ignored by readers, which use
+    the mark to find the one committed attempt."""
+    folder = f"{path}/batch_id={batch_id}"
+    if exists(spark, f"{folder}/_committed"):
+        return
+    attempt = uuid.uuid4().hex
+    df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("error").parquet(f"{folder}/attempt={attempt}")
+    spark.createDataFrame([(attempt,)], "attempt string").write.mode("error").parquet(f"{folder}/_committed")
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of every committed batch under ``path``."""
+    marks = spark.read.parquet(f"{path}/batch_id=*/_committed").select(
+        F.concat(F.lit(path.rstrip("/") + "/batch_id="), F.regexp_extract(F.input_file_name(), r"batch_id=(\d+)", 1),
+                 F.lit("/attempt="), F.col("attempt")).alias("folder")
+    ).collect()
+    folders = [r["folder"] for r in marks]
+    if not folders:
+        raise FileNotFoundError(f"no committed batches under {path}")
+    return spark.read.parquet(*folders)
+
+
+def _update_log_writer(spark: SparkSession, path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{path}/batch_id={batch_id}"
-        )
+        _write_batch_once(spark, batch, path, batch_id)
 
     return write
 
 
 def latest_counts(spark: SparkSession, path: str, keys: list[str], count: str) -> DataFrame:
     """The newest count per key from an update log (counts only grow)."""
-    log = spark.read.parquet(path)
-    return log.groupBy(*keys).agg(F.max(count).alias(count))
+    return read_batches(spark, path).groupBy(*keys).agg(F.max(count).alias(count))
 
 
 def _blocking_rules(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -120,7 +143,7 @@ def stream_undefined_conversion_counts(spark: SparkSession, t: Tables, stream: D
                                        checkpoint: str, cfg: QcConfig = QcConfig()) -> DataFrame:
     counts = undefined_conversion_stream(t, stream, cfg)
     run_available(counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-                  .foreachBatch(_update_log_writer(sink)))
+                  .foreachBatch(_update_log_writer(spark, sink)))
     return latest_counts(spark, sink, ["ont_id", "measurement_units", "standard_unit"],
                          "number_of_records_affected")
 
@@ -135,7 +158,7 @@ def stream_duplicate_signature_counts(spark: SparkSession, t: Tables, stream: Da
                                       checkpoint: str, cfg: QcConfig = QcConfig()) -> DataFrame:
     counts = duplicate_signature_stream(t, stream, cfg)
     run_available(counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-                  .foreachBatch(_update_log_writer(sink)))
+                  .foreachBatch(_update_log_writer(spark, sink)))
     return latest_counts(spark, sink, SIGNATURE, "row_count").where(F.col("row_count") > 1)
 
 
@@ -228,11 +251,10 @@ def demotion_step(spark: SparkSession, t: Tables, target: str, changes: str,
         if "_demoted" not in arriving.columns:
             return
         mine = merged.where(F.col("_batch") == F.lit(batch_id)).select("experiment_record_id")
-        (arriving.where("_demoted").join(mine, "experiment_record_id", "left_semi")
-         .select("experiment_record_id", F.col("_old_status").alias("old_status"),
-                 F.lit(cfg.in_progress_status).cast("int").alias("new_status"),
-                 F.lit(batch_id).cast("long").alias("batch_id"))
-         .write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}"))
+        demoted = arriving.where("_demoted").join(mine, "experiment_record_id", "left_semi").select(
+            "experiment_record_id", F.col("_old_status").alias("old_status"),
+            F.lit(cfg.in_progress_status).cast("int").alias("new_status"))
+        _write_batch_once(spark, demoted, changes, batch_id)
 
     return step
 

@@ -13,7 +13,7 @@ from measureqc.operators import audits
 from measureqc.operators.corrections import derive_sem_and_sd
 from measureqc.plans.incremental import incremental_short_duration_audit, read_watermark
 from measureqc.sinks.corrected import write_corrected_snapshot
-from measureqc.sinks.reports import read_dated_report, report_path, write_dated_reports
+from measureqc.sinks.reports import published_report_path, read_dated_report, write_dated_reports
 from measureqc.sinks.snapshots import completed_attempt, read_snapshot, write_attempt
 from measureqc.sources import SchemaMismatch, load_tables
 from measureqc.sources.snapshot import clean_tables
@@ -35,11 +35,11 @@ def test_dated_reports_round_trip(spark, source, scratch):
     assert written["null_unit_conversions"] == reports["null_unit_conversions"].count()
     assert written["empty"] == 0
     lines = []
-    for f in glob.glob(os.path.join(report_path(scratch, "null_unit_conversions", DAY), "part-*")):
+    for f in glob.glob(os.path.join(published_report_path(spark, scratch, "null_unit_conversions", DAY), "part-*")):
         lines += open(f).read().splitlines()
     headers = [ln for ln in lines if ln.startswith("ont_id\t")]
     assert headers and len(lines) - len(headers) == written["null_unit_conversions"]
-    empty_files = glob.glob(os.path.join(report_path(scratch, "empty", DAY), "part-*"))
+    empty_files = glob.glob(os.path.join(published_report_path(spark, scratch, "empty", DAY), "part-*"))
     assert any(open(f).read().startswith("ont_id\tunit_from") for f in empty_files)
     back = read_dated_report(spark, scratch, "null_unit_conversions", DAY)
     assert back.count() == written["null_unit_conversions"]

@@ -111,7 +111,7 @@ def test_demotion_stream_matches_batch_and_records_each_change_once(spark, sourc
                                                     changes, ckpt)
     batch = corrections.demote_short_durations(t)
     _same(result, batch.table)
-    logged = spark.read.parquet(changes)
+    logged = streams.read_batches(spark, changes)
     assert logged.count() == logged.select("experiment_record_id").distinct().count()
     _same(logged.select("experiment_record_id", "old_status", "new_status"), batch.changes)
 
@@ -122,11 +122,11 @@ def test_replayed_batch_rewrites_its_own_change_rows(spark, source, tmp_path):
     step = streams.demotion_step(spark, t, target, changes)
     batch = spark.read.parquet(f"{source}/experiment_record.parquet")
     step(batch, 0)
-    first = spark.read.parquet(f"{changes}/batch_id=0").collect()
+    first = streams.read_batches(spark, changes).collect()
     step(batch, 0)  # the same batch again, as after a failure before the checkpoint commit
-    second = spark.read.parquet(f"{changes}/batch_id=0").collect()
+    second = streams.read_batches(spark, changes).collect()
     assert len(first) > 0
     assert sorted(map(tuple, first)) == sorted(map(tuple, second))
     step(batch, 1)  # the same rows arriving again in a later batch demote nothing new
-    assert spark.read.parquet(f"{changes}/batch_id=1").count() == 0
+    assert streams.read_batches(spark, changes).where("batch_id = 1").count() == 0
     _same(streams.read_current(spark, target), corrections.demote_short_durations(t).table)
