@@ -257,14 +257,17 @@ def orphan_record_references(t: Tables, records: DataFrame | None = None) -> Dat
     def keys(df: DataFrame, key: str, flag: str) -> DataFrame:
         return df.select(key).distinct().withColumn(flag, F.lit(True))
 
-    experiments = t.experiment.select("experiment_id", F.col("study_id").alias("_study_id"), F.lit(True).alias("_e"))
+    # Experiment and study are joined to each other first (both are dimensions), so the
+    # records meet them in a single join.
     studies = keys(t.study, "study_id", "_s").withColumnRenamed("study_id", "_study_id")
+    experiments = t.experiment.select(
+        "experiment_id", F.col("study_id").alias("_study_id"), F.lit(True).alias("_e")
+    ).join(studies, "_study_id", "left")
     groups = keys(t.cond_group_experiment_cond, "condition_group_id", "_g")
     joined = (
         records.select("experiment_record_id", "experiment_id", "sample_id", "clinical_measurement_id",
                        "measurement_method_id", "condition_group_id")
         .join(experiments, "experiment_id", "left")
-        .join(studies, "_study_id", "left")
         .join(keys(t.animal_sample, "sample_id", "_a"), "sample_id", "left")
         .join(keys(t.clinical_measurement, "clinical_measurement_id", "_c"), "clinical_measurement_id", "left")
         .join(keys(t.measurement_method, "measurement_method_id", "_m"), "measurement_method_id", "left")
