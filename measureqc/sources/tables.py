@@ -30,6 +30,17 @@ def check_schema(name: str, df: DataFrame) -> DataFrame:
     return renamed.select(*[F.col(f.name) for f in schema_of(name).fields])
 
 
+def coerce_schema(name: str, df: DataFrame) -> DataFrame:
+    """Select the declared columns of table ``name`` (matched without regard to case) cast to
+    the declared types; a missing column raises ``SchemaMismatch``. For sources such as
+    databases whose column types differ in kind but not in meaning (NUMBER read as decimal)."""
+    by_lower = {c.lower(): c for c in df.columns}
+    missing = [f.name for f in schema_of(name).fields if f.name not in by_lower]
+    if missing:
+        raise SchemaMismatch(f"table {name}: missing {missing}")
+    return df.select(*[F.col(by_lower[f.name]).cast(f.dataType).alias(f.name) for f in schema_of(name).fields])
+
+
 def table_path(source: str, name: str) -> str:
     return f"{source.rstrip('/')}/{name}.parquet"
 
@@ -67,7 +78,8 @@ def load_jdbc_tables(spark: SparkSession, url: str, properties: dict[str, str] |
     ``partitions`` maps a table to (column, lower bound, upper bound, number of partitions)
     so large tables, above all the records, are read by many tasks in parallel ranges of
     their id instead of by one connection. ``table_names`` maps our names to the database's
-    when they differ. Filters and projections of later steps are pushed into the database
+    when they differ. Columns are cast to the declared types (databases report their own
+    numeric types). Filters and projections of later steps are pushed into the database
     queries by the JDBC source.
     """
     props = dict(properties or {})
@@ -82,9 +94,9 @@ def load_jdbc_tables(spark: SparkSession, url: str, properties: dict[str, str] |
                                  numPartitions=count, properties=props)
         else:
             df = spark.read.jdbc(url, source, properties=props)
-        return check_schema(name, df) if validate else df
+        return coerce_schema(name, df) if validate else df
 
     return Tables(read)
 
 
-__all__ = ["load_jdbc_tables", "SchemaMismatch", "check_schema", "load_tables", "load_catalog_tables", "table_path", "TABLE_DDL"]
+__all__ = ["coerce_schema", "load_jdbc_tables", "SchemaMismatch", "check_schema", "load_tables", "load_catalog_tables", "table_path", "TABLE_DDL"]

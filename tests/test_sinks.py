@@ -103,3 +103,28 @@ def test_incremental_audit_and_watermark(spark, source, scratch):
     # The next run starts at the stored watermark.
     nxt = incremental_short_duration_audit(spark, t, scratch)
     assert nxt.count() <= got.count()
+
+
+def test_catalog_tables_read_like_files(spark, source):
+    from measureqc.sources.tables import load_catalog_tables
+
+    for name in TABLE_NAMES:
+        spark.read.parquet(f"{source}/{name}.parquet").createOrReplaceGlobalTempView(name)
+    from_catalog = audits.undefined_unit_conversions(load_catalog_tables(spark, "global_temp"))
+    from_files = audits.undefined_unit_conversions(load_tables(spark, source))
+    a, b = multiset_diff(map(tuple, from_catalog.collect()), map(tuple, from_files.collect()))
+    assert not a and not b
+
+
+def test_coerce_schema_casts_and_requires_columns(spark):
+    from measureqc.sources.tables import coerce_schema
+
+    from decimal import Decimal
+
+    df = spark.createDataFrame([(1, "CMO:1", "g", Decimal("1.50"), 0)], "ONT_ID int, unit_from string, unit_to string, "
+                               "term_specific_scale decimal(10,2), zero_offset int")
+    df = df.withColumn("ONT_ID", F.col("ONT_ID").cast("string"))
+    out = coerce_schema("term_unit_scales", df)
+    assert [f.dataType.simpleString() for f in out.schema.fields] == ["string", "string", "string", "double", "double"]
+    with pytest.raises(SchemaMismatch):
+        coerce_schema("term_unit_scales", df.drop("unit_to"))

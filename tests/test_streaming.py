@@ -15,9 +15,12 @@ from measureqc.sources import load_tables
 from measureqc.streaming import jobs as streams
 
 
-@pytest.fixture(scope="module")
-def source(data_dir):
-    return os.path.join(data_dir, "sf0.001")
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def source(request, data_dir):
+    path = os.path.join(data_dir, request.param)
+    if not os.path.isdir(path):
+        path = os.path.join(os.path.dirname(data_dir.rstrip("/")), request.param)
+    return path
 
 
 @pytest.fixture
