@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from measureqc.functions.staging import stage
+
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "row_number",
                       partitions: int | None = None) -> DataFrame:
@@ -14,8 +16,8 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_numbe
     The rows are range-partitioned on ``order`` and sorted inside each partition; each row gets
     its position inside its partition, and the offset of its partition comes from a table with
     one row per partition. ``order`` must be a total order (ties make the numbering depend on
-    the partitioning, as they do for ``row_number``). The tagged rows are checkpointed so both
-    uses of them see the same partitions even if a task is re-run.
+    the partitioning, as they do for ``row_number``). The tagged rows are written once to the
+    shared folder so both uses read the same tags even if a task is re-run.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -24,7 +26,8 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_numbe
         .sortWithinPartitions(*order)
         .withColumn("_rank_part", F.spark_partition_id())
         .withColumn("_rank_pos", F.monotonically_increasing_id())
-    ).checkpoint(eager=True)
+    )
+    tagged = stage(tagged, "row-number")
     before = Window.orderBy("_rank_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         tagged.groupBy("_rank_part")

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from measureqc.functions.relational import current_records, term_usage
+from measureqc.functions.staging import stage
 from measureqc.model import RECORD_COLUMNS, QcConfig, Tables
 from measureqc.operators import audits, corrections, duplicates
 from measureqc.plans.catalog import reconcile_unit_catalog
@@ -28,11 +28,6 @@ class RunResult(NamedTuple):
     metrics: DataFrame
 
 
-def _persist(df: DataFrame) -> DataFrame:
-    # Reused by many steps of one run; a lost block is recomputed from its (short) lineage.
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def _repairs(t: Tables, cfg: QcConfig, records: DataFrame, reports: dict, changes: dict,
              counted: dict, null_conversions_first: bool = True) -> tuple[Tables, DataFrame]:
     """Catalog checks and repairs and the statistic derivations shared by both runs."""
@@ -50,9 +45,9 @@ def _repairs(t: Tables, cfg: QcConfig, records: DataFrame, reports: dict, change
     reports["undefined_unit_conversions"] = audits.undefined_unit_conversions(repaired, cfg, records)
 
     stats = corrections.derive_sem_and_sd(repaired, cfg, records)
-    fixed = stats.table.checkpoint()
+    fixed = stage(stats.table, "run-records-derived")
     animals = corrections.derive_animal_count(repaired, cfg, fixed)
-    samples = animals.table.checkpoint()
+    samples = stage(animals.table, "run-samples-derived")
     final = repaired.replace(animal_sample=samples)
     reports["missing_sem_preview"] = audits.missing_sem_preview(final, cfg, fixed)
     reports["animal_count_rejects"] = animals.rejects
@@ -80,7 +75,7 @@ def audit_and_repair_run(t: Tables, cfg: QcConfig = QcConfig()) -> RunResult:
     """Audits (direct-link short durations and their links, null conversions, strain usage),
     unit catalog reconciliation, the audits that depend on the repaired catalog, SEM/SD and
     animal-count derivation, and the SEM preview. Curation statuses are left alone."""
-    records = _persist(current_records(t))
+    records = stage(current_records(t), "run-records")
     reports: dict = {}
     changes: dict = {}
     violations = audits.short_condition_durations(t, cfg, records)
@@ -102,14 +97,14 @@ def weekly_qc_run(t: Tables, cfg: QcConfig = QcConfig(), with_duplicates: bool =
     """The weekly run: optionally find duplicate groups and demote their members, then flag
     and demote short sodium-diet durations (grouped link, exempt studies skipped), and run
     the catalog checks, repairs and derivations on what is still active."""
-    records = _persist(current_records(t))
+    records = stage(current_records(t), "run-records")
     reports: dict = {}
     changes: dict = {}
     counted: dict = {}
     if with_duplicates:
         base = duplicates.first_condition_rows(t, cfg, records, materialize=True)
         groups = duplicates.duplicate_signature_groups(t, cfg, records, base)
-        members = duplicates.duplicate_record_members(t, cfg, records, groups, base).checkpoint()
+        members = stage(duplicates.duplicate_record_members(t, cfg, records, groups, base), "run-duplicate-members")
         reports["duplicate_signature_groups"] = groups
         reports["duplicate_record_members"] = members
         reports["duplicate_group_links"] = duplicates.duplicate_group_links(members, cfg)
@@ -117,13 +112,13 @@ def weekly_qc_run(t: Tables, cfg: QcConfig = QcConfig(), with_duplicates: bool =
         changes["duplicate_demotions"] = demoted.changes
         counted["duplicate_groups"] = groups
         counted["duplicate_members_demoted"] = demoted.changes
-        records = demoted.table.checkpoint()
-    flagged = audits.short_durations_by_group(t, cfg, records).checkpoint()
+        records = stage(demoted.table, "run-records-without-duplicates")
+    flagged = stage(audits.short_durations_by_group(t, cfg, records), "run-short-durations")
     reports["short_durations_by_group"] = flagged
     reports["short_duration_edit_links"] = audits.short_duration_edit_links(flagged, cfg)
     demoted = corrections.demote_short_durations(t, cfg, records, flagged)
     changes["short_duration_demotions"] = demoted.changes
-    records = demoted.table.checkpoint()
+    records = stage(demoted.table, "run-records-demoted")
     counted["short_duration_links"] = reports["short_duration_edit_links"]
     counted["short_durations_demoted"] = demoted.changes
     reports["invalid_strain_usage"] = audits.invalid_strain_usage(t, cfg, records)

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from measureqc.functions.columns import blank_to_null
 from measureqc.functions.relational import is_active, record_terms
+from measureqc.functions.staging import stage
 from measureqc.model import RECORD_COLUMNS, QcConfig, Tables, schema_of
 from measureqc.operators import audits
 from measureqc.operators.duplicates import SIGNATURE, signature_rows
@@ -191,8 +192,8 @@ def merge_into_current(spark: SparkSession, batch: DataFrame, batch_id: int, tar
 
     The table is stored partitioned by a hash bucket of the key, and every row remembers the
     batch that wrote it. Only the buckets the batch touches are read, merged and rewritten
-    (dynamic partition overwrite); the merged rows are checkpointed first so the write never
-    reads the files it replaces. ``transform`` may adjust arriving rows (e.g. demote them)
+    (dynamic partition overwrite); the merged rows are written to the shared folder first so
+    the write never reads the files it replaces. ``transform`` may adjust arriving rows (e.g. demote them)
     before they compete with the stored rows. Returns (arriving rows, merged rows of the
     touched buckets); a merged row with ``_batch == batch_id`` came from this batch, also
     when the batch is replayed after a failure.
@@ -202,7 +203,8 @@ def merge_into_current(spark: SparkSession, batch: DataFrame, batch_id: int, tar
     if transform is not None:
         arriving = transform(arriving)
     arriving = arriving.withColumn("_bucket", _bucket("experiment_record_id")).withColumn(
-        "_batch", F.lit(batch_id).cast("long")).checkpoint()
+        "_batch", F.lit(batch_id).cast("long"))
+    arriving = stage(arriving, "merge-arriving")
     touched = [r["_bucket"] for r in arriving.select("_bucket").distinct().collect()]
     if not touched:
         return arriving, arriving
@@ -210,7 +212,7 @@ def merge_into_current(spark: SparkSession, batch: DataFrame, batch_id: int, tar
     if exists(spark, target):
         stored = spark.read.parquet(target).where(F.col("_bucket").isin(touched))
         rows = stored.select(*RECORD_COLUMNS, "_bucket", "_batch").withColumn("_rank", F.lit(0)).unionByName(rows)
-    merged = _latest_per_key(rows).checkpoint()
+    merged = stage(_latest_per_key(rows), "merge-result")
     (merged.select(*RECORD_COLUMNS, "_batch", "_bucket").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(target))
     return arriving, merged
