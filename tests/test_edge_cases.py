@@ -3,7 +3,6 @@
 import pytest
 from pyspark.sql import functions as F
 
-from measureqc.model import QcConfig
 from measureqc.operators import audits, corrections, duplicates, units
 from tests.builders import base_tables, build, condition, record, sample, term
 
