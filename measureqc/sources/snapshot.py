@@ -13,16 +13,18 @@ from measureqc.model import TABLE_KEYS, TABLE_NAMES, Tables
 
 class CleanSnapshot(NamedTuple):
     tables: Tables
-    quarantine: dict
+    quarantine: DataFrame
 
 
 def clean_tables(t: Tables) -> CleanSnapshot:
     """Check all twelve tables against their schemas (eagerly, so a bad export fails before
     any work), turn '' into NULL in every string column, keep exact repeated rows once, and
     move rows whose key repeats with different content to a quarantine per table, with the
-    reason 'conflicting_repeat'."""
+    reason 'conflicting_repeat'. The quarantine is one table for all sources: (table_name,
+    row_key, row, reason) with the key and the whole row as JSON text."""
     frames = {name: t[name] for name in TABLE_NAMES}
-    cleaned, quarantine = {}, {}
+    cleaned = {}
+    quarantine = None
     for name, df in frames.items():
         rows = blank_to_null(df).dropDuplicates()
         key = TABLE_KEYS.get(name)
@@ -31,14 +33,18 @@ def clean_tables(t: Tables) -> CleanSnapshot:
             continue
         conflicts = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
         cleaned[name] = rows.join(conflicts, list(key), "left_anti")
-        quarantine[name] = rows.join(conflicts, list(key), "left_semi").withColumn(
-            "reason", F.lit("conflicting_repeat")
+        held = rows.join(conflicts, list(key), "left_semi").select(
+            F.lit(name).alias("table_name"),
+            F.to_json(F.struct(*[F.col(k) for k in key])).alias("row_key"),
+            F.to_json(F.struct(*[F.col(c) for c in rows.columns])).alias("row"),
+            F.lit("conflicting_repeat").alias("reason"),
         )
+        quarantine = held if quarantine is None else quarantine.unionByName(held)
     return CleanSnapshot(Tables.of(cleaned), quarantine)
 
 
 def snapshot_frames(snapshot: CleanSnapshot) -> dict[str, DataFrame]:
-    """The frames to write for a cleaned snapshot: every table and every quarantine."""
+    """The frames to write for a cleaned snapshot: every table and the quarantine."""
     frames = {name: snapshot.tables[name] for name in TABLE_NAMES}
-    frames.update({f"quarantine_{name}": df for name, df in snapshot.quarantine.items()})
+    frames["quarantine"] = snapshot.quarantine
     return frames

@@ -77,9 +77,11 @@ def test_clean_snapshot_quarantines_conflicting_repeats(spark):
     kept = cleaned.tables.experiment_record.collect()
     assert sorted(r["experiment_record_id"] for r in kept) == [1, 3]
     assert [r["measurement_units"] for r in kept if r["experiment_record_id"] == 1] == [None]
-    quarantined = cleaned.quarantine["experiment_record"].collect()
-    assert sorted((r["experiment_record_id"], r["reason"]) for r in quarantined) == [
-        (2, "conflicting_repeat"), (2, "conflicting_repeat")]
+    quarantined = cleaned.quarantine.collect()
+    assert sorted((r["table_name"], r["row_key"], r["reason"]) for r in quarantined) == [
+        ("experiment_record", '{"experiment_record_id":2}', "conflicting_repeat"),
+        ("experiment_record", '{"experiment_record_id":2}', "conflicting_repeat")]
+    assert all('"measurement_value"' in r["row"] for r in quarantined)
 
 
 def test_schema_mismatch_fails(spark, scratch):
