@@ -13,7 +13,7 @@ class SchemaMismatch(ValueError):
 
 
 def _shape(df: DataFrame) -> list[tuple[str, str]]:
-    # Nullability is not part of the contract: Parquet writers mark keys NOT NULL or not at will.
+    # Nullability is not checked: Parquet writers mark keys NOT NULL or not at will.
     return [(f.name.lower(), f.dataType.simpleString()) for f in df.schema.fields]
 
 
