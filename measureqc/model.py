@@ -106,12 +106,15 @@ class Tables:
 
     ``loader`` maps a table name to its DataFrame. ``replace`` returns a bundle in which some
     tables are swapped for new DataFrames, which is how a job hands corrected tables to the
-    next step without mutating anything.
+    next step without mutating anything. ``records_current`` says the record table is
+    already cleaned (one row per record, '' stored as NULL), as in a written snapshot, so the
+    checks skip their deduplication shuffle.
     """
 
     loader: Callable[[str], DataFrame]
     overrides: Mapping[str, DataFrame] = field(default_factory=dict)
     _cache: dict = field(default_factory=dict, compare=False, repr=False)
+    records_current: bool = False
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.overrides:
@@ -127,22 +130,26 @@ class Tables:
             raise AttributeError(name)
         return self[name]
 
-    def replace(self, **tables: DataFrame) -> "Tables":
+    def replace(self, records_current: bool | None = None, **tables: DataFrame) -> "Tables":
+        """Swap tables. A new record table is taken as raw unless ``records_current`` says
+        otherwise."""
         unknown = set(tables) - set(TABLE_DDL)
         if unknown:
             raise KeyError(f"unknown tables: {sorted(unknown)}")
         merged = dict(self.overrides)
         merged.update(tables)
-        return Tables(self.loader, merged, self._cache)
+        if records_current is None:
+            records_current = self.records_current and "experiment_record" not in tables
+        return Tables(self.loader, merged, self._cache, records_current)
 
     @staticmethod
-    def of(frames: Mapping[str, DataFrame]) -> "Tables":
+    def of(frames: Mapping[str, DataFrame], records_current: bool = False) -> "Tables":
         """A bundle over DataFrames that already exist, e.g. built in memory."""
 
         def missing(name: str) -> DataFrame:
             raise KeyError(f"table {name} was not provided")
 
-        return Tables(missing, dict(frames))
+        return Tables(missing, dict(frames), records_current=records_current)
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:

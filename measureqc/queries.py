@@ -14,7 +14,7 @@ from measureqc.plans import catalog, incremental, jobs
 from measureqc.sinks import corrected, reports, snapshots
 from measureqc.sinks.paths import fresh_dir
 from measureqc.sources import load_tables
-from measureqc.sources.snapshot import clean_tables, snapshot_frames
+from measureqc.sources.snapshot import SNAPSHOT_PARTITIONS, clean_tables, snapshot_frames
 from measureqc.streaming import jobs as streams
 
 CONFIG = QcConfig()
@@ -255,7 +255,8 @@ def load_curation_snapshot(spark: SparkSession, source: str) -> DataFrame:
     cleaned records read back from it."""
     target = fresh_dir(spark, "curation-snapshot")
     today = dt.date.today()
-    snapshots.write_snapshot(spark, snapshot_frames(clean_tables(load_tables(spark, source))), target, today)
+    snapshots.write_snapshot(spark, snapshot_frames(clean_tables(load_tables(spark, source))), target, today,
+                             SNAPSHOT_PARTITIONS)
     return snapshots.read_snapshot(spark, target, today, "experiment_record")
 
 

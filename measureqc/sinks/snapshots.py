@@ -15,6 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from measureqc.model import TABLE_DDL, Tables, schema_of
 from measureqc.sinks.paths import exists
 
 
@@ -38,11 +39,17 @@ def attempt_dir(target: str, run_date: dt.date, attempt: str) -> str:
     return f"{snapshot_dir(target, run_date)}/attempts/{attempt}"
 
 
-def write_attempt(frames: Mapping[str, DataFrame], target: str, run_date: dt.date) -> str:
-    """Write every frame of a new attempt (not yet visible); returns the attempt id."""
+def write_attempt(frames: Mapping[str, DataFrame], target: str, run_date: dt.date,
+                  partition_by: Mapping[str, list[str]] | None = None) -> str:
+    """Write every frame of a new attempt (not yet visible); returns the attempt id.
+    ``partition_by`` names partition columns per frame."""
     attempt = uuid.uuid4().hex
+    parts = partition_by or {}
     for name, df in frames.items():
-        df.write.mode("error").parquet(f"{attempt_dir(target, run_date, attempt)}/{name}")
+        writer = df.write.mode("error")
+        if parts.get(name):
+            writer = writer.partitionBy(*parts[name])
+        writer.parquet(f"{attempt_dir(target, run_date, attempt)}/{name}")
     return attempt
 
 
@@ -54,22 +61,34 @@ def mark_complete(spark: SparkSession, target: str, run_date: dt.date, attempt:
     )
 
 
-def write_snapshot(spark: SparkSession, frames: Mapping[str, DataFrame], target: str, run_date: dt.date) -> str:
+def write_snapshot(spark: SparkSession, frames: Mapping[str, DataFrame], target: str, run_date: dt.date,
+                   partition_by: Mapping[str, list[str]] | None = None) -> str:
     """Write ``frames`` as the snapshot of ``run_date`` unless it is complete already; returns
     the attempt id that holds the snapshot."""
     done = completed_attempt(spark, target, run_date)
     if done is not None:
         return done
-    attempt = write_attempt(frames, target, run_date)
+    attempt = write_attempt(frames, target, run_date, partition_by)
     mark_complete(spark, target, run_date, attempt)
     return attempt
 
 
 def read_snapshot(spark: SparkSession, target: str, run_date: dt.date, name: str) -> DataFrame:
+    """A table of the completed snapshot; curation tables come back in declared column order
+    (a partition column is read last otherwise)."""
     attempt = completed_attempt(spark, target, run_date)
     if attempt is None:
         raise FileNotFoundError(f"no completed snapshot for {run_date} under {target}")
-    return spark.read.parquet(f"{attempt_dir(target, run_date, attempt)}/{name}")
+    df = spark.read.parquet(f"{attempt_dir(target, run_date, attempt)}/{name}")
+    if name in TABLE_DDL:
+        df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema_of(name).fields])
+    return df
+
+
+def load_snapshot_tables(spark: SparkSession, target: str, run_date: dt.date) -> Tables:
+    """The bundle of a completed cleaned snapshot. Its records are current, so the checks
+    read them without a deduplication shuffle, and status filters prune the status folders."""
+    return Tables(lambda name: read_snapshot(spark, target, run_date, name), records_current=True)
 
 
 def append_to_database(df: DataFrame, url: str, table: str, properties: Mapping[str, str] | None = None) -> None:

@@ -40,7 +40,11 @@ def clean_tables(t: Tables) -> CleanSnapshot:
             F.lit("conflicting_repeat").alias("reason"),
         )
         quarantine = held if quarantine is None else quarantine.unionByName(held)
-    return CleanSnapshot(Tables.of(cleaned), quarantine)
+    return CleanSnapshot(Tables.of(cleaned, records_current=True), quarantine)
+
+
+# Records are stored by curation status, which almost every check filters on.
+SNAPSHOT_PARTITIONS = {"experiment_record": ["curation_status"]}
 
 
 def snapshot_frames(snapshot: CleanSnapshot) -> dict[str, DataFrame]:

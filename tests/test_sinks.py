@@ -130,3 +130,25 @@ def test_coerce_schema_casts_and_requires_columns(spark):
     assert [f.dataType.simpleString() for f in out.schema.fields] == ["string", "string", "string", "double", "double"]
     with pytest.raises(SchemaMismatch):
         coerce_schema("term_unit_scales", df.drop("unit_to"))
+
+
+def test_audits_on_a_cleaned_snapshot_skip_deduplication(spark, source, scratch):
+    import contextlib
+    import io
+
+    from measureqc.sinks.snapshots import load_snapshot_tables, write_snapshot
+    from measureqc.sources.snapshot import SNAPSHOT_PARTITIONS, snapshot_frames
+
+    raw = load_tables(spark, source)
+    write_snapshot(spark, snapshot_frames(clean_tables(raw)), scratch, DAY, SNAPSHOT_PARTITIONS)
+    snap = load_snapshot_tables(spark, scratch, DAY)
+    for job in (audits.undefined_unit_conversions, audits.short_durations_by_group, audits.missing_sem_preview):
+        a, b = multiset_diff(map(tuple, job(snap).collect()), map(tuple, job(raw).collect()))
+        assert not a and not b
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        audits.undefined_unit_conversions(snap).explain(mode="formatted")
+    text = plan.getvalue()
+    pruned = [ln for ln in text.splitlines() if ln.startswith("PartitionFilters: [curation_status")]
+    assert pruned and "IN (35,40)" in pruned[0]
+    assert snap.experiment_record.columns == raw.experiment_record.columns
