@@ -1,11 +1,12 @@
 """Streaming jobs over exported records.
 
-Records arrive as files in any order, late or twice. Every job deduplicates on the record key
-with streaming state (no watermark, so nothing is ever dropped for lateness; use the RocksDB
-state store provider for large state) and joins the static tables per micro-batch. Progress
-and state live in the query's checkpoint folder, and every sink is exactly-once: the file
-sink commits through its metadata log, and ``foreachBatch`` sinks write each batch id once,
-marked committed after its files, so a replayed batch is recognised and skipped.
+Records arrive as files in any order, late or twice. The audit streams deduplicate on the
+record key with streaming state (no watermark, so nothing is ever dropped for lateness; use the
+RocksDB state store provider for large state) and join the static tables per micro-batch; the
+current-records streams merge each micro-batch into a table by key, newest modification wins.
+Progress and state live in the query's checkpoint folder, and every sink is exactly-once: the
+file sink commits through its metadata log, ``foreachBatch`` outputs are written once per batch
+id and marked committed after their files, and the keyed merge is idempotent.
 """
 
 from __future__ import annotations
@@ -193,8 +194,8 @@ def merge_into_current(spark: SparkSession, batch: DataFrame, batch_id: int, tar
     The table is stored partitioned by a hash bucket of the key, and every row remembers the
     batch that wrote it. Only the buckets the batch touches are read, merged and rewritten
     (dynamic partition overwrite); the merged rows are written to the shared folder first so
-    the write never reads the files it replaces. ``transform`` may adjust arriving rows (e.g. demote them)
-    before they compete with the stored rows. Returns (arriving rows, merged rows of the
+    the write never reads the files it replaces. ``transform`` may adjust arriving rows (e.g.
+    demote them) before they compete with the stored rows. Returns (arriving rows, merged rows of the
     touched buckets); a merged row with ``_batch == batch_id`` came from this batch, also
     when the batch is replayed after a failure.
     """
@@ -237,7 +238,8 @@ def demotion_step(spark: SparkSession, t: Tables, target: str, changes: str,
     """The per-batch work of ``stream_short_duration_demotion``: arriving rows are checked
     with the grouped short-duration audit against the static tables, flagged active rows
     enter the current-records table already demoted, and the demotions this batch made are
-    written under its batch id (a replayed batch rewrites the same change rows)."""
+    written once under its batch id (a replay of a committed batch writes nothing; a replay
+    of an uncommitted one finds its own merged rows by their batch stamp)."""
 
     def demote(rows: DataFrame) -> DataFrame:
         flagged = audits.short_durations_by_group(t, cfg, records=rows).select("experiment_record_id").distinct()
