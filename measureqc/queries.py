@@ -21,184 +21,225 @@ CONFIG = QcConfig()
 
 
 def short_condition_durations(spark: SparkSession, source: str) -> DataFrame:
+    """Short sodium-diet duration bounds of active records, direct condition link."""
     return audits.short_condition_durations(load_tables(spark, source), CONFIG)
 
 
 def short_durations_by_group(spark: SparkSession, source: str) -> DataFrame:
+    """Short sodium-diet duration bounds through condition groups, exempt studies skipped."""
     return audits.short_durations_by_group(load_tables(spark, source), CONFIG)
 
 
 def short_duration_edit_links(spark: SparkSession, source: str) -> DataFrame:
+    """One curation edit link per condition term over the short-duration findings."""
     t = load_tables(spark, source)
     return audits.short_duration_edit_links(audits.short_condition_durations(t, CONFIG), CONFIG)
 
 
 def short_duration_record_count(spark: SparkSession, source: str) -> DataFrame:
+    """Distinct records and rows flagged with a short sodium-diet duration."""
     t = load_tables(spark, source)
     return audits.short_duration_record_count(audits.short_condition_durations(t, CONFIG))
 
 
 def null_unit_conversions(spark: SparkSession, source: str) -> DataFrame:
+    """Term conversions whose scale or zero offset is missing."""
     return audits.null_unit_conversions(load_tables(spark, source))
 
 
 def invalid_strain_usage(spark: SparkSession, source: str) -> DataFrame:
+    """Live strain terms in use that lack the canonical strain-id synonym."""
     return audits.invalid_strain_usage(load_tables(spark, source), CONFIG)
 
 
 def terms_missing_standard_unit(spark: SparkSession, source: str) -> DataFrame:
+    """Curated record count per term without a standard unit, largest first."""
     return audits.terms_missing_standard_unit(load_tables(spark, source), CONFIG)
 
 
 def undefined_unit_conversions(spark: SparkSession, source: str) -> DataFrame:
+    """Active record count per (term, unit) that cannot be converted to the standard unit."""
     return audits.undefined_unit_conversions(load_tables(spark, source), CONFIG)
 
 
 def missing_sem_preview(spark: SparkSession, source: str) -> DataFrame:
+    """Curated records whose SEM can be derived, with raw and report-rounded SEM."""
     return audits.missing_sem_preview(load_tables(spark, source), CONFIG)
 
 
 def condition_link_mismatch(spark: SparkSession, source: str) -> DataFrame:
+    """Records whose direct and group-linked condition sets differ."""
     return audits.condition_link_mismatch(load_tables(spark, source))
 
 
 def unit_usage_profile(spark: SparkSession, source: str) -> DataFrame:
+    """Record count per (term, unit, status)."""
     return audits.unit_usage_profile(load_tables(spark, source))
 
 
 def standardize_measurement_values(spark: SparkSession, source: str) -> DataFrame:
+    """Each active value in its term's standard unit, or why not."""
     return audits.standardize_measurement_values(load_tables(spark, source), CONFIG)
 
 
 def orphan_record_references(spark: SparkSession, source: str) -> DataFrame:
+    """Every broken parent reference of every record."""
     return audits.orphan_record_references(load_tables(spark, source))
 
 
 def unknown_term_references(spark: SparkSession, source: str) -> DataFrame:
+    """Active records per (role, accession) using an unknown or obsolete accession."""
     return audits.unknown_term_references(load_tables(spark, source), CONFIG)
 
 
 def measurement_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
+    """Approximate 1%, 50% and 99% values per (term, unit)."""
     return audits.measurement_value_quantiles(load_tables(spark, source), CONFIG)
 
 
 def approx_distinct_strains_per_term(spark: SparkSession, source: str) -> DataFrame:
+    """Approximate distinct strain count per measurement term."""
     return audits.approx_distinct_strains_per_term(load_tables(spark, source), CONFIG)
 
 
 def derive_sem(spark: SparkSession, source: str) -> DataFrame:
+    """Records with missing curated SEM derived from SD and animal count."""
     return corrections.derive_sem(load_tables(spark, source), CONFIG).table
 
 
 def derive_sd(spark: SparkSession, source: str) -> DataFrame:
+    """Records with missing curated SD derived from SEM and animal count."""
     return corrections.derive_sd(load_tables(spark, source), CONFIG).table
 
 
 def derive_animal_count(spark: SparkSession, source: str) -> DataFrame:
+    """Samples with an unknown animal count derived from agreeing curated records."""
     return corrections.derive_animal_count(load_tables(spark, source), CONFIG).table
 
 
 def animal_count_rejects(spark: SparkSession, source: str) -> DataFrame:
+    """Records whose animal-count derivation was refused, with the reason."""
     return corrections.derive_animal_count(load_tables(spark, source), CONFIG).rejects
 
 
 def demote_short_durations(spark: SparkSession, source: str) -> DataFrame:
+    """Records with short sodium-diet durations set to in progress."""
     return corrections.demote_short_durations(load_tables(spark, source), CONFIG).table
 
 
 def demote_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """Members of every duplicate group set to in progress."""
     return corrections.demote_duplicates(load_tables(spark, source), CONFIG).table
 
 
 def record_status_change_set(spark: SparkSession, source: str) -> DataFrame:
+    """One change row per demoted record, with the reasons."""
     return corrections.record_status_change_set(load_tables(spark, source), CONFIG)
 
 
 def duplicate_signature_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Measurement signatures shared by several active rows, ranked."""
     return duplicates.duplicate_signature_groups(load_tables(spark, source), CONFIG)
 
 
 def duplicate_record_members(spark: SparkSession, source: str) -> DataFrame:
+    """Active records outside exempt studies matching a duplicate group."""
     return duplicates.duplicate_record_members(load_tables(spark, source), CONFIG)
 
 
 def duplicate_group_links(spark: SparkSession, source: str) -> DataFrame:
+    """One curation edit link per duplicate group."""
     members = duplicates.duplicate_record_members(load_tables(spark, source), CONFIG)
     return duplicates.duplicate_group_links(members, CONFIG)
 
 
 def duplicate_record_clusters(spark: SparkSession, source: str) -> DataFrame:
+    """Records merged into clusters of transitively duplicate records."""
     members = duplicates.duplicate_record_members(load_tables(spark, source), CONFIG)
     return duplicates.duplicate_record_clusters(members)
 
 
 def standard_unit_candidates(spark: SparkSession, source: str) -> DataFrame:
+    """Inferred standard unit of each term whose curated records use one unit."""
     return units.standard_unit_candidates(load_tables(spark, source), CONFIG)
 
 
 def standard_unit_candidates_all_status(spark: SparkSession, source: str) -> DataFrame:
+    """Units of candidate terms over records of every status."""
     return units.standard_unit_candidates(load_tables(spark, source), CONFIG, scope="all")
 
 
 def register_identity_scales(spark: SparkSession, source: str) -> DataFrame:
+    """Conversion table with identity rows for inferred standard units."""
     t = load_tables(spark, source)
     return units.register_identity_scales(t, units.standard_unit_candidates(t, CONFIG)).table
 
 
 def register_standard_units(spark: SparkSession, source: str) -> DataFrame:
+    """Standard unit table with the inferred standard units registered."""
     t = load_tables(spark, source)
     return units.register_standard_units(t, units.standard_unit_candidates(t, CONFIG)).table
 
 
 def retarget_term_scales(spark: SparkSession, source: str) -> DataFrame:
+    """Term conversions pointed at their term's standard unit."""
     return units.retarget_term_scales(load_tables(spark, source)).table
 
 
 def retarget_term_scales_changes(spark: SparkSession, source: str) -> DataFrame:
+    """Term conversions whose target unit retargeting changes."""
     return units.retarget_term_scales(load_tables(spark, source)).changes
 
 
 def backfill_term_scales(spark: SparkSession, source: str) -> DataFrame:
+    """Generic conversions to copy into the term-specific table."""
     return units.backfill_term_scales(load_tables(spark, source)).changes
 
 
 def unit_conversion_closure(spark: SparkSession, source: str) -> DataFrame:
+    """Every unit pair convertible through chains of generic conversions."""
     return units.unit_conversion_closure(load_tables(spark, source))
 
 
 def impute_missing_units(spark: SparkSession, source: str) -> DataFrame:
+    """Proposed units for active records whose unit is missing."""
     return imputation.impute_missing_units(load_tables(spark, source), CONFIG)
 
 
 def unit_imputation_accuracy(spark: SparkSession, source: str) -> DataFrame:
+    """Held-out accuracy of the unit proposals and of the per-term majority."""
     return imputation.unit_imputation_accuracy(load_tables(spark, source), CONFIG)
 
 
 def incremental_short_duration_audit(spark: SparkSession, source: str) -> DataFrame:
-    """First run against a fresh state folder: every record is new."""
+    """Grouped short-duration audit of records modified since the stored watermark (a fresh
+    state folder here, so every record is new)."""
     state = fresh_dir(spark, "incremental-short-durations")
     return incremental.incremental_short_duration_audit(spark, load_tables(spark, source), state, CONFIG)
 
 
 def reconcile_unit_catalog(spark: SparkSession, source: str) -> DataFrame:
-    """The repaired term_unit_scales table."""
+    """Unit catalog reconciliation; returns the repaired term_unit_scales table."""
     return catalog.reconcile_unit_catalog(load_tables(spark, source), CONFIG).term_unit_scales
 
 
 def reconcile_rerun_changes(spark: SparkSession, source: str) -> DataFrame:
+    """Catalog changes made by a second reconciliation; none when idempotent."""
     return catalog.reconcile_rerun_changes(load_tables(spark, source), CONFIG)
 
 
 def audit_and_repair_run(spark: SparkSession, source: str) -> DataFrame:
-    """The corrected records joined to their corrected samples."""
+    """Audit-and-repair run; returns the corrected records joined to their corrected samples."""
     return jobs.records_with_samples(jobs.audit_and_repair_run(load_tables(spark, source), CONFIG))
 
 
 def qc_summary_metrics(spark: SparkSession, source: str) -> DataFrame:
+    """Metrics of an audit-and-repair run: findings, candidates, inserts, updates."""
     return jobs.audit_and_repair_run(load_tables(spark, source), CONFIG).metrics
 
 
 def audit_log_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Audit log lines of an audit-and-repair run, per channel."""
     return jobs.run_audit_lines(jobs.audit_and_repair_run(load_tables(spark, source), CONFIG))
 
 
@@ -215,6 +256,7 @@ def weekly_qc_run(spark: SparkSession, source: str) -> DataFrame:
 
 
 def weekly_qc_with_duplicate_demotion(spark: SparkSession, source: str) -> DataFrame:
+    """The weekly job with duplicate demotion first; returns the corrected records."""
     return _weekly(spark, source, with_duplicates=True)
 
 
@@ -241,11 +283,13 @@ def dated_report_frames(spark: SparkSession, source: str) -> dict[str, DataFrame
 
 
 def write_dated_reports(spark: SparkSession, source: str) -> DataFrame:
+    """Writes the audit reports as dated tab-separated files; returns what was written."""
     root = fresh_dir(spark, "dated-reports")
     return reports.write_dated_reports(spark, dated_report_frames(spark, source), root, dt.date.today())
 
 
 def write_corrected_snapshot(spark: SparkSession, source: str) -> DataFrame:
+    """Writes SEM/SD-corrected records and change set as a snapshot; returns the records."""
     target = fresh_dir(spark, "corrected-snapshot")
     return corrected.write_corrected_snapshot(spark, load_tables(spark, source), target, dt.date.today(), CONFIG)
 
@@ -266,30 +310,35 @@ def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
 
 
 def stream_short_duration_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Grouped short-duration audit kept current over the record stream."""
     sink, checkpoint = _stream_dirs(spark, "stream-short-durations")
     stream = streams.record_stream(spark, source, file_glob="experiment_record.parquet")
     return streams.stream_short_duration_audit(spark, load_tables(spark, source), stream, sink, checkpoint, CONFIG)
 
 
 def stream_undefined_conversion_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Undefined-conversion counts kept current over the record stream."""
     sink, checkpoint = _stream_dirs(spark, "stream-undefined-conversions")
     stream = streams.record_stream(spark, source, file_glob="experiment_record.parquet")
     return streams.stream_undefined_conversion_counts(spark, load_tables(spark, source), stream, sink, checkpoint, CONFIG)
 
 
 def stream_duplicate_signature_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Duplicate signature counts kept current over the record stream."""
     sink, checkpoint = _stream_dirs(spark, "stream-duplicate-signatures")
     stream = streams.record_stream(spark, source, file_glob="experiment_record.parquet")
     return streams.stream_duplicate_signature_counts(spark, load_tables(spark, source), stream, sink, checkpoint, CONFIG)
 
 
 def stream_latest_record_upsert(spark: SparkSession, source: str) -> DataFrame:
+    """Current-records table upserted from the record stream."""
     target, checkpoint = _stream_dirs(spark, "stream-current-records")
     stream = streams.record_stream(spark, source, file_glob="experiment_record.parquet")
     return streams.stream_latest_record_upsert(spark, stream, target, checkpoint)
 
 
 def stream_short_duration_demotion(spark: SparkSession, source: str) -> DataFrame:
+    """Current-records table with short-duration records demoted as they stream in."""
     target, checkpoint = _stream_dirs(spark, "stream-demotion")
     stream = streams.record_stream(spark, source, file_glob="experiment_record.parquet")
     return streams.stream_short_duration_demotion(spark, load_tables(spark, source), stream, target,
