@@ -26,6 +26,8 @@ def check_schema(name: str, df: DataFrame) -> DataFrame:
         missing = sorted(set(expected) - set(actual))
         extra = sorted(set(actual) - set(expected))
         raise SchemaMismatch(f"table {name}: missing {missing}, unexpected {extra}")
+    if df.columns == [n for n, _ in expected]:
+        return df
     renamed = df.toDF(*[c.lower() for c in df.columns])
     return renamed.select(*[F.col(f.name) for f in schema_of(name).fields])
 
@@ -45,17 +47,30 @@ def table_path(source: str, name: str) -> str:
     return f"{source.rstrip('/')}/{name}.parquet"
 
 
+# Paths whose file schema was checked in this application; later loads of the same path read
+# with the declared schema and skip the footer-reading job that schema inference costs.
+_CHECKED: set[tuple[str, str]] = set()
+
+
 def load_tables(spark: SparkSession, source: str, validate: bool = True) -> Tables:
     """The twelve curation tables stored as ``<source>/<table>.parquet``, read lazily.
 
     Reading goes through the Parquet scan, so filters and column pruning of later steps reach
     the files. With ``validate`` each table is checked against its declared schema when first
-    used; a mismatch raises ``SchemaMismatch`` instead of silently producing wrong joins.
+    used in the application; a mismatch raises ``SchemaMismatch`` instead of silently
+    producing wrong joins.
     """
 
     def read(name: str) -> DataFrame:
-        df = spark.read.parquet(table_path(source, name))
-        return check_schema(name, df) if validate else df
+        path = table_path(source, name)
+        if not validate:
+            return spark.read.parquet(path)
+        key = (spark.sparkContext.applicationId, path)
+        if key in _CHECKED:
+            return spark.read.schema(schema_of(name)).parquet(path)
+        df = check_schema(name, spark.read.parquet(path))
+        _CHECKED.add(key)
+        return df
 
     return Tables(read)
 
