@@ -166,11 +166,13 @@ def stream_duplicate_signature_counts(spark: SparkSession, t: Tables, stream: Da
 
 # --- current-records table merged by key ----------------------------------------------------
 
+# Hash buckets of a current-records table. A table keeps its bucket count for life, since the
+# count decides which bucket holds each key.
 BUCKETS = 64
 
 
-def _bucket(col: str) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
+def _bucket(col: str, buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
 def _latest_per_key(rows: DataFrame) -> DataFrame:
@@ -188,7 +190,8 @@ def _latest_per_key(rows: DataFrame) -> DataFrame:
 
 
 def merge_into_current(spark: SparkSession, batch: DataFrame, batch_id: int, target: str,
-                       transform: Callable[[DataFrame], DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
+                       transform: Callable[[DataFrame], DataFrame] | None = None,
+                       buckets: int = BUCKETS) -> tuple[DataFrame, DataFrame]:
     """Merge a batch of records into the current-records table at ``target`` by key.
 
     The table is stored partitioned by a hash bucket of the key, and every row remembers the
@@ -203,7 +206,7 @@ def merge_into_current(spark: SparkSession, batch: DataFrame, batch_id: int, tar
     arriving = _latest_per_key(arriving)
     if transform is not None:
         arriving = transform(arriving)
-    arriving = arriving.withColumn("_bucket", _bucket("experiment_record_id")).withColumn(
+    arriving = arriving.withColumn("_bucket", _bucket("experiment_record_id", buckets)).withColumn(
         "_batch", F.lit(batch_id).cast("long"))
     arriving = stage(arriving, "merge-arriving")
     touched = [r["_bucket"] for r in arriving.select("_bucket").distinct().collect()]
@@ -223,18 +226,19 @@ def read_current(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target).select(*RECORD_COLUMNS)
 
 
-def stream_latest_record_upsert(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str) -> DataFrame:
+def stream_latest_record_upsert(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str,
+                                buckets: int = BUCKETS) -> DataFrame:
     """Upsert every micro-batch into the current-records table; returns the table."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_into_current(spark, batch, batch_id, target)
+        merge_into_current(spark, batch, batch_id, target, buckets=buckets)
 
     run_available(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert))
     return read_current(spark, target)
 
 
 def demotion_step(spark: SparkSession, t: Tables, target: str, changes: str,
-                  cfg: QcConfig = QcConfig()) -> Callable[[DataFrame, int], None]:
+                  cfg: QcConfig = QcConfig(), buckets: int = BUCKETS) -> Callable[[DataFrame, int], None]:
     """The per-batch work of ``stream_short_duration_demotion``: arriving rows are checked
     with the grouped short-duration audit against the static tables, flagged active rows
     enter the current-records table already demoted, and the demotions this batch made are
@@ -251,7 +255,7 @@ def demotion_step(spark: SparkSession, t: Tables, target: str, changes: str,
                 .withColumn("_demoted", hit))
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        arriving, merged = merge_into_current(spark, batch, batch_id, target, demote)
+        arriving, merged = merge_into_current(spark, batch, batch_id, target, demote, buckets)
         if "_demoted" not in arriving.columns:
             return
         mine = merged.where(F.col("_batch") == F.lit(batch_id)).select("experiment_record_id")
@@ -264,9 +268,10 @@ def demotion_step(spark: SparkSession, t: Tables, target: str, changes: str,
 
 
 def stream_short_duration_demotion(spark: SparkSession, t: Tables, stream: DataFrame, target: str,
-                                   changes: str, checkpoint: str, cfg: QcConfig = QcConfig()) -> DataFrame:
+                                   changes: str, checkpoint: str, cfg: QcConfig = QcConfig(),
+                                   buckets: int = BUCKETS) -> DataFrame:
     """Keep the current-records table with short-duration records demoted as they arrive,
     appending each demotion to the change set once. Returns the current-records table."""
-    step = demotion_step(spark, t, target, changes, cfg)
+    step = demotion_step(spark, t, target, changes, cfg, buckets)
     run_available(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step))
     return read_current(spark, target)
