@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from measureqc.model import QcConfig
 from measureqc.operators import audits, corrections, duplicates, imputation, units
 from measureqc.plans import catalog, incremental, jobs
-from measureqc.sinks import corrected, reports, snapshots
+from measureqc.sinks import corrected, reports, runs, snapshots
 from measureqc.sinks.paths import fresh_dir
 from measureqc.sources import load_tables
 from measureqc.sources.snapshot import SNAPSHOT_PARTITIONS, clean_tables, snapshot_frames
@@ -245,13 +245,13 @@ def audit_log_lines(spark: SparkSession, source: str) -> DataFrame:
 
 def _weekly(spark: SparkSession, source: str, with_duplicates: bool) -> DataFrame:
     result = jobs.weekly_qc_run(load_tables(spark, source), CONFIG, with_duplicates=with_duplicates)
-    root = fresh_dir(spark, "weekly-reports")
-    reports.write_dated_reports(spark, result.reports, root, dt.date.today())
+    runs.write_run(spark, result, fresh_dir(spark, "weekly-run"), dt.date.today())
     return jobs.records_with_samples(result)
 
 
 def weekly_qc_run(spark: SparkSession, source: str) -> DataFrame:
-    """Runs the weekly job, writes its dated reports, returns the corrected records."""
+    """Runs the weekly job, writes its corrected tables, change sets and dated reports, and
+    returns the corrected records."""
     return _weekly(spark, source, with_duplicates=False)
 
 

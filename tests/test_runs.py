@@ -68,3 +68,20 @@ def test_weekly_run_demotes_before_later_steps(spark, tables):
     assert result.records.count() == current_records(tables).count()
     metrics = dict(tuple(r) for r in result.metrics.collect())
     assert metrics["duplicate_members_demoted"] == result.changes["duplicate_demotions"].count()
+
+
+def test_written_run_is_published_together(spark, tables, tmp_path):
+    import datetime as dt
+
+    from measureqc.sinks.runs import write_run
+    from measureqc.sinks.snapshots import read_snapshot
+
+    result = jobs.audit_and_repair_run(tables)
+    day = dt.date(2026, 5, 4)
+    listing = {(r["output"], r["kind"]): r["rows"] for r in write_run(spark, result, str(tmp_path), day).collect()}
+    assert ("experiment_record", "table") in listing and ("changes_statistics", "table") in listing
+    assert listing[("null_unit_conversions", "report")] == audits.null_unit_conversions(tables).count()
+    back = read_snapshot(spark, str(tmp_path / "tables"), day, "experiment_record")
+    assert back.count() == result.records.count()
+    changes = read_snapshot(spark, str(tmp_path / "tables"), day, "changes_statistics")
+    assert changes.count() == result.changes["statistics"].count()
