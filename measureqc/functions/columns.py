@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from measureqc.functions.ranking import global_row_number
+
 
 def blank_to_null(df: DataFrame) -> DataFrame:
     """Turn the empty string into NULL in every string column (the source database stores ''
@@ -52,3 +54,21 @@ def edit_link(base_url: str, ids: Column) -> Column:
     tokens sorted as strings (so ``&id=10`` precedes ``&id=9``)."""
     tokens = F.collect_list(F.concat(F.lit("&id="), ids.cast("string")))
     return F.concat(F.lit(base_url), F.array_join(F.array_sort(tokens), ""))
+
+
+def paged_edit_links(rows: DataFrame, key: str, ids: str, base_url: str, ids_per_link: int) -> DataFrame:
+    """Edit links of at most ``ids_per_link`` ids each: (key, page, record_urls), pages
+    numbered from 1. The pages of a key, in page order, hold exactly the tokens of its single
+    link in the same string order, so no id is dropped; no row grows beyond the page size and
+    no key is gathered into one task. Tokens are numbered in (key, token) order by a
+    distributed row number, and each key's first number is subtracted."""
+
+    tokens = rows.select(F.col(key), F.concat(F.lit("&id="), F.col(ids).cast("string")).alias("_token"))
+    numbered = global_row_number(tokens, [F.col(key).asc_nulls_last(), F.col("_token").asc()], "_n")
+    first = numbered.groupBy(key).agg(F.min("_n").alias("_first"))
+    paged = numbered.join(first, [key]).withColumn(
+        "page", (F.floor((F.col("_n") - F.col("_first")) / F.lit(ids_per_link)) + 1).cast("int")
+    )
+    return paged.groupBy(key, "page").agg(
+        F.concat(F.lit(base_url), F.array_join(F.array_sort(F.collect_list("_token")), "")).alias("record_urls")
+    )

@@ -243,3 +243,20 @@ def test_duplicates_with_direct_condition_link(spark):
     members = duplicates.duplicate_record_members(t, link="direct")
     assert rows(members, "experiment_record_id") == [(1,), (2,)]
     assert audits.short_durations(t, link="direct", skip_exempt=False).count() == 0
+
+
+def test_paged_edit_links_keep_every_id_in_order(spark):
+    from measureqc.functions.columns import paged_edit_links
+
+    recs = [record(9), record(10, status=35), record(100, experiment=2)]
+    conds = [condition(1, 9, XCO22, low=10.0, high=59.0), condition(2, 10, XCO22, low=30.0),
+             condition(7, 100, XCO22, high=5.0)]
+    t = build(spark, base_tables(recs, conditions=conds))
+    direct = audits.short_condition_durations(t)
+    single = audits.short_duration_edit_links(direct).first()["record_urls"]
+    base = "https://example.org/records?act=edit"
+    pages = sorted((r["page"], r["record_urls"]) for r in paged_edit_links(
+        direct, "exp_cond_ont_id", "experiment_record_id", base, 3).collect())
+    assert [p for p, _ in pages] == [1, 2]
+    assert pages[0][1] == base + "&id=10&id=100&id=9" and pages[1][1] == base + "&id=9"
+    assert base + "".join(u[len(base):] for _, u in pages) == single
