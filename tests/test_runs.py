@@ -85,3 +85,19 @@ def test_written_run_is_published_together(spark, tables, tmp_path):
     assert back.count() == result.records.count()
     changes = read_snapshot(spark, str(tmp_path / "tables"), day, "changes_statistics")
     assert changes.count() == result.changes["statistics"].count()
+
+
+def test_second_run_changes_only_what_newly_filled_samples_allow(spark, tables):
+    first = jobs.audit_and_repair_run(tables)
+    again = first.tables.replace(experiment_record=first.records, records_current=True)
+    second = jobs.audit_and_repair_run(again)
+    metrics = dict(tuple(r) for r in second.metrics.collect())
+    assert metrics["standard_units_inserted"] == 0
+    assert metrics["identity_scales_inserted"] == 0
+    assert metrics["term_scales_backfilled"] == 0
+    assert second.changes["animal_count"].count() == 0
+    filled = first.changes["animal_count"].select("sample_id")
+    allowed = {r[0] for r in first.records.join(filled, "sample_id", "left_semi")
+               .select("experiment_record_id").collect()}
+    changed = {r[0] for r in second.changes["statistics"].select("experiment_record_id").collect()}
+    assert changed <= allowed
