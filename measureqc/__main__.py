@@ -45,7 +45,8 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r}")
     if not args.source or not args.output:
         parser.error("--source and --output are required")
-    spark = configure(SparkSession.builder.appName(f"measureqc {args.job}")).getOrCreate()
+    builder = SparkSession.builder.appName(f"measureqc {args.job}").config("spark.ui.enabled", "false")
+    spark = configure(builder).getOrCreate()
     result = available[args.job](spark, args.source)
     writer = result.write.mode("error")
     if args.format == "tsv":
