@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from measureqc.functions.columns import edit_link, report_rounded_sem
+from measureqc.functions.columns import edit_link, paged_edit_links, report_rounded_sem
 from measureqc.functions.relational import (
     bridge_pairs,
     current_records,
@@ -73,8 +73,13 @@ def short_durations_by_group(t: Tables, cfg: QcConfig = QcConfig(), records: Dat
     return short_durations(t, cfg, "group", records, skip_exempt=True)
 
 
-def short_duration_edit_links(violations: DataFrame, cfg: QcConfig = QcConfig()) -> DataFrame:
-    """One curation edit link per condition term over rows of a short-duration audit."""
+def short_duration_edit_links(violations: DataFrame, cfg: QcConfig = QcConfig(),
+                              ids_per_link: int | None = None) -> DataFrame:
+    """One curation edit link per condition term over rows of a short-duration audit. With
+    ``ids_per_link`` the link is split into numbered pages of that many ids (same tokens, same
+    order), so no row grows with the number of findings."""
+    if ids_per_link:
+        return paged_edit_links(violations, "exp_cond_ont_id", "experiment_record_id", cfg.base_url, ids_per_link)
     return violations.groupBy("exp_cond_ont_id").agg(
         edit_link(cfg.base_url, F.col("experiment_record_id")).alias("record_urls")
     )

@@ -257,6 +257,9 @@ def test_paged_edit_links_keep_every_id_in_order(spark):
     base = "https://example.org/records?act=edit"
     pages = sorted((r["page"], r["record_urls"]) for r in paged_edit_links(
         direct, "exp_cond_ont_id", "experiment_record_id", base, 3).collect())
+    via_operator = sorted((r["page"], r["record_urls"])
+                          for r in audits.short_duration_edit_links(direct, ids_per_link=3).collect())
+    assert via_operator == pages
     assert [p for p, _ in pages] == [1, 2]
     assert pages[0][1] == base + "&id=10&id=100&id=9" and pages[1][1] == base + "&id=9"
     assert base + "".join(u[len(base):] for _, u in pages) == single
