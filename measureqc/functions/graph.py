@@ -5,41 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from measureqc.functions.staging import stage
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
-    ``nodes`` has a column ``id``; ``edges`` has ``src`` and ``dst`` (undirected). Each round
-    takes the smallest label among a node and its neighbours, then jumps each label to its
-    own label (pointer jumping), which roughly halves long chains per round. Labels only
-    decrease and are always ids of the same component, so the fixed point is the minimum.
-    Each round's labels are checkpointed to keep the plan short; the loop stops when no label
-    changed. Returns (id, component).
+    ``nodes`` has a column ``id``; ``edges`` has ``src`` and ``dst`` (undirected, both ends among
+    the nodes). In each round every end of an edge takes its smallest neighbour as parent, if that
+    is smaller than itself, and then its parent's parent. Both ends of each edge are replaced by
+    these labels, and edges inside one component and repeated ones are dropped. So the edges
+    shrink from round to round, a hub keeps one edge per component around it, and the loop ends
+    when none is left. Returns (id, component).
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    labels = (
-        nodes.select("id").distinct()
-        .join(both.groupBy(F.col("src").alias("id")).agg(F.min("dst").alias("_nb")), "id", "left")
-        .select("id", F.least(F.col("id"), F.coalesce(F.col("_nb"), F.col("id"))).alias("component"))
-        .checkpoint(eager=True)
-    )
-    for _ in range(max_rounds):
-        spread = (
-            both.join(labels.withColumnRenamed("id", "src"), "src")
-            .groupBy(F.col("dst").alias("id")).agg(F.min("component").alias("_nb"))
-        )
-        step = labels.join(spread, "id", "left").select(
-            "id", F.least(F.col("component"), F.coalesce(F.col("_nb"), F.col("component"))).alias("component")
+    labels = nodes.select("id").distinct().withColumn("component", F.col("id"))
+    left = stage(_between(edges.select("src", "dst")), "component-edges")
+    while left.take(1):
+        both = left.unionByName(left.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        parent = both.groupBy(F.col("src").alias("id")).agg(F.min("dst").alias("to"))
+        parent = parent.select("id", F.least("id", "to").alias("to"))
+        parent = stage(
+            parent.alias("p").join(parent.alias("q"), F.col("p.to") == F.col("q.id"))
+            .select(F.col("p.id").alias("id"), F.col("q.to").alias("to")),
+            "component-parents",
         )
-        jumped = step.join(
-            step.select(F.col("id").alias("component"), F.col("component").alias("_jump")), "component", "left"
-        ).select("id", F.least(F.col("component"), F.coalesce(F.col("_jump"), F.col("component"))).alias("component"))
-        jumped = jumped.checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("component", "_old"), "id").where(
-            F.col("component") != F.col("_old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        labels = _relabel(labels, "component", parent)
+        left = stage(_between(_relabel(_relabel(left, "src", parent), "dst", parent)), "component-edges")
+    return labels
+
+
+def _relabel(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
+    to = parent.select(F.col("id").alias(column), F.col("to").alias("_to"))
+    return rows.join(to, column, "left").withColumn(column, F.coalesce("_to", column)).drop("_to").select(*rows.columns)
+
+
+def _between(edges: DataFrame) -> DataFrame:
+    """Each edge once, from the smaller to the larger end, without loops."""
+    return (edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+            .where("src != dst").distinct())
