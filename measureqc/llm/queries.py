@@ -7,7 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from measureqc.llm import decontamination, exact_dedup, language_id, line_dedup, pseudonyms, sentence_pieces, url_rules
+from measureqc.llm import (
+    decontamination,
+    exact_dedup,
+    jaccard_join,
+    language_id,
+    line_dedup,
+    pseudonyms,
+    sentence_pieces,
+    url_rules,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -75,3 +84,8 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(joined, 256).alias("ids_sha256"),
         F.sha2(sentence_pieces.decode(F.col("ids"), model), 256).alias("decoded_sha256"),
     )
+
+
+def cluster_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's shingle count and component of near copies."""
+    return jaccard_join.near_copies(_table(spark, folder, "documents"))
