@@ -12,15 +12,17 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _random = np.random.default_rng(20)
 _BYTES = _random.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BYTES[65:91] = _BYTES[97:123]  # A-Z hash as a-z
+_FOLDED = _BYTES.copy()
+_FOLDED[65:91] = _BYTES[97:123]  # A-Z hash as a-z
 _PLACES = _random.integers(1, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
 _powers = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
 
 
-def powers(n: int, base: int = _BASE) -> np.ndarray:
-    """base**0 .. base**(n-1) modulo 2**64, kept between calls."""
+def powers(n: int, inverse: bool = False) -> np.ndarray:
+    """The first n powers of the base, or of its inverse, modulo 2**64; kept between calls."""
+    base = _INVERSE if inverse else _BASE
     if len(_powers[base]) < n:
         steps = np.full(max(n, 1 << 20), base, np.uint64)
         steps[0] = 1
@@ -35,16 +37,16 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def prefix_sums(data: np.ndarray) -> np.ndarray:
-    """Sums from which ``span_hashes`` takes the hash of any span."""
+def prefix_sums(data: np.ndarray, fold: bool = False) -> np.ndarray:
+    """Sums from which ``span_hashes`` takes the hash of any span. ``fold``: A-Z count as a-z."""
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTES[data] * powers(len(data)), out=sums[1:])
+    np.cumsum((_FOLDED if fold else _BYTES)[data] * powers(len(data)), out=sums[1:])
     return sums
 
 
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of the bytes from each start to each end, wherever the span lies."""
-    return mixed((sums[ends] - sums[starts]) * powers(len(sums), _INVERSE)[starts])
+    return mixed((sums[ends] - sums[starts]) * powers(len(sums), inverse=True)[starts])
 
 
 def text_slices(texts: pa.Array, size: int = 1 << 20) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -70,7 +72,7 @@ def word_hashes(texts: pa.Array) -> Iterator[np.ndarray]:
         begins[inner] = ink[inner + 1]
         stops[inner - 1] = ink[inner]
         starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-        words = span_hashes(prefix_sums(data), starts, ends) + (ends - starts).astype(np.uint64)
+        words = span_hashes(prefix_sums(data, fold=True), starts, ends) + (ends - starts).astype(np.uint64)
         cuts = np.searchsorted(starts, bounds)
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
             yield words[a:b]

@@ -15,6 +15,7 @@ from measureqc.llm import (
     line_dedup,
     pseudonyms,
     sentence_pieces,
+    suffix_dedup,
     url_rules,
 )
 
@@ -89,3 +90,12 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
 def cluster_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shingle count and component of near copies."""
     return jaccard_join.near_copies(_table(spark, folder, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 400 bytes that occur elsewhere."""
+    cut = suffix_dedup.remove_repeats(_table(spark, folder, "documents"))
+    return cut.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
