@@ -14,6 +14,7 @@ from measureqc.functions.staging import stage
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _KEY = ["digest", "check", "n_bytes"]
+_NO_ID = -(1 << 63)  # stands for a null id while runs are merged
 
 
 def normalised(text):
@@ -32,8 +33,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     only when SHA-256, a second independent hash and the byte length all agree.
 
     ``keep`` is ``min`` or ``max``: the smallest or largest id of equal texts stays. Null texts
-    equal empty ones. Rows that share an id and a text count as copies of each other. Returns one row per
-    input row: id, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``; an empty table gives
+    equal empty ones. Rows that share an id and a text count as copies of each other. A null id
+    counts as the smallest. Returns one row per input row: id, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``; an empty table gives
     an empty result. Other columns of ``docs`` are not read.
     """
     if keep not in ("min", "max"):
@@ -41,7 +42,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     spark = docs.sparkSession
     text = normalised(F.col(text_col))
     digests = stage(
-        docs.select(F.col(id_col).cast("long").alias("id"), text.alias("t"))
+        docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("id"), text.alias("t"))
         .select("id", F.unhex(F.sha2("t", 256)).alias("digest"), F.xxhash64("t").alias("check"),
                 F.octet_length("t").cast("long").alias("n_bytes")),
         "digests",
@@ -62,8 +63,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         )
     shared = runs.where("group_size > 1").select(*_KEY, "keep_id", "group_size")
     return digests.join(shared, _KEY, "left").select(
-        F.col("id").alias(id_col),
-        F.coalesce("keep_id", "id").alias("keep_id"),
+        F.nullif("id", F.lit(_NO_ID)).alias(id_col),
+        F.nullif(F.coalesce("keep_id", "id"), F.lit(_NO_ID)).alias("keep_id"),
         F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),
         (F.coalesce("keep_id", "id") == F.col("id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
