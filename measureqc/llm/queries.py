@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from measureqc.llm import (
+    backoff_model,
     decontamination,
     exact_dedup,
     jaccard_join,
@@ -99,3 +100,10 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of each document; a tenth of the documents is held out of training."""
+    docs = _table(spark, folder, "documents")
+    scores = backoff_model.katz_scores(docs, _bucket(10) != 0)
+    return scores.select("doc_id", (_bucket(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
