@@ -45,12 +45,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     if length < GRAM:
         raise ValueError(f"length must be {GRAM} or more")
     spark = docs.sparkSession
-    texts = docs.select(F.col(id_col), F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("id"),
+    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("id"),
                         F.xxhash64(text_col).alias("hash"), F.coalesce(text_col, F.lit("")).alias("text"))
     common = _common_grams(texts.select("id", "text"), order_sample)
     long = texts.where(F.octet_length("text") >= length).select("id", "hash", "text")
     chosen = stage(long.mapInArrow(_chooser(length, common), "id long, hash long, gram long, at int, first int, windows int"), "suffixes")
-    shared = chosen.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
+    shared = stage(chosen.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram"), "shared-strings")
     wanted = (
         chosen.join(shared, "gram").groupBy("id", "hash")
         .agg(F.collect_set(F.struct("at", "first", "windows", "gram")).alias("suffixes"))
@@ -58,7 +58,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     width = int(spark.conf.get("spark.sql.shuffle.partitions"))
     some = chosen.count()
     buckets = max(width, math.ceil(some * 1.5 * length / BUCKET_BYTES))
-    runs = long.join(wanted, ["id", "hash"]).mapInArrow(_run_writer(length, buckets), _RUN)
+    # Both joins take the texts with the same columns and keys, so Spark shuffles them once.
+    runs = texts.join(wanted, ["id", "hash"]).mapInArrow(_run_writer(length, buckets), _RUN)
     spans = (
         runs.repartition(width, "bucket").sortWithinPartitions("bucket")
         .mapInArrow(_run_merger(length), "id long, hash long, start int, end int")
@@ -66,7 +67,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
     cut = F.arrow_udf(_cut, "struct<spans:array<struct<start:int,end:int>>,kept:binary>")
     cut = texts.join(spans, ["id", "hash"], "left").withColumn("cut", cut("text", "found"))
-    return cut.select(id_col, F.octet_length("text").cast("long").alias("n_bytes"), "cut.spans", "cut.kept")
+    return cut.select(F.nullif("id", F.lit(_NO_ID)).alias(id_col), F.octet_length("text").cast("long").alias("n_bytes"), "cut.spans", "cut.kept")
 
 
 def _gram_hashes(data: np.ndarray) -> np.ndarray:
