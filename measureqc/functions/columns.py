@@ -37,9 +37,11 @@ def text(c: Column, numeric: bool = False) -> Column:
 
 def round_to_decimal_places(x: Column, places: Column) -> Column:
     """Round ``x`` half away from zero to ``places`` decimal places, where ``places`` is a
-    column and may be negative (rounding to a multiple of ``10^-places``)."""
+    column and may be negative (rounding to a multiple of ``10^-places``). From 2^53 on a scaled
+    double has no fraction left to round, so the value stays as it is."""
     scale = F.pow(F.lit(10.0), places)
-    return F.signum(x) * F.floor(F.abs(x) * scale + F.lit(0.5)) / scale
+    scaled = F.abs(x) * scale
+    return F.when(scaled >= F.lit(float(1 << 53)), x).otherwise(F.signum(x) * F.floor(scaled + F.lit(0.5)) / scale)
 
 
 def report_rounded_sem(sem: Column) -> Column:

@@ -38,6 +38,6 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_numbe
     # One row per partition: a size bound known before the join.
     numbered = tagged.join(F.broadcast(offsets), "_rank_part").withColumn(
         name,
-        (F.col("_rank_before") + F.col("_rank_pos") - F.col("_rank_first") + F.lit(1)).cast("int"),
+        F.col("_rank_before") + F.col("_rank_pos") - F.col("_rank_first") + F.lit(1),
     )
     return numbered.drop("_rank_part", "_rank_pos", "_rank_first", "_rank_before")

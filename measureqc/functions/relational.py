@@ -86,7 +86,12 @@ def not_in(df: DataFrame, column: str, values: DataFrame) -> DataFrame:
     """Rows of ``df`` whose ``column`` is ``NOT IN`` the single column of ``values``, with SQL's
     three-valued logic: a NULL among ``values`` rejects every row, and a NULL in ``column``
     passes only when ``values`` is empty."""
-    return df.where(~F.col(column).isin(values))
+    listed = values.select(F.col(values.columns[0]).alias("_listed"))
+    size = listed.agg(F.count(F.lit(1)).alias("rows"), F.count("_listed").alias("known"))
+    none_null = size.select(F.col("rows") == F.col("known")).scalar()
+    empty = size.select(F.col("rows") == 0).scalar()
+    left = df.join(listed, F.col(column) == F.col("_listed"), "left_anti")
+    return left.where(none_null & (F.col(column).isNotNull() | empty))
 
 
 def unconvertible(groups: DataFrame, scales: DataFrame, term: str = "ont_id",

@@ -169,21 +169,29 @@ def standard_unit_candidates_all_status(spark: SparkSession, source: str) -> Dat
     return units.standard_unit_candidates(load_tables(spark, source), CONFIG, scope="all")
 
 
+def _written(spark: SparkSession, result: units.CatalogChange | units.Retarget, name: str, returned: str = "table") -> DataFrame:
+    """Write a repaired catalog table and its change set as a new snapshot and return one of them
+    read back."""
+    target, today = fresh_dir(spark, name), dt.date.today()
+    snapshots.write_snapshot(spark, {name: result.table, "changes": result.changes}, target, today)
+    return snapshots.read_snapshot(spark, target, today, name if returned == "table" else returned)
+
+
 def register_identity_scales(spark: SparkSession, source: str) -> DataFrame:
     """Conversion table with identity rows for inferred standard units."""
     t = load_tables(spark, source)
-    return units.register_identity_scales(t, units.standard_unit_candidates(t, CONFIG)).table
+    return _written(spark, units.register_identity_scales(t, units.standard_unit_candidates(t, CONFIG)), "term_unit_scales")
 
 
 def register_standard_units(spark: SparkSession, source: str) -> DataFrame:
     """Standard unit table with the inferred standard units registered."""
     t = load_tables(spark, source)
-    return units.register_standard_units(t, units.standard_unit_candidates(t, CONFIG)).table
+    return _written(spark, units.register_standard_units(t, units.standard_unit_candidates(t, CONFIG)), "standard_units")
 
 
 def retarget_term_scales(spark: SparkSession, source: str) -> DataFrame:
     """Term conversions pointed at their term's standard unit."""
-    return units.retarget_term_scales(load_tables(spark, source)).table
+    return _written(spark, units.retarget_term_scales(load_tables(spark, source)), "term_unit_scales")
 
 
 def retarget_term_scales_changes(spark: SparkSession, source: str) -> DataFrame:
@@ -193,7 +201,7 @@ def retarget_term_scales_changes(spark: SparkSession, source: str) -> DataFrame:
 
 def backfill_term_scales(spark: SparkSession, source: str) -> DataFrame:
     """Generic conversions to copy into the term-specific table."""
-    return units.backfill_term_scales(load_tables(spark, source)).changes
+    return _written(spark, units.backfill_term_scales(load_tables(spark, source)), "term_unit_scales", "changes")
 
 
 def unit_conversion_closure(spark: SparkSession, source: str) -> DataFrame:
@@ -309,37 +317,43 @@ def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
     return f"{root}/output", f"{root}/checkpoint"
 
 
+def _record_stream(spark: SparkSession, source: str) -> DataFrame:
+    """The record table as a stream, stored as one file or as a folder of part files: a stream
+    takes a single file only through a pattern."""
+    return streams.record_stream(spark, f"{source}/{{experiment_record.parquet}}")
+
+
 def stream_short_duration_audit(spark: SparkSession, source: str) -> DataFrame:
     """Grouped short-duration audit kept current over the record stream."""
     sink, checkpoint = _stream_dirs(spark, "stream-short-durations")
-    stream = streams.record_stream(spark, source, file_glob="experiment_record.parquet")
+    stream = _record_stream(spark, source)
     return streams.stream_short_duration_audit(spark, load_tables(spark, source), stream, sink, checkpoint, CONFIG)
 
 
 def stream_undefined_conversion_counts(spark: SparkSession, source: str) -> DataFrame:
     """Undefined-conversion counts kept current over the record stream."""
     sink, checkpoint = _stream_dirs(spark, "stream-undefined-conversions")
-    stream = streams.record_stream(spark, source, file_glob="experiment_record.parquet")
+    stream = _record_stream(spark, source)
     return streams.stream_undefined_conversion_counts(spark, load_tables(spark, source), stream, sink, checkpoint, CONFIG)
 
 
 def stream_duplicate_signature_counts(spark: SparkSession, source: str) -> DataFrame:
     """Duplicate signature counts kept current over the record stream."""
     sink, checkpoint = _stream_dirs(spark, "stream-duplicate-signatures")
-    stream = streams.record_stream(spark, source, file_glob="experiment_record.parquet")
+    stream = _record_stream(spark, source)
     return streams.stream_duplicate_signature_counts(spark, load_tables(spark, source), stream, sink, checkpoint, CONFIG)
 
 
 def stream_latest_record_upsert(spark: SparkSession, source: str) -> DataFrame:
     """Current-records table upserted from the record stream."""
     target, checkpoint = _stream_dirs(spark, "stream-current-records")
-    stream = streams.record_stream(spark, source, file_glob="experiment_record.parquet")
+    stream = _record_stream(spark, source)
     return streams.stream_latest_record_upsert(spark, stream, target, checkpoint)
 
 
 def stream_short_duration_demotion(spark: SparkSession, source: str) -> DataFrame:
     """Current-records table with short-duration records demoted as they stream in."""
     target, checkpoint = _stream_dirs(spark, "stream-demotion")
-    stream = streams.record_stream(spark, source, file_glob="experiment_record.parquet")
+    stream = _record_stream(spark, source)
     return streams.stream_short_duration_demotion(spark, load_tables(spark, source), stream, target,
                                                   f"{target}-changes", checkpoint, CONFIG)

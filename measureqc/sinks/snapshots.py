@@ -32,7 +32,8 @@ def completed_attempt(spark: SparkSession, target: str, run_date: dt.date) -> st
     marker = _marker(target, run_date)
     if not exists(spark, marker):
         return None
-    return spark.read.parquet(marker).first()["attempt"]
+    first = spark.read.parquet(marker).orderBy("completed_at", "attempt").first()
+    return first["attempt"] if first else None
 
 
 def attempt_dir(target: str, run_date: dt.date, attempt: str) -> str:
@@ -54,9 +55,10 @@ def write_attempt(frames: Mapping[str, DataFrame], target: str, run_date: dt.dat
 
 
 def mark_complete(spark: SparkSession, target: str, run_date: dt.date, attempt: str) -> None:
-    """Publish an attempt. Fails if another attempt was published first."""
+    """Publish an attempt. The marker is appended beside whatever a stopped write left there, and
+    of several published attempts the earliest counts."""
     row = [(attempt, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
-    spark.createDataFrame(row, "attempt string, completed_at timestamp").write.mode("error").parquet(
+    spark.createDataFrame(row, "attempt string, completed_at timestamp").write.mode("append").parquet(
         _marker(target, run_date)
     )
 
@@ -70,7 +72,7 @@ def write_snapshot(spark: SparkSession, frames: Mapping[str, DataFrame], target:
         return done
     attempt = write_attempt(frames, target, run_date, partition_by)
     mark_complete(spark, target, run_date, attempt)
-    return attempt
+    return completed_attempt(spark, target, run_date)
 
 
 def read_snapshot(spark: SparkSession, target: str, run_date: dt.date, name: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """Streaming jobs over exported records.
 
 Records arrive as files in any order, late or twice. The audit streams deduplicate on the
-record key with streaming state (no watermark, so nothing is ever dropped for lateness; use the
-RocksDB state store provider for large state) and join the static tables per micro-batch; the
+record key with streaming state (no watermark, so nothing is ever dropped for lateness) and join the static tables per micro-batch; the
 current-records streams merge each micro-batch into a table by key, newest modification wins.
 Progress and state live in the query's checkpoint folder, and every sink is exactly-once: the
 file sink commits through its metadata log, ``foreachBatch`` outputs are written once per batch
@@ -11,6 +10,7 @@ id and marked committed after their files, and the keyed merge is idempotent.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Callable
 
@@ -26,14 +26,13 @@ from measureqc.operators import audits
 from measureqc.operators.duplicates import SIGNATURE, signature_rows
 from measureqc.sinks.paths import exists
 
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def record_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                  file_glob: str | None = None) -> DataFrame:
-    """Exported records read as a stream of Parquet files in the folder ``path``; with
-    ``file_glob`` only file names matching it are taken."""
+
+def record_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Exported records read as a stream of the Parquet files in the folder ``path`` (or in all
+    folders that match it as a pattern)."""
     reader = spark.readStream.schema(schema_of("experiment_record"))
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
@@ -45,7 +44,9 @@ def distinct_records(stream: DataFrame) -> DataFrame:
 
 
 def run_available(writer: DataStreamWriter) -> None:
-    """Process everything available now, then stop; resumes from the checkpoint next time."""
+    """Process everything available now, then stop; resumes from the checkpoint next time. The
+    state of every record key is kept in RocksDB, not in the executors' memory."""
+    SparkSession.active().conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     error = query.exception()
@@ -76,24 +77,25 @@ def _write_batch_once(spark: SparkSession, df: DataFrame, path: str, batch_id: i
     already. A replayed batch after a failure finds the commit mark of its first run and
     writes nothing; an attempt that failed before its mark is ignored by readers, which use
     the mark to find the one committed attempt."""
-    folder = f"{path}/batch_id={batch_id}"
-    if exists(spark, f"{folder}/_committed"):
+    marks = f"{path}/_committed/batch_id={batch_id}"
+    if exists(spark, marks) and spark.read.parquet(marks).take(1):
         return
-    attempt = uuid.uuid4().hex
-    df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("error").parquet(f"{folder}/attempt={attempt}")
-    spark.createDataFrame([(attempt,)], "attempt string").write.mode("error").parquet(f"{folder}/_committed")
+    attempt = f"a{uuid.uuid4().hex}"
+    df.drop("batch_id").write.mode("error").parquet(f"{path}/rows/batch_id={batch_id}/attempt={attempt}")
+    # Appended, so that what a stopped write left there does not stand in the way.
+    stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    spark.createDataFrame([(attempt, stamp)], "attempt string, at timestamp").write.mode("append").parquet(marks)
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of every committed batch under ``path``."""
-    marks = spark.read.parquet(f"{path}/batch_id=*/_committed").select(
-        F.concat(F.lit(path.rstrip("/") + "/batch_id="), F.regexp_extract(F.input_file_name(), r"batch_id=(\d+)", 1),
-                 F.lit("/attempt="), F.col("attempt")).alias("folder")
-    ).collect()
-    folders = [r["folder"] for r in marks]
-    if not folders:
-        raise FileNotFoundError(f"no committed batches under {path}")
-    return spark.read.parquet(*folders)
+    """The rows of every committed batch under ``path``, with their ``batch_id``. Of several marks
+    of a batch the earliest counts."""
+    marks = spark.read.parquet(f"{path}/_committed/batch_id=*").withColumn(
+        "batch_id", F.regexp_extract(F.input_file_name(), r"batch_id=(\d+)", 1).cast("long"))
+    committed = marks.groupBy("batch_id").agg(F.min_by("attempt", F.struct("at", "attempt")).alias("attempt"))
+    rows = spark.read.option("basePath", f"{path}/rows").parquet(f"{path}/rows/batch_id=*/attempt=*")
+    rows = rows.withColumn("batch_id", F.col("batch_id").cast("long"))
+    return rows.join(committed, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def _update_log_writer(spark: SparkSession, path: str) -> Callable[[DataFrame, int], None]:
@@ -166,84 +168,60 @@ def stream_duplicate_signature_counts(spark: SparkSession, t: Tables, stream: Da
 
 # --- current-records table merged by key ----------------------------------------------------
 
-# Hash buckets of a current-records table. A table keeps its bucket count for life, since the
-# count decides which bucket holds each key.
-BUCKETS = 64
-
-
-def _bucket(col: str, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
-
-def _latest_per_key(rows: DataFrame) -> DataFrame:
-    """One row per record: the greatest last_modified_date; on a tie the row already in the
-    target (``_rank`` 0) wins over an arriving one, so a replay never undoes a change.
-
-    This is a ``max_by`` aggregation, so many copies of one record are combined map-side
-    instead of being pulled into one task.
-    """
+def _latest_per_key(rows: DataFrame, *order: str) -> DataFrame:
+    """One row per record: the greatest in ``order``. This is a ``max_by`` aggregation, so many copies
+    of one record are combined map-side instead of being pulled into one task."""
     payload = [c for c in rows.columns if c != "experiment_record_id"]
-    best = F.max_by(F.struct(*payload), F.struct(F.col("last_modified_date"), -F.col("_rank")))
+    best = F.max_by(F.struct(*payload), F.struct(*order))
     return rows.groupBy("experiment_record_id").agg(best.alias("_best")).select(
         "experiment_record_id", *[F.col(f"_best.{c}").alias(c) for c in payload]
     )
 
 
 def merge_into_current(spark: SparkSession, batch: DataFrame, batch_id: int, target: str,
-                       transform: Callable[[DataFrame], DataFrame] | None = None,
-                       buckets: int = BUCKETS) -> tuple[DataFrame, DataFrame]:
+                       transform: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Merge a batch of records into the current-records table at ``target`` by key.
 
-    The table is stored partitioned by a hash bucket of the key, and every row remembers the
-    batch that wrote it. Only the buckets the batch touches are read, merged and rewritten
-    (dynamic partition overwrite); the merged rows are written to the shared folder first so
-    the write never reads the files it replaces. ``transform`` may adjust arriving rows (e.g.
-    demote them) before they compete with the stored rows. Returns (arriving rows, merged rows of the
-    touched buckets); a merged row with ``_batch == batch_id`` came from this batch, also
-    when the batch is replayed after a failure.
+    The table is a log: each batch appends the arriving rows that are newer than what earlier
+    batches stored, and becomes visible by its mark. Nothing is overwritten or deleted, so a stop at any
+    point loses nothing, and a replayed batch finds the same rows. ``transform`` may
+    adjust arriving rows (e.g. demote them) before they compete with the stored ones; on a tie
+    the stored row wins. Returns the rows that this batch brought.
     """
-    arriving = blank_to_null(batch.select(*RECORD_COLUMNS)).withColumn("_rank", F.lit(1))
-    arriving = _latest_per_key(arriving)
+    arriving = _latest_per_key(blank_to_null(batch.select(*RECORD_COLUMNS)), "last_modified_date")
     if transform is not None:
         arriving = transform(arriving)
-    arriving = arriving.withColumn("_bucket", _bucket("experiment_record_id", buckets)).withColumn(
-        "_batch", F.lit(batch_id).cast("long"))
+    if exists(spark, f"{target}/_committed/batch_id=*"):
+        stored = read_batches(spark, target).where(F.col("batch_id") < batch_id)
+        stored = stored.groupBy("experiment_record_id").agg(F.max("last_modified_date").alias("_stored"))
+        arriving = arriving.join(stored, "experiment_record_id", "left").where(
+            F.col("_stored").isNull() | (F.col("last_modified_date") > F.col("_stored"))).drop("_stored")
     arriving = stage(arriving, "merge-arriving")
-    touched = [r["_bucket"] for r in arriving.select("_bucket").distinct().collect()]
-    if not touched:
-        return arriving, arriving
-    rows = arriving.select(*RECORD_COLUMNS, "_bucket", "_batch", "_rank")
-    if exists(spark, target):
-        stored = spark.read.parquet(target).where(F.col("_bucket").isin(touched))
-        rows = stored.select(*RECORD_COLUMNS, "_bucket", "_batch").withColumn("_rank", F.lit(0)).unionByName(rows)
-    merged = stage(_latest_per_key(rows), "merge-result")
-    (merged.select(*RECORD_COLUMNS, "_batch", "_bucket").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(target))
-    return arriving, merged
+    _write_batch_once(spark, arriving.select(*RECORD_COLUMNS), target, batch_id)
+    return arriving
 
 
 def read_current(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*RECORD_COLUMNS)
+    """The newest row of each record: a later batch only stored it if it was newer."""
+    return _latest_per_key(read_batches(spark, target), "batch_id").select(*RECORD_COLUMNS)
 
 
-def stream_latest_record_upsert(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str,
-                                buckets: int = BUCKETS) -> DataFrame:
+def stream_latest_record_upsert(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str) -> DataFrame:
     """Upsert every micro-batch into the current-records table; returns the table."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_into_current(spark, batch, batch_id, target, buckets=buckets)
+        merge_into_current(spark, batch, batch_id, target)
 
     run_available(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert))
     return read_current(spark, target)
 
 
 def demotion_step(spark: SparkSession, t: Tables, target: str, changes: str,
-                  cfg: QcConfig = QcConfig(), buckets: int = BUCKETS) -> Callable[[DataFrame, int], None]:
+                  cfg: QcConfig = QcConfig()) -> Callable[[DataFrame, int], None]:
     """The per-batch work of ``stream_short_duration_demotion``: arriving rows are checked
     with the grouped short-duration audit against the static tables, flagged active rows
     enter the current-records table already demoted, and the demotions this batch made are
-    written once under its batch id (a replay of a committed batch writes nothing; a replay
-    of an uncommitted one finds its own merged rows by their batch stamp)."""
+    written once under its batch id (a replay of a committed batch writes nothing)."""
 
     def demote(rows: DataFrame) -> DataFrame:
         flagged = audits.short_durations_by_group(t, cfg, records=rows).select("experiment_record_id").distinct()
@@ -255,11 +233,8 @@ def demotion_step(spark: SparkSession, t: Tables, target: str, changes: str,
                 .withColumn("_demoted", hit))
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        arriving, merged = merge_into_current(spark, batch, batch_id, target, demote, buckets)
-        if "_demoted" not in arriving.columns:
-            return
-        mine = merged.where(F.col("_batch") == F.lit(batch_id)).select("experiment_record_id")
-        demoted = arriving.where("_demoted").join(mine, "experiment_record_id", "left_semi").select(
+        arriving = merge_into_current(spark, batch, batch_id, target, demote)
+        demoted = arriving.where("_demoted").select(
             "experiment_record_id", F.col("_old_status").alias("old_status"),
             F.lit(cfg.in_progress_status).cast("int").alias("new_status"))
         _write_batch_once(spark, demoted, changes, batch_id)
@@ -268,10 +243,9 @@ def demotion_step(spark: SparkSession, t: Tables, target: str, changes: str,
 
 
 def stream_short_duration_demotion(spark: SparkSession, t: Tables, stream: DataFrame, target: str,
-                                   changes: str, checkpoint: str, cfg: QcConfig = QcConfig(),
-                                   buckets: int = BUCKETS) -> DataFrame:
+                                   changes: str, checkpoint: str, cfg: QcConfig = QcConfig()) -> DataFrame:
     """Keep the current-records table with short-duration records demoted as they arrive,
     appending each demotion to the change set once. Returns the current-records table."""
-    step = demotion_step(spark, t, target, changes, cfg, buckets)
+    step = demotion_step(spark, t, target, changes, cfg)
     run_available(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step))
     return read_current(spark, target)

@@ -263,3 +263,10 @@ def test_paged_edit_links_keep_every_id_in_order(spark):
     assert [p for p, _ in pages] == [1, 2]
     assert pages[0][1] == base + "&id=10&id=100&id=9" and pages[1][1] == base + "&id=9"
     assert base + "".join(u[len(base):] for _, u in pages) == single
+
+
+def test_large_values_keep_their_digits_when_rounded(spark):
+    from measureqc.functions.columns import report_rounded_sem
+
+    df = spark.createDataFrame([(2.0e7,), (5.0e8,), (0.123456,)], "x double")
+    assert [r[0] for r in df.select(report_rounded_sem(df.x)).collect()] == [2.0e7, 5.0e8, 0.1235]

@@ -152,3 +152,31 @@ def test_audits_on_a_cleaned_snapshot_skip_deduplication(spark, source, scratch)
     pruned = [ln for ln in text.splitlines() if ln.startswith("PartitionFilters: [curation_status")]
     assert pruned and "IN (35,40)" in pruned[0]
     assert snap.experiment_record.columns == raw.experiment_record.columns
+
+
+def test_a_stop_inside_the_marker_does_not_block_the_snapshot(spark, scratch):
+    import datetime as dt
+    import os
+
+    from measureqc.sinks import snapshots
+
+    day = dt.date(2024, 1, 2)
+    os.makedirs(f"{snapshots.snapshot_dir(scratch, day)}/_complete/_temporary/0")
+    for _ in range(2):
+        snapshots.write_snapshot(spark, {"numbers": spark.range(4)}, scratch, day)
+    assert snapshots.read_snapshot(spark, scratch, day, "numbers").count() == 4
+
+
+def test_a_report_of_several_parts_has_one_header_line(spark, scratch):
+    import datetime as dt
+    import glob
+
+    from measureqc.sinks import reports
+
+    day = dt.date(2024, 1, 2)
+    for _ in range(2):
+        reports.write_dated_reports(spark, {"numbers": spark.range(100).repartition(4)}, scratch, day)
+    path = reports.published_report_path(spark, scratch, "numbers", day)
+    lines = [line for part in glob.glob(f"{path}/part-*") for line in open(part)]
+    assert len(lines) == 101 and lines.count("id\n") == 1
+    assert reports.read_dated_report(spark, scratch, "numbers", day).count() == 100

@@ -133,3 +133,29 @@ def test_replayed_batch_rewrites_its_own_change_rows(spark, source, tmp_path):
     step(batch, 1)  # the same rows arriving again in a later batch demote nothing new
     assert streams.read_batches(spark, changes).where("batch_id = 1").count() == 0
     _same(streams.read_current(spark, target), corrections.demote_short_durations(t).table)
+
+
+def test_stream_jobs_read_a_table_of_several_part_files(spark, data_dir, scratch):
+    import os
+
+    from measureqc import queries
+
+    source, parts = os.path.join(data_dir, "sf0.001"), f"{scratch}/parts"
+    os.makedirs(parts)
+    for name in os.listdir(source):
+        os.symlink(os.path.join(source, name), os.path.join(parts, name))
+    os.unlink(f"{parts}/experiment_record.parquet")
+    spark.read.parquet(f"{source}/experiment_record.parquet").repartition(3).write.parquet(f"{parts}/experiment_record.parquet")
+    for job in (queries.stream_latest_record_upsert, queries.stream_undefined_conversion_counts):
+        whole, split = (sorted(map(str, job(spark, folder).collect())) for folder in (source, parts))
+        assert whole and whole == split
+
+
+def test_a_stop_inside_a_mark_does_not_block_the_batch(spark, scratch):
+    import os
+
+    rows = spark.range(3)
+    os.makedirs(f"{scratch}/log/_committed/batch_id=0/_temporary/0")
+    streams._write_batch_once(spark, rows, f"{scratch}/log", 0)
+    streams._write_batch_once(spark, rows, f"{scratch}/log", 0)
+    assert streams.read_batches(spark, f"{scratch}/log").count() == 3
