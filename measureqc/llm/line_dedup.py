@@ -71,8 +71,9 @@ def remove_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def _shared(named: DataFrame, key: list[str]) -> DataFrame:
     """Places whose key occurs at two or more places, each with its key's first place as name."""
-    groups = (
+    groups = stage(
         named.groupBy(*key).agg(F.min("at").alias("first"), F.max("at").alias("last"))
-        .where(F.col("first") != F.col("last")).select(*key, "first")
+        .where(F.col("first") != F.col("last")).select(*key, "first"),
+        "repeated-lines",
     )
     return stage(named.join(groups, key).select("at", F.col("first").alias("name")).distinct(), "line-names")

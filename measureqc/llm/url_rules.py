@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from measureqc.functions.staging import stage
 from measureqc.llm.exact_dedup import UPPER
 
-_AFTER_ALL = F.unhex(F.lit("FF"))  # sorts after every UTF-8 text
-
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """Host (A-Z lower-cased) and path of a URL; both empty without ``://`` or for null."""
@@ -55,8 +53,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
                 F.explode(F.sequence(F.lit(1), F.least(F.size("labels"), F.lit(max(deepest, 1))))).alias("depth"))
         .select(_key(F.slice("labels", F.lit(1), F.col("depth")), F.col("path")).alias("key"), "_row")
     )
+    after_all = F.unhex(F.lit("FF"))  # sorts after every UTF-8 text
     ends = starts.select("key", "top").unionByName(
-        starts.select(F.concat("key", _AFTER_ALL).alias("key"), F.col("parent").alias("top")))
+        starts.select(F.concat("key", after_all).alias("key"), F.col("parent").alias("top")))
     width = int(spark.conf.get("spark.sql.shuffle.partitions"))
     swept = stage(
         ends.withColumn("_row", F.lit(None).cast("long"))
