@@ -78,10 +78,9 @@ def _merger(keep: str):
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None  # the last entry may go on in the next batch
         for batch in batches:
-            table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
-            if not table.num_rows:
+            if not batch.num_rows:
                 continue
-            rows = table.to_batches()[0]
+            rows = batch if held is None else pa.concat_batches([held, batch])
             new = np.zeros(rows.num_rows, bool)
             new[0] = True
             for name in ("node", *_KEY):
@@ -91,9 +90,9 @@ def _merger(keep: str):
             first = np.flatnonzero(new)
             ids = best.reduceat(rows.column("keep_id").to_numpy(), first)
             sizes = np.add.reduceat(rows.column("group_size").to_numpy(), first)
+            merged = {"keep_id": pa.array(ids), "group_size": pa.array(sizes)}
             out = rows.take(pa.array(first))
-            out = out.set_column(out.schema.get_field_index("keep_id"), "keep_id", pa.array(ids))
-            out = out.set_column(out.schema.get_field_index("group_size"), "group_size", pa.array(sizes))
+            out = pa.RecordBatch.from_arrays([merged.get(name, out.column(name)) for name in out.schema.names], schema=batch.schema)
             yield out.slice(0, out.num_rows - 1)
             held = out.slice(out.num_rows - 1)
         if held is not None:
