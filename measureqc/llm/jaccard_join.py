@@ -19,10 +19,12 @@ from measureqc.llm.hashing import shingle_sets
 SIGNATURE_BITS = 2048
 # Shingles in a tile at most (about 50 MB with texts); larger groups are split into several tiles.
 TILE_SHINGLES = 2_000_000
+FIRST_PASSES = 3
+_NO_ID = -(1 << 63)  # stands for a null id
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80,
-                order_sample: int = 10_000) -> DataFrame:
+                order_sample: int = 5_000) -> DataFrame:
     """Link documents whose sets of distinct five-word shingles have a Jaccard similarity of
     ``percent`` or more, and name each document's connected component.
 
@@ -32,40 +34,61 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     bits bound each overlap from above; pairs that may still reach the threshold are settled on the exact
     sets. Documents known to be connected are not compared again.
 
-    Equal sets are compared once. A first pass over two keys of each document joins large groups
-    of near copies; the second takes all keys that still lie in several components, with every pair of
-    tiles of a split group, and leaves out no pair. The order of shingles comes from a sample of about
+    Equal sets are compared once. The first passes take one key of each document at a time and join
+    the large groups of near copies inside their tiles, where a document is settled by its first link. The last
+    one takes all keys that still lie in several components, with every pair of tiles of a
+    split group, and leaves out no pair. The order of shingles comes from a sample of about
     ``order_sample`` documents, which affects the speed and never the result.
 
     Null and empty texts have no shingles and no links. Ids are integers; rows that share an id
-    are linked as one document. Returns per row: id, ``n_shingles``, ``component_id`` (the smallest id connected).
+    are linked as one document, and so are rows with a null id. Returns per row: id, ``n_shingles``, ``component_id`` (the smallest id connected).
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("id"), F.col(text_col).alias("text"))
     common = _common_shingles(texts, order_sample)
-    sketches = stage(texts.mapInArrow(_sketcher(percent, common), "id long, n long, digest binary, twin long, keys array<long>"),
-                     "shingle-keys")
-    sets = sketches.where("n > 0").groupBy("digest", "twin").agg(F.min("id").alias("id"), F.first("n").alias("n"))
-    keys = sketches.select("twin", F.posexplode("keys").alias("at", "key"))
-    shared = keys.groupBy("key").agg(F.min("twin").alias("a"), F.max("twin").alias("b")).where("a != b").select("key")
-    found = stage(keys.join(shared, "key").distinct(), "shared-keys")
-    members = stage(found.join(sets, "twin").select("key", "at", "id", "n"), "key-members")
+    sketches = stage(texts.mapInArrow(_sketcher(), "id long, n long, digest binary"), "shingle-sets")
+    sets = sketches.where("n > 0").groupBy("digest").agg(F.min("id").alias("first"), F.first("n").alias("n"))
+    # Keys are derived twice from the texts: that takes less than storing them.
+    keys = texts.mapInArrow(_key_finder(percent, common), "id long, key long")
+    shared = stage(keys.groupBy("key").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("key"), "shared-keys")
+    firsts = sketches.where("n > 0").join(sets.drop("n"), "digest").select("id", "n", "first").distinct()
+    members = stage(keys.join(shared, "key").join(firsts, "id").select("key", F.col("first").alias("id"), "n").distinct(), "key-members")
     wanted = stage(texts.join(members.select("id").distinct(), "id").dropDuplicates(["id"]), "compared-texts")
 
     width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parts = None
-    links = None
-    for members_now, exact in ((members.where("at < 2"), False), (members, True)):
-        tiles = _tiles(members_now, parts, percent, exact)
-        new = stage(
-            tiles.join(wanted, "id").repartition(width, "tile").sortWithinPartitions("tile")
-            .select("tile", "id", "part", "text").mapInArrow(_linker(percent), "src long, dst long"), "links")
+    in_tiles = lambda tiles: tiles.repartition(width, "tile").sortWithinPartitions("tile")
+    parts = links = None
+    for turn in range(FIRST_PASSES):
+        # Near copies share most keys, so by any random order most of them have the same first key.
+        some = members.groupBy("id", "n").agg(F.min_by("key", F.xxhash64("key", F.lit(turn))).alias("key"))
+        tiles = in_tiles(_tiles(some, parts, percent, exact=False).join(wanted, "id"))
+        new = stage(tiles.select("tile", "id", "part", "text").mapInArrow(_linker(percent), "src long, dst long"), "links")
         links = new if links is None else links.unionByName(new)
-        parts = stage(connected_components(links.select(F.explode(F.array("src", "dst")).alias("id")), links), "components")
-    same = sketches.select("id", "n", "digest").join(sets.select("digest", F.col("id").alias("first")), "digest", "left")
+        parts = _parts(links)
+    signatures = stage(wanted.mapInArrow(_signer, "id long, size long, signature binary"), "signatures")
+    tiles = in_tiles(_tiles(members, parts, percent, exact=True).join(signatures, "id"))
+    pairs = tiles.mapInArrow(_bounder(percent), "src long, dst long, bound long")
+    pairs = stage(pairs.groupBy("src", "dst").agg(F.max("bound").alias("bound")), "pairs")
+    # First only the likeliest partner of a document in each other component: most pairs are settled by that.
+    for likeliest in (True, False):
+        still = pairs
+        for end in ("src", "dst"):
+            still = still.join(parts.select(F.col("id").alias(end), F.col("component").alias(f"{end}_part")), end, "left")
+        still = still.withColumns({f"{end}_part": F.coalesce(f"{end}_part", end) for end in ("src", "dst")}).where("src_part != dst_part")
+        if likeliest:
+            still = still.groupBy("src", "dst_part").agg(F.max_by("dst", "bound").alias("dst"))
+        both = (
+            stage(still.select("src", "dst"), "open-pairs")
+            .join(wanted.select(F.col("id").alias("src"), F.col("text").alias("a")), "src")
+            .join(wanted.select(F.col("id").alias("dst"), F.col("text").alias("b")), "dst")
+        )
+        links = links.unionByName(
+            stage(both.select("src", "dst", "a", "b").mapInArrow(_verifier(percent), "src long, dst long"), "links"))
+        parts = _parts(links)
+    same = sketches.join(sets.select("digest", "first"), "digest", "left")
     return same.join(parts.withColumnRenamed("id", "first"), "first", "left").select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
-        F.coalesce("component", "first", "id").alias("component_id"),
+        F.nullif("id", F.lit(_NO_ID)).alias(id_col), F.col("n").alias("n_shingles"),
+        F.nullif(F.coalesce("component", "first", "id"), F.lit(_NO_ID)).alias("component_id"),
     )
 
 
@@ -84,32 +107,41 @@ def _common_shingles(texts: DataFrame, documents: int, most: int = 100_000) -> n
     return np.array([r.h for r in reversed(rows)], np.int64).view(np.uint64)
 
 
-def _sketcher(percent: int, common: np.ndarray):
+def _sketcher():
+    """The size and a digest of each text's shingle set."""
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [(len(s), blake2b(s.tobytes(), digest_size=16).digest()) for s in shingle_sets(batch.column("text"))]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.array([n for n, _ in sets], pa.int64()), pa.array([d for _, d in sets], pa.binary())],
+                ["id", "n", "digest"])
+
+    return sketch
+
+
+def _key_finder(percent: int, common: np.ndarray):
+    """The first shingles of each text in the global order: rare ones by hash, then the common ones."""
     order = np.argsort(common)
     ranked = common[order]
 
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, twins, keys = [], [], [], []
+            keys = []
             for s in shingle_sets(batch.column("text")):
                 first = len(s) - math.ceil(len(s) * percent / 100) + 1 if len(s) else 0
                 at = np.minimum(np.searchsorted(ranked, s), max(0, len(ranked) - 1))
                 late = ranked[at] == s if len(ranked) else np.zeros(len(s), bool)
-                if (~late).sum() >= first:
-                    keys.append(s[~late][:first])
-                else:
-                    keys.append(np.concatenate([s[~late], s[late][np.argsort(order[at[late]])]])[:first])
-                digest = blake2b(s.tobytes(), digest_size=16).digest()
-                sizes.append(len(s))
-                digests.append(digest)
-                twins.append(int.from_bytes(digest[:8], "little", signed=True))
-            ends = np.cumsum([0, *map(len, keys)])
-            flat = np.concatenate([*keys, np.zeros(0, np.uint64)]).view(np.int64)
+                found = s[~late][:first]
+                if len(found) < first:
+                    found = np.concatenate([found, s[late][np.argsort(order[at[late]])]])[:first]
+                keys.append(found)
+            sizes = [len(k) for k in keys]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(twins, pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))], ["id", "n", "digest", "twin", "keys"])
+                [batch.column("id").take(pa.array(np.repeat(np.arange(len(keys)), sizes))),
+                 pa.array(np.concatenate(keys).view(np.int64))], ["id", "key"])
 
-    return sketch
+    return find
 
 
 def _tiles(members: DataFrame, parts: DataFrame | None, percent: int, exact: bool) -> DataFrame:
@@ -128,9 +160,13 @@ def _tiles(members: DataFrame, parts: DataFrame | None, percent: int, exact: boo
     rows = members.select("key", "id", "part", "n", F.explode(bands).alias("band"))
     groups = (
         rows.groupBy("key", "band")
-        .agg(F.min("part").alias("a"), F.max("part").alias("b"), F.ceil(F.sum("n") / TILE_SHINGLES).alias("split"))
-        .where("a != b").select("key", "band", "split")
+        .agg(F.min("part").alias("a"), F.max("part").alias("b"), F.ceil(F.sum("n") / TILE_SHINGLES).alias("split"),
+             F.count(F.lit(1)).alias("documents"), F.bit_xor(F.xxhash64("id")).alias("same"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("same2"))
+        .where("a != b")
     )
+    # Many keys are shared by the very same documents: one of them is enough.
+    groups = stage(groups.groupBy("band", "split", "documents", "same", "same2").agg(F.min("key").alias("key"))
+                   .select("key", "band", "split"), "tiles")
     rows = rows.join(groups, ["key", "band"]).withColumn("own", F.pmod(F.xxhash64("id", "key"), "split"))
     if exact:
         rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("split") - 1)))
@@ -153,30 +189,79 @@ def _linker(percent: int):
     return link
 
 
+def _signs(sets: list[np.ndarray]) -> np.ndarray:
+    """One row of bits per set: bit h is set when a shingle's hash ends in h."""
+    bits = np.zeros((len(sets), SIGNATURE_BITS), bool)
+    for row, s in zip(bits, sets, strict=True):
+        row[s & np.uint64(SIGNATURE_BITS - 1)] = True
+    return np.packbits(bits, axis=1).view(np.uint64)
+
+
+def _may_link(i: int, others: np.ndarray, sizes: np.ndarray, signs: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Those of ``others`` that may reach the threshold with set i, and the bounds of their overlaps.
+    Each bit that only one set has is an element that the other lacks."""
+    bound = np.minimum(sizes[i] - np.bitwise_count(signs[i] & ~signs[others]).sum(1, dtype=np.int64),
+                       sizes[others] - np.bitwise_count(signs[others] & ~signs[i]).sum(1, dtype=np.int64))
+    may = bound * (100 + percent) >= percent * (sizes[i] + sizes[others])
+    return others[may], bound[may]
+
+
+def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * both >= percent * (len(a) + len(b) - both)
+
+
 def _links(ids: np.ndarray, parts: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect all similar sets of a tile; pairs already connected are left out."""
     order = np.argsort([len(s) for s in sets], kind="stable")
     ids, parts, sets = ids[order], parts[order].copy(), [sets[k] for k in order]
-    sizes = np.array([len(s) for s in sets])
-    bits = np.zeros((len(sets), SIGNATURE_BITS), bool)
-    for row, s in zip(bits, sets, strict=True):
-        row[s & np.uint64(SIGNATURE_BITS - 1)] = True
-    signs = np.packbits(bits, axis=1).view(np.uint64)
+    sizes, signs = np.array([len(s) for s in sets]), _signs(sets)
     pairs = []
     for i in range(1, len(sets)):
         low = int(np.searchsorted(sizes[:i], math.ceil(sizes[i] * percent / 100)))
-        others = low + np.flatnonzero(parts[low:i] != parts[i])
-        if not len(others):
-            continue
-        # Each bit that only one set has is an element that the other lacks.
-        bound = np.minimum(sizes[i] - np.bitwise_count(signs[i] & ~signs[others]).sum(1, dtype=np.int64),
-                           sizes[others] - np.bitwise_count(signs[others] & ~signs[i]).sum(1, dtype=np.int64))
-        may = bound * (100 + percent) >= percent * (sizes[i] + sizes[others])
-        for j in others[may][np.argsort(-bound[may], kind="stable")].tolist():
-            if parts[i] == parts[j]:
-                continue
-            both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-            if 100 * both >= percent * (sizes[i] + sizes[j] - both):
+        others, bound = _may_link(i, low + np.flatnonzero(parts[low:i] != parts[i]), sizes, signs, percent)
+        for j in others[np.argsort(-bound, kind="stable")].tolist():
+            if parts[i] != parts[j] and _similar(sets[i], sets[j], percent):
                 pairs.append((int(ids[i]), int(ids[j])))
                 parts[parts == parts[j]] = parts[i]
     return pairs
+
+
+def _signer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = list(shingle_sets(batch.column("text")))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array([row.tobytes() for row in _signs(sets)], pa.binary())],
+            ["id", "size", "signature"])
+
+
+def _bounder(percent: int):
+    """The pairs of each tile that are not connected yet and may reach the threshold by their signatures."""
+
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in sorted_groups(batches, "tile"):
+            order = np.argsort(tile.column("size").to_numpy(), kind="stable")
+            ids, parts, sizes = (tile.column(c).to_numpy()[order] for c in ("id", "part", "size"))
+            signs = np.frombuffer(b"".join(tile.column("signature").to_pylist()), np.uint64).reshape(len(ids), -1)[order]
+            for i in range(1, len(ids)):
+                low = int(np.searchsorted(sizes[:i], math.ceil(sizes[i] * percent / 100)))
+                others, overlap = _may_link(i, low + np.flatnonzero(parts[low:i] != parts[i]), sizes, signs, percent)
+                if len(others):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.minimum(ids[i], ids[others])), pa.array(np.maximum(ids[i], ids[others])), pa.array(overlap)],
+                        ["src", "dst", "bound"])
+
+    return bound
+
+
+def _verifier(percent: int):
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = zip(shingle_sets(batch.column("a")), shingle_sets(batch.column("b")), strict=True)
+            yield batch.select(["src", "dst"]).filter(pa.array([_similar(a, b, percent) for a, b in pairs], pa.bool_()))
+
+    return verify
+
+
+def _parts(links: DataFrame) -> DataFrame:
+    return stage(connected_components(links.select(F.explode(F.array("src", "dst")).alias("id")), links), "components")
