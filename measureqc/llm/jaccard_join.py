@@ -16,11 +16,12 @@ from measureqc.functions.staging import stage
 from measureqc.llm.grouping import sorted_groups
 from measureqc.llm.hashing import shingle_sets
 
-SIGNATURE_BITS = 2048
-# Shingles in a tile at most (about 50 MB with texts); larger groups are split into several tiles.
+SIGNATURE_BYTES = 64  # of the smallest signature; larger sets have larger ones, of at least four bits a shingle
+# A tile holds this many shingles at most, small sets counted as SMALL; larger groups are split into several tiles.
 TILE_SHINGLES = 2_000_000
-FIRST_PASSES = 3
-_NO_ID = -(1 << 63)  # stands for a null id
+SMALL = 1_000
+FIRST_KEYS = 3
+_NO_ID = 1 << 62  # rows without an id are numbered from here by their text
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80,
@@ -31,44 +32,51 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     Shingles stand in one global order, common ones last. Two similar sets share one of their first
     ``n - ceil(n * percent / 100) + 1`` shingles, so only documents that share such a key are
     compared. Those of one key and size band form a tile. In a tile, counts of differing signature
-    bits bound each overlap from above; pairs that may still reach the threshold are settled on the exact
-    sets. Documents known to be connected are not compared again.
-
-    Equal sets are compared once. The first passes take one key of each document at a time and join
-    the large groups of near copies inside their tiles, where a document is settled by its first link. The last
-    one takes all keys that still lie in several components, with every pair of tiles of a
-    split group, and leaves out no pair. The order of shingles comes from a sample of about
-    ``order_sample`` documents, which affects the speed and never the result.
-
-    Null and empty texts have no shingles and no links. Ids are integers; rows that share an id
-    are linked as one document, and so are rows with a null id. Returns per row: id, ``n_shingles``, ``component_id`` (the smallest id connected).
+    bits bound each overlap from above; only pairs that may still reach the threshold are settled on
+    the exact sets, and only their texts are shuffled. Documents known to be connected are not
+    compared again.
+
+    Equal sets are compared once. At first each document takes its likeliest partner in the tiles of
+    a few of its keys, which joins most of a large group of near copies with few pairs. Then all keys
+    that still lie in several components are taken, with every pair of tiles of a split group, and no
+    pair is left out. The order of shingles comes from a sample of about ``order_sample`` documents,
+    which affects the speed and never the result.
+
+    Null and empty texts have no shingles and no links. Ids are integers; rows that share an id are
+    linked as one document. Rows with a null id are compared too, each text by itself. Returns per
+    row: id, ``n_shingles``, ``component_id`` (the smallest id connected; null if none has an id).
     """
     spark = docs.sparkSession
-    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("id"), F.col(text_col).alias("text"))
+    unnamed = F.lit(_NO_ID) + F.pmod(F.xxhash64(text_col), F.lit(_NO_ID))
+    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), unnamed).alias("id"), F.col(text_col).alias("text"))
     common = _common_shingles(texts, order_sample)
-    sketches = stage(texts.mapInArrow(_sketcher(), "id long, n long, digest binary"), "shingle-sets")
-    sets = sketches.where("n > 0").groupBy("digest").agg(F.min("id").alias("first"), F.first("n").alias("n"))
+    sketches = stage(texts.mapInArrow(_sketch, "id long, n long, digest binary, signature binary"), "shingle-sets")
+    sets = sketches.where("n > 0").groupBy("digest").agg(F.min("id").alias("first"))
+    rows = stage(sketches.select("id", "n", "digest").join(sets, "digest", "left").select("id", "n", "first"), "set-numbers")
+    firsts = rows.where("n > 0").distinct()
     # Keys are derived twice from the texts: that takes less than storing them.
     keys = texts.mapInArrow(_key_finder(percent, common), "id long, key long")
     shared = stage(keys.groupBy("key").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("key"), "shared-keys")
-    firsts = sketches.where("n > 0").join(sets.drop("n"), "digest").select("id", "n", "first").distinct()
     members = stage(keys.join(shared, "key").join(firsts, "id").select("key", F.col("first").alias("id"), "n").distinct(), "key-members")
-    wanted = stage(texts.join(members.select("id").distinct(), "id").dropDuplicates(["id"]), "compared-texts")
-
-    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    in_tiles = lambda tiles: tiles.repartition(width, "tile").sortWithinPartitions("tile")
-    parts = links = None
-    for turn in range(FIRST_PASSES):
-        # Near copies share most keys, so by any random order most of them have the same first key.
-        some = members.groupBy("id", "n").agg(F.min_by("key", F.xxhash64("key", F.lit(turn))).alias("key"))
-        tiles = in_tiles(_tiles(some, parts, percent, exact=False).join(wanted, "id"))
-        new = stage(tiles.select("tile", "id", "part", "text").mapInArrow(_linker(percent), "src long, dst long"), "links")
-        links = new if links is None else links.unionByName(new)
-        parts = _parts(links)
-    signatures = stage(wanted.mapInArrow(_signer, "id long, size long, signature binary"), "signatures")
-    tiles = in_tiles(_tiles(members, parts, percent, exact=True).join(signatures, "id"))
-    pairs = tiles.mapInArrow(_bounder(percent), "src long, dst long, bound long")
-    pairs = stage(pairs.groupBy("src", "dst").agg(F.max("bound").alias("bound")), "pairs")
+    signatures = stage(sketches.select("id", "n", "signature").join(members.select("id", "n").distinct(), ["id", "n"])
+                       .distinct(), "signatures")
+
+    # Rows that share an id but not a set are linked.
+    several = firsts.groupBy("id").agg(F.min("first").alias("src"), F.max("first").alias("last")).where("src < last")
+    links = stage(firsts.join(several, "id").select("src", F.col("first").alias("dst")), "links")
+    parts = _parts(links)
+    pair = "src long, dst long, likeness double"
+    # Near copies share most keys, so by any random order most of them have the same first key.
+    some = members.groupBy("id", "n").agg(*[F.min_by("key", F.xxhash64("key", F.lit(k))).alias(f"key{k}") for k in range(FIRST_KEYS)])
+    some = some.select("id", "n", F.explode(F.array_distinct(F.array(*[f"key{k}" for k in range(FIRST_KEYS)]))).alias("key"))
+    tiles = _tiles(some, parts, signatures, percent, exact=False)
+    pairs = stage(tiles.mapInArrow(_pair_finder(percent, likeliest=True), pair).select("src", "dst").distinct(), "pairs")
+    links = links.unionByName(_settled(pairs, texts, percent))
+    parts = _parts(links)
+
+    tiles = _tiles(members, parts, signatures, percent, exact=True)
+    pairs = tiles.mapInArrow(_pair_finder(percent, likeliest=False), pair)
+    pairs = stage(pairs.groupBy("src", "dst").agg(F.max("likeness").alias("likeness")), "pairs")
     # First only the likeliest partner of a document in each other component: most pairs are settled by that.
     for likeliest in (True, False):
         still = pairs
@@ -76,19 +84,13 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             still = still.join(parts.select(F.col("id").alias(end), F.col("component").alias(f"{end}_part")), end, "left")
         still = still.withColumns({f"{end}_part": F.coalesce(f"{end}_part", end) for end in ("src", "dst")}).where("src_part != dst_part")
         if likeliest:
-            still = still.groupBy("src", "dst_part").agg(F.max_by("dst", "bound").alias("dst"))
-        both = (
-            stage(still.select("src", "dst"), "open-pairs")
-            .join(wanted.select(F.col("id").alias("src"), F.col("text").alias("a")), "src")
-            .join(wanted.select(F.col("id").alias("dst"), F.col("text").alias("b")), "dst")
-        )
-        links = links.unionByName(
-            stage(both.select("src", "dst", "a", "b").mapInArrow(_verifier(percent), "src long, dst long"), "links"))
+            still = still.groupBy("src", "dst_part").agg(F.max_by("dst", "likeness").alias("dst"))
+        links = links.unionByName(_settled(stage(still.select("src", "dst"), "open-pairs"), texts, percent))
         parts = _parts(links)
-    same = sketches.join(sets.select("digest", "first"), "digest", "left")
-    return same.join(parts.withColumnRenamed("id", "first"), "first", "left").select(
-        F.nullif("id", F.lit(_NO_ID)).alias(id_col), F.col("n").alias("n_shingles"),
-        F.nullif(F.coalesce("component", "first", "id"), F.lit(_NO_ID)).alias("component_id"),
+    named = lambda c: F.when(c < _NO_ID, c)
+    return rows.join(parts.withColumnRenamed("id", "first"), "first", "left").select(
+        named(F.col("id")).alias(id_col), F.col("n").alias("n_shingles"),
+        named(F.coalesce("component", "first", "id")).alias("component_id"),
     )
 
 
@@ -107,17 +109,27 @@ def _common_shingles(texts: DataFrame, documents: int, most: int = 100_000) -> n
     return np.array([r.h for r in reversed(rows)], np.int64).view(np.uint64)
 
 
-def _sketcher():
-    """The size and a digest of each text's shingle set."""
+def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The size, a digest and the signature of each text's shingle set."""
+    for batch in batches:
+        found = [(len(s), blake2b(s.tobytes(), digest_size=16).digest(), _signature(s)) for s in shingle_sets(batch.column("text"))]
+        sizes, digests, signatures = zip(*found, strict=True) if found else ((), (), ())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(signatures, pa.binary())],
+            ["id", "n", "digest", "signature"])
+
+
+def _signature(s: np.ndarray) -> bytes:
+    """A bitmap in which bit h is set when a shingle's hash ends in h."""
+    bits = np.zeros(max(8 * SIGNATURE_BYTES, 1 << (4 * len(s)).bit_length()), bool)
+    bits[s & np.uint64(len(bits) - 1)] = True
+    return np.packbits(bits).tobytes()
 
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [(len(s), blake2b(s.tobytes(), digest_size=16).digest()) for s in shingle_sets(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array([n for n, _ in sets], pa.int64()), pa.array([d for _, d in sets], pa.binary())],
-                ["id", "n", "digest"])
 
-    return sketch
+def _folded(signatures: list[bytes]) -> np.ndarray:
+    """One row for each signature, all folded to the length of the shortest."""
+    width = min(map(len, signatures)) // 8
+    return np.stack([np.bitwise_or.reduce(np.frombuffer(s, np.uint64).reshape(-1, width), axis=0) for s in signatures])
 
 
 def _key_finder(percent: int, common: np.ndarray):
@@ -144,23 +156,20 @@ def _key_finder(percent: int, common: np.ndarray):
     return find
 
 
-def _tiles(members: DataFrame, parts: DataFrame | None, percent: int, exact: bool) -> DataFrame:
-    """(tile, id, part): the tiles in which each document is compared.
+def _tiles(members: DataFrame, parts: DataFrame, signatures: DataFrame, percent: int, exact: bool) -> DataFrame:
+    """(tile, id, part, n, signature), by tile: the tiles in which each document is compared.
 
     Sizes of similar sets differ by a factor of at most 100 / percent, so they lie in one band or in
     neighbouring ones. Without ``exact`` each document goes to its own band only, and a
     large group is dealt to its tiles at random; with it, every pair of documents of a key meets.
     """
-    if parts is None:
-        members = members.withColumn("part", F.col("id"))
-    else:
-        members = members.join(parts, "id", "left").withColumn("part", F.coalesce("component", "id")).drop("component")
+    members = members.join(parts, "id", "left").withColumn("part", F.coalesce("component", "id")).drop("component")
     band = F.floor(F.log("n") / math.log(100 / percent) + 1e-9) if percent < 100 else F.col("n")
     bands = F.array(band, band - 1) if exact else F.array(band)
     rows = members.select("key", "id", "part", "n", F.explode(bands).alias("band"))
     groups = (
         rows.groupBy("key", "band")
-        .agg(F.min("part").alias("a"), F.max("part").alias("b"), F.ceil(F.sum("n") / TILE_SHINGLES).alias("split"),
+        .agg(F.min("part").alias("a"), F.max("part").alias("b"), F.ceil(F.sum(F.greatest("n", F.lit(SMALL))) / TILE_SHINGLES).alias("split"),
              F.count(F.lit(1)).alias("documents"), F.bit_xor(F.xxhash64("id")).alias("same"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("same2"))
         .where("a != b")
     )
@@ -173,37 +182,42 @@ def _tiles(members: DataFrame, parts: DataFrame | None, percent: int, exact: boo
         pair = (F.least("own", "other"), F.greatest("own", "other"))
     else:
         pair = (F.col("own"), F.col("own"))
-    return rows.select(F.hex(F.concat(*[F.encode(F.concat(c.cast("string"), F.lit(",")), "UTF-8")
-                                        for c in (F.col("key"), F.col("band"), *pair)])).alias("tile"), "id", "part")
-
+    tiles = rows.select(F.concat_ws(",", "key", "band", *pair).alias("tile"), "id", "part", "n").join(signatures, ["id", "n"])
+    width = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return tiles.repartition(width, "tile").sortWithinPartitions("tile")
 
-def _linker(percent: int):
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile in sorted_groups(batches, "tile"):
-            pairs = _links(tile.column("id").to_numpy(), tile.column("part").to_numpy(),
-                           list(shingle_sets(tile.column("text").combine_chunks())), percent)
-            if pairs:
-                src, dst = zip(*pairs, strict=True)
-                yield pa.RecordBatch.from_arrays([pa.array(src, pa.int64()), pa.array(dst, pa.int64())], ["src", "dst"])
 
-    return link
+def _pair_finder(percent: int, likeliest: bool):
+    """The pairs of each tile that are not connected yet and may reach the threshold by their
+    signatures; with ``likeliest`` only the best one of each document with a smaller set."""
 
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in sorted_groups(batches, "tile"):
+            order = np.argsort(tile.column("n").to_numpy(), kind="stable")
+            ids, parts, sizes = (tile.column(c).to_numpy()[order] for c in ("id", "part", "n"))
+            signs = _folded(tile.column("signature").to_pylist())[order]
+            for i in range(1, len(ids)):
+                low = int(np.searchsorted(sizes[:i], math.ceil(sizes[i] * percent / 100)))
+                others, likeness = _may_link(i, low + np.flatnonzero(parts[low:i] != parts[i]), sizes, signs, percent)
+                if likeliest and len(others):
+                    best = [int(np.argmax(likeness))]
+                    others, likeness = others[best], likeness[best]
+                if len(others):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.minimum(ids[i], ids[others])), pa.array(np.maximum(ids[i], ids[others])), pa.array(likeness)],
+                        ["src", "dst", "likeness"])
 
-def _signs(sets: list[np.ndarray]) -> np.ndarray:
-    """One row of bits per set: bit h is set when a shingle's hash ends in h."""
-    bits = np.zeros((len(sets), SIGNATURE_BITS), bool)
-    for row, s in zip(bits, sets, strict=True):
-        row[s & np.uint64(SIGNATURE_BITS - 1)] = True
-    return np.packbits(bits, axis=1).view(np.uint64)
+    return find
 
 
 def _may_link(i: int, others: np.ndarray, sizes: np.ndarray, signs: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Those of ``others`` that may reach the threshold with set i, and the bounds of their overlaps.
+    """Those of ``others`` that may reach the threshold with set i, and their greatest possible similarity.
     Each bit that only one set has is an element that the other lacks."""
     bound = np.minimum(sizes[i] - np.bitwise_count(signs[i] & ~signs[others]).sum(1, dtype=np.int64),
                        sizes[others] - np.bitwise_count(signs[others] & ~signs[i]).sum(1, dtype=np.int64))
-    may = bound * (100 + percent) >= percent * (sizes[i] + sizes[others])
-    return others[may], bound[may]
+    both = sizes[i] + sizes[others]
+    may = bound * (100 + percent) >= percent * both
+    return others[may], bound[may] / (both - bound)[may]
 
 
 def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -211,47 +225,15 @@ def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * both >= percent * (len(a) + len(b) - both)
 
 
-def _links(ids: np.ndarray, parts: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect all similar sets of a tile; pairs already connected are left out."""
-    order = np.argsort([len(s) for s in sets], kind="stable")
-    ids, parts, sets = ids[order], parts[order].copy(), [sets[k] for k in order]
-    sizes, signs = np.array([len(s) for s in sets]), _signs(sets)
-    pairs = []
-    for i in range(1, len(sets)):
-        low = int(np.searchsorted(sizes[:i], math.ceil(sizes[i] * percent / 100)))
-        others, bound = _may_link(i, low + np.flatnonzero(parts[low:i] != parts[i]), sizes, signs, percent)
-        for j in others[np.argsort(-bound, kind="stable")].tolist():
-            if parts[i] != parts[j] and _similar(sets[i], sets[j], percent):
-                pairs.append((int(ids[i]), int(ids[j])))
-                parts[parts == parts[j]] = parts[i]
-    return pairs
-
-
-def _signer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = list(shingle_sets(batch.column("text")))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array([row.tobytes() for row in _signs(sets)], pa.binary())],
-            ["id", "size", "signature"])
-
-
-def _bounder(percent: int):
-    """The pairs of each tile that are not connected yet and may reach the threshold by their signatures."""
-
-    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile in sorted_groups(batches, "tile"):
-            order = np.argsort(tile.column("size").to_numpy(), kind="stable")
-            ids, parts, sizes = (tile.column(c).to_numpy()[order] for c in ("id", "part", "size"))
-            signs = np.frombuffer(b"".join(tile.column("signature").to_pylist()), np.uint64).reshape(len(ids), -1)[order]
-            for i in range(1, len(ids)):
-                low = int(np.searchsorted(sizes[:i], math.ceil(sizes[i] * percent / 100)))
-                others, overlap = _may_link(i, low + np.flatnonzero(parts[low:i] != parts[i]), sizes, signs, percent)
-                if len(others):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.minimum(ids[i], ids[others])), pa.array(np.maximum(ids[i], ids[others])), pa.array(overlap)],
-                        ["src", "dst", "bound"])
-
-    return bound
+def _settled(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose exact sets reach the threshold."""
+    ids = stage(pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct(), "compared-ids")
+    wanted = stage(texts.join(ids, "id").distinct(), "compared-texts")
+    both = (
+        pairs.join(wanted.select(F.col("id").alias("src"), F.col("text").alias("a")), "src")
+        .join(wanted.select(F.col("id").alias("dst"), F.col("text").alias("b")), "dst")
+    )
+    return stage(both.select("src", "dst", "a", "b").mapInArrow(_verifier(percent), "src long, dst long"), "links")
 
 
 def _verifier(percent: int):

@@ -73,6 +73,33 @@ def test_near_copies(docs, texts, empty):
     assert jaccard_join.near_copies(empty).count() == 0
 
 
+def test_near_copies_of_rows_without_or_with_repeated_ids(spark):
+    a, b, c = (" ".join(words(200, seed)) for seed in (20, 21, 22))
+    rows = [(7, a), (7, b), (3, b + " more"), (9, a + " more"), (None, c), (None, c + " more"), (12, c), (None, "alone"), (None, None)]
+    found = jaccard_join.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r.doc_id, r.component_id) for r in found), key=str) == sorted(
+        [(7, 3), (7, 3), (3, 3), (9, 3), (None, 12), (None, 12), (12, 12), (None, None), (None, None)], key=str)
+
+
+def test_near_copies_in_long_chains_and_of_very_different_lengths(spark):
+    draw = random.Random(8)
+    texts = {}
+    for k in range(60):  # each text changes some words of an earlier one
+        base = texts[draw.randrange(k)].split() if k % 6 else words(draw.choice([6, 60, 900, 6000]), k)
+        for _ in range(draw.randint(0, max(1, len(base) // 60))):
+            base[draw.randrange(len(base))] = f"new{draw.random()}"
+        texts[k] = " ".join(base)
+    sets = {k: shingle_set(v) for k, v in texts.items()}
+    lowest = {k: k for k in texts}
+    for a in texts:
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                one, two = sorted((lowest[a], lowest[b]))
+                lowest = {k: one if v == two else v for k, v in lowest.items()}
+    found = jaccard_join.near_copies(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == lowest
+
+
 def test_long_repeats(docs, texts, empty):
     data = {k: (v or "").encode() for k, v in texts.items()}
     starts = collections.Counter(d[i : i + 400] for d in data.values() for i in range(len(d) - 399))
