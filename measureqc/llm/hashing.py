@@ -24,7 +24,7 @@ def powers(n: int, inverse: bool = False) -> np.ndarray:
     """The first n powers of the base, or of its inverse, modulo 2**64; kept between calls."""
     base = _INVERSE if inverse else _BASE
     if len(_powers[base]) < n:
-        steps = np.full(max(n, 1 << 20), base, np.uint64)
+        steps = np.full(max(n, 1 << 18), base, np.uint64)
         steps[0] = 1
         _powers[base] = np.multiply.accumulate(steps)
     return _powers[base][:n]
@@ -49,17 +49,18 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mixed((sums[ends] - sums[starts]) * powers(len(sums), inverse=True)[starts])
 
 
-def text_slices(texts: pa.Array, size: int = 1 << 20) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """UTF-8 bytes and text boundaries of consecutive texts, about ``size`` bytes at a time, so
-    that temporary arrays stay small. Null is the empty text."""
-    texts = texts.cast(pa.large_string()).fill_null("")
-    bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
-    first = 0
-    while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + size, "right")) - 1)
-        yield data[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first]
-        first = last
+def text_slices(texts: pa.Array, size: int = 1 << 18, rows: int = 1 << 10) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """UTF-8 bytes and text boundaries of consecutive texts, about ``size`` bytes and at most ``rows``
+    texts at a time, so that copies and temporary arrays stay small. Null is the empty text."""
+    for begin in range(0, len(texts), rows):
+        some = texts.slice(begin, rows).cast(pa.large_string()).fill_null("")
+        bounds = np.frombuffer(some.buffers()[1], np.int64)[some.offset : some.offset + len(some) + 1]
+        data = np.frombuffer(some.buffers()[2] or b"", np.uint8)
+        first = 0
+        while first < len(some):
+            last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + size, "right")) - 1)
+            yield data[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first]
+            first = last
 
 
 def word_hashes(texts: pa.Array) -> Iterator[np.ndarray]:
