@@ -55,10 +55,18 @@ class ByteNet:
         best = []
         for w, bank in zip(WIDTHS, self.filters, strict=True):
             grams = np.lib.stride_tricks.as_strided(x, (len(x), x.shape[1] - w + 1, bank.shape[0]), x.strides)
-            best.append((grams.reshape(-1, bank.shape[0]) @ bank).reshape(len(x), -1, bank.shape[1]).max(1))
+            best.append(_greatest((grams.reshape(-1, bank.shape[0]) @ bank).reshape(len(x), -1, bank.shape[1])))
         return self.probabilities(np.concatenate(best, 1))
 
 
+def _greatest(response: np.ndarray) -> np.ndarray:
+    """The maximum over the middle axis, by halves: much faster than ``max(1)`` on a short last axis."""
+    while response.shape[1] > 1:
+        half = (response.shape[1] + 1) // 2
+        response = np.maximum(response[:, :half], response[:, -half:])
+    return response[:, 0]
+
+
 def windows_of(text: bytes) -> np.ndarray:
     """The whole text in windows of fixed length; the last one is filled with spaces."""
     data = _FOLD[np.frombuffer(text, np.uint8)]
