@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from measureqc.functions.graph import connected_components
 from measureqc.functions.staging import stage
-from measureqc.llm.grouping import sorted_groups
+from measureqc.llm.grouping import batches_of, sorted_groups
 from measureqc.llm.hashing import shingle_sets
 
 SIGNATURE_BYTES = 64  # of the smallest signature; larger sets have larger ones, of at least four bits a shingle
@@ -21,6 +21,7 @@ SIGNATURE_BYTES = 64  # of the smallest signature; larger sets have larger ones,
 TILE_SHINGLES = 2_000_000
 SMALL = 1_000
 FIRST_KEYS = 3
+BATCH_ROWS = 2_000
 _NO_ID = 1 << 62  # rows without an id are numbered from here by their text
 
 
@@ -46,7 +47,11 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     linked as one document. Rows with a null id are compared too, each text by itself. Returns per
     row: id, ``n_shingles``, ``component_id`` (the smallest id connected; null if none has an id).
     """
-    spark = docs.sparkSession
+    with batches_of(docs.sparkSession, BATCH_ROWS):
+        return _clustered(docs, id_col, text_col, percent, order_sample)
+
+
+def _clustered(docs: DataFrame, id_col: str, text_col: str, percent: int, order_sample: int) -> DataFrame:
     unnamed = F.lit(_NO_ID) + F.pmod(F.xxhash64(text_col), F.lit(_NO_ID))
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), unnamed).alias("id"), F.col(text_col).alias("text"))
     common = _common_shingles(texts, order_sample)
