@@ -1,4 +1,4 @@
-"""Delete repeated runs of lines, found by distributed prefix doubling over line ids."""
+"""Delete repeated runs of lines, found by naming ever longer runs of line ids."""
 
 from __future__ import annotations
 
@@ -9,16 +9,17 @@ from measureqc.functions.staging import stage
 
 
 def remove_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                         min_lines: int = 3) -> DataFrame:
-    """Remove every later copy of a run of ``min_lines`` or more lines; the first copy, in order
-    of document id and line, stays.
+                         min_lines: int = 3, long_words: int = 50) -> DataFrame:
+    """Remove every later copy of a run of ``min_lines`` or more lines, and of a shorter run that holds
+    more than ``long_words`` words; the first copy, in order of document id and line, stays.
 
     A line's name is the first place where the line occurs. Two neighbouring names of h lines
-    give the name of 2h lines, again the first place with that pair, so each round doubles the
-    depth to which suffixes of the line sequences are told apart. Suffixes with the same name form
+    give the name of h + 1 lines, again the first place with that pair, so each round tells the suffixes
+    of the line sequences apart to one line more, and no length is passed over. Suffixes with the same name form
     an interval whose common prefix is at least that long. Those with a name of their own are unique and
-    leave the rounds. Names at depth ``min_lines`` that differ from their own place are later copies, and
-    overlapping ones join to maximal runs.
+    leave the rounds. Names that differ from their own place are later copies: all of them at depth
+    ``min_lines``, those of many words at each lower depth. Overlapping ones join to maximal runs.
+    Words are what whitespace separates.
 
     Matches never cross documents. A run that overlaps its own copy (one line repeated many times)
     shrinks to its first ``min_lines - 1`` or fewer lines. Null texts stay null; rows that agree
@@ -29,26 +30,27 @@ def remove_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str
                         F.split(text_col, "\n", -1).alias("lines"))
     place = F.struct("_id", "_text", "line")
     lines = (
-        keyed.where(F.size("lines") >= min_lines)
-        .select("_id", "_text", F.posexplode("lines").alias("line", "content"))
-        .select(place.alias("at"), F.unhex(F.sha2("content", 256)).alias("name"))
+        keyed.select("_id", "_text", F.posexplode("lines").alias("line", "content"))
+        .select(place.alias("at"), F.unhex(F.sha2("content", 256)).alias("name"), F.regexp_count("content", F.lit(r"\S+")).alias("words"))
+        .withColumn("line_words", F.col("words"))
     )
     named = _shared(stage(lines, "lines"), ["name"])
-    depth = 1
-    while depth < min_lines:
-        step = min(depth, min_lines - depth)
-        ahead = Window.partitionBy("at._id", "at._text").orderBy("at.line").rangeBetween(step, step)
-        pairs = named.withColumn("next", F.first("name").over(ahead)).where(F.col("next").isNotNull())
+    copies = _later_copies(named, 1, min_lines, long_words)
+    ahead = Window.partitionBy("at._id", "at._text").orderBy("at.line").rangeBetween(1, 1)
+    for depth in range(2, min_lines + 1):
+        pairs = named.withColumns({
+            "next": F.first("name").over(ahead), "words": F.col("line_words") + F.first("words").over(ahead),
+        }).where(F.col("next").isNotNull())
         named = _shared(pairs, ["name", "next"])
-        depth += step
-    inside = Window.partitionBy("_id", "_text").orderBy("line")
+        copies = copies.unionByName(_later_copies(named, depth, min_lines, long_words))
+    inside = Window.partitionBy("_id", "_text").orderBy("line", "last")
+    before = inside.rowsBetween(Window.unboundedPreceding, -1)
     copies = (
-        named.where(F.col("name") != F.col("at")).select("at.*")
         # A new run begins where the copies before it do not reach this line.
-        .withColumn("begins", F.coalesce(F.col("line") - F.lag("line").over(inside) > min_lines, F.lit(True)).cast("int"))
-        .withColumn("run", F.sum("begins").over(inside))
+        copies.withColumn("begins", F.coalesce(F.col("line") > F.max("last").over(before) + 1, F.lit(True)).cast("int"))
+        .withColumn("run", F.sum("begins").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("_id", "_text", "run")
-        .agg(F.min("line").alias("first"), (F.max("line") + (min_lines - 1)).alias("last"))
+        .agg(F.min("line").alias("first"), F.max("last").alias("last"))
         .groupBy("_id", "_text").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("runs"))
     )
     joined = keyed.alias("d").join(
@@ -76,4 +78,12 @@ def _shared(named: DataFrame, key: list[str]) -> DataFrame:
         .where(F.col("first") != F.col("last")).select(*key, "first"),
         "repeated-lines",
     )
-    return stage(named.join(groups, key).select("at", F.col("first").alias("name")).distinct(), "line-names")
+    return stage(named.join(groups, key).select("at", F.col("first").alias("name"), "words", "line_words").distinct(), "line-names")
+
+
+def _later_copies(named: DataFrame, depth: int, min_lines: int, long_words: int) -> DataFrame:
+    """First and last line of each run of ``depth`` lines that is to go."""
+    copies = named.where(F.col("name") != F.col("at"))
+    if depth < min_lines:
+        copies = copies.where(F.col("words") > long_words)
+    return copies.select("at.*", (F.col("at.line") + (depth - 1)).alias("last"))

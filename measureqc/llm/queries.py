@@ -31,7 +31,7 @@ def _bucket(buckets: int):
 
 
 def deduplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents without later copies of repeated runs of three or more lines."""
+    """Documents without later copies of repeated runs of three or more lines, or of over 50 words."""
     return line_dedup.remove_repeated_runs(_table(spark, folder, "documents"))
 
 

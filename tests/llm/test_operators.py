@@ -127,6 +127,15 @@ def test_repeated_line_runs(spark, empty):
     assert line_dedup.remove_repeated_runs(empty).count() == 0
 
 
+def test_long_passages_of_few_lines_are_removed(spark):
+    one, short = " ".join(words(51, 30)), " ".join(words(50, 31))
+    two = " ".join(words(30, 32)) + "\n" + " ".join(words(21, 33))
+    rows = [(1, f"a\n{one}\nb\n{short}\nc\n{two}"), (2, f"d\n{one}\ne"), (3, f"{short}\nf"), (4, f"g\n{two}\nh\n{one}"), (5, one)]
+    found = line_dedup.remove_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: (r.text, r.n_removed) for r in found.collect()} == {
+        1: (rows[0][1], 0), 2: ("d\ne", 1), 3: (f"{short}\nf", 0), 4: ("g\nh", 3), 5: ("", 1)}
+
+
 def test_pseudonyms_are_reversible_and_keep_their_format(docs, empty):
     key = b"a key for tests only"
     # Made-up values: none belongs to a person or service.
