@@ -140,7 +140,7 @@ def _run_writer(length: int, buckets: int):
         ("windows", pa.list_(pa.int32())), ("known", pa.list_(pa.bool_()))])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for number, batch in enumerate(batches):
             found: dict[int, dict[tuple[bytes, bytes], list]] = {}
             for row in range(batch.num_rows):
                 text = batch.column("text")[row].as_py().encode()
@@ -161,10 +161,12 @@ def _run_writer(length: int, buckets: int):
                 rows.append({"bucket": bucket, "lcp": lcps, "tail": tails, "before": [e[1] for e in order],
                              "doc": [p[0][0] for p in places], "first": [p[0][1] for p in places],
                              "windows": [p[0][2] for p in places], "known": [len(p) > 1 for p in places]})
-                # Places with equal surroundings are repeats already: only their spans travel on.
+                # Places with equal surroundings are repeats already: only their spans travel on. They need no
+                # merge, so they go to buckets of their own, drawn anew for each batch: no bucket gets all copies of a string.
                 more = [p for same in places if len(same) > 1 for p in same]
                 if more:
-                    rows.append({"bucket": bucket, "doc": [p[0] for p in more], "first": [p[1] for p in more], "windows": [p[2] for p in more]})
+                    drawn = hash((bucket, number, more[0][0]["id"], more[0][0]["hash"])) % buckets
+                    rows.append({"bucket": buckets + drawn, "doc": [p[0] for p in more], "first": [p[1] for p in more], "windows": [p[2] for p in more]})
             if rows:
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
@@ -238,7 +240,7 @@ def _run_merger(length: int):
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket in sorted_groups(batches, "bucket"):
             runs, lcps, entries = [], [], []
-            for row in bucket.to_pylist():
+            for row in (r for part in bucket.to_batches() for k in range(part.num_rows) for r in part.slice(k, 1).to_pylist()):
                 if row["tail"] is None:
                     yield _spans(row["doc"], np.array(row["first"]), np.array(row["first"]) + np.array(row["windows"]) - 1 + length)
                     continue

@@ -6,6 +6,7 @@ import math
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,6 +111,21 @@ def test_long_repeats(docs, texts, empty):
     assert suffix_dedup.remove_repeats(empty).count() == 0
 
 
+def test_copies_of_one_text_are_spread_over_buckets():
+    text, suffixes = " ".join(words(150, 40)), [{"at": 10, "first": 0, "windows": 20, "gram": 5}]
+    schema = pa.schema([("id", pa.int64()), ("hash", pa.int64()), ("text", pa.string()),
+                        ("suffixes", pa.list_(pa.struct([(c, pa.int64()) for c in ("at", "first", "windows", "gram")])))])
+    batches = [pa.RecordBatch.from_pylist([{"id": 50 * b + k, "hash": 1, "text": text, "suffixes": suffixes} for k in range(50)], schema)
+               for b in range(40)]
+    rows = [r for batch in suffix_dedup._run_writer(400, 16)(iter(batches)) for r in batch.to_pylist()]
+    merged, spans = ([r for r in rows if (r["tail"] is None) == only] for only in (False, True))
+    assert {r["bucket"] for r in merged} == {5} and sum(len(r["doc"]) for r in merged) == 40
+    held = collections.Counter()
+    for r in spans:
+        held[r["bucket"]] += len(r["doc"])
+    assert 5 not in held and sum(held.values()) == 2000 and max(held.values()) <= 500
+
+
 def test_runs_merge_in_order_with_shared_prefixes():
     draw = random.Random(3)
     runs = [sorted(bytes(draw.choices(b"ab", k=draw.randint(0, 9))) for _ in range(draw.randint(0, 12))) for _ in range(11)]
