@@ -175,10 +175,11 @@ def _tiles(members: DataFrame, parts: DataFrame, signatures: DataFrame, percent:
     groups = (
         rows.groupBy("key", "band")
         .agg(F.min("part").alias("a"), F.max("part").alias("b"), F.ceil(F.sum(F.greatest("n", F.lit(SMALL))) / TILE_SHINGLES).alias("split"),
-             F.count(F.lit(1)).alias("documents"), F.bit_xor(F.xxhash64("id")).alias("same"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("same2"))
+             F.count(F.lit(1)).alias("documents"), F.bit_xor(F.xxhash64("id", "n")).alias("same"),
+             F.bit_xor(F.xxhash64("id", "n", F.lit(1))).alias("same2"))
         .where("a != b")
     )
-    # Many keys are shared by the very same documents: one of them is enough.
+    # Many keys are shared by the very same documents: one of them is enough. An id may stand here with several sizes.
     groups = stage(groups.groupBy("band", "split", "documents", "same", "same2").agg(F.min("key").alias("key"))
                    .select("key", "band", "split"), "tiles")
     rows = rows.join(groups, ["key", "band"]).withColumn("own", F.pmod(F.xxhash64("id", "key"), "split"))

@@ -82,6 +82,15 @@ def test_near_copies_of_rows_without_or_with_repeated_ids(spark):
         [(7, 3), (7, 3), (3, 3), (9, 3), (None, 12), (None, 12), (12, 12), (None, None), (None, None)], key=str)
 
 
+def test_near_copies_of_documents_with_two_versions_each(spark):
+    rows = []
+    for k in range(12):  # documents 2k and 2k + 1 are near copies, each held in two versions
+        base = " ".join(words(200, 100 + k))
+        rows += [(2 * k, base), (2 * k, base + " v"), (2 * k + 1, base + " w x"), (2 * k + 1, base + " w x y")]
+    found = jaccard_join.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(k, k - k % 2) for k in range(24)}
+
+
 def test_near_copies_in_long_chains_and_of_very_different_lengths(spark):
     draw = random.Random(8)
     texts = {}
