@@ -13,18 +13,21 @@ from pyspark.sql import functions as F
 
 ROUNDS = 10
 _FIRST_DAY, _DAYS = dt.date(1900, 1, 1).toordinal(), 73049  # to 2099-12-31
-_FOUND = re.compile(
-    r"""(?P<email>(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+)
-    |(?P<secret>(?:AKIA[A-Z0-9]{16}(?![A-Z0-9]))|(?i:(?:password|passwd|pwd|secret|token|api[_-]?key)\b["']?\s*[:=]\s*["']?)[\w+/.-]{8,})
-    |(?P<ip>(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d))
-    |(?P<date>(?<![\w-])(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})(?![\w-]))
-    |(?P<iban>(?<!\w)[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?(?!\w))
-    |(?P<card>(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-]))
-    |(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?![\w-]))
-    |(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))
-    |(?P<tel>(?<!\w)\+\d{8,15}(?!\w))""",
-    re.VERBOSE,
-)
+_PATTERNS = {
+    "email": r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
+    "secret": r"""(?:AKIA[A-Z0-9]{16}(?![A-Z0-9]))|(?i:(?:password|passwd|pwd|secret|token|api[_-]?key)\b["']?\s*[:=]\s*["']?)[\w+/.-]{8,}""",
+    "ip": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)",
+    "date": r"(?<![\w-])(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})(?![\w-])",
+    "iban": r"(?<!\w)[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?(?!\w)",
+    "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",
+    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?![\w-])",
+    "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
+    "tel": r"(?<!\w)\+\d{8,15}(?!\w)",
+}
+_FOUND = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _PATTERNS.items()))
+_CARD, _PHONE, _SSN = (re.compile(_PATTERNS[kind]) for kind in ("card", "phone", "ssn"))
+# Digits as cards print them: in one piece, in fours, or as 4-6-4 and 4-6-5.
+_PRINTED_CARD = re.compile(r"\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{1,4}(?:\1\d{1,3})?|\d{4}([ -])\d{6}\2\d{4,5}")
 _TRIGGER = re.compile(r"[0-9@=:]")
 
 
@@ -143,16 +146,68 @@ def replace_values(text: str, key: bytes, inverse: bool = False) -> tuple[str, l
     """The text with its validated values replaced, and the kind of each."""
     if not _TRIGGER.search(text):
         return text, []
-    kinds = []
-
-    def swap(m: re.Match) -> str:
-        new = _KINDS[m.lastgroup](m[0], key, inverse)
-        if new is None:
-            return m[0]
-        kinds.append("phone" if m.lastgroup == "tel" else m.lastgroup)
-        return new
-
-    return _FOUND.sub(swap, text), kinds
+    out, kinds, tried, done, at = [], [], [], 0, 0
+    while m := _FOUND.search(text, at):
+        tried = [t for t in tried if t[2] > m.start()]
+        for kind, start, end in _readings(text, m):
+            new = _KINDS[kind](text[start:end], key, inverse)
+            if new is None:
+                tried.append((kind, start, end))
+                continue
+            # Walk on until the readings tried before fail again, so that the way back finds the same value.
+            while any(_KINDS[k]((text[a:start] + new + text[end : max(b, end)])[: b - a], key, inverse) is not None for k, a, b in tried):
+                new = _KINDS[kind](new, key, inverse)
+            out += [text[done:start], new]
+            kinds.append("phone" if kind == "tel" else kind)
+            tried, done, at = [], end, end
+            break
+        else:
+            at = _next_start(text, m)
+    return "".join([*out, text[done:]]), kinds
+
+
+def _readings(text: str, m: re.Match) -> Iterator[tuple[str, int, int]]:
+    """The kinds and places that a match may stand for: all of it, its shorter beginnings up to a separator,
+    and for digits that are not printed like a card a phone or social security number."""
+    kind, start = m.lastgroup, m.start()
+    yield kind, start, m.end()
+    if kind == "card":
+        yield from ((kind, start, end) for end in _printed_ends(text, m) if end < m.end())
+        if not any(_printed_ends(text, m)):
+            limit = _later_card(text, m) or len(text)
+            for other, pattern in (("phone", _PHONE), ("ssn", _SSN)):
+                if (found := pattern.match(text, start)) and found.end() <= limit:
+                    yield other, start, found.end()
+    elif kind == "iban":
+        cuts = [start + k for k, c in enumerate(m[0]) if c == " "]
+        yield from ((kind, start, end) for end in reversed(cuts) if end - start - text.count(" ", start, end) >= 12)
+
+
+def _printed_ends(text: str, m: re.Match) -> Iterator[int]:
+    """Where a card that begins with this match may end, the longest first."""
+    for end in [m.end(), *(m.start() + k for k in range(len(m[0]) - 1, 0, -1) if m[0][k] in " -")]:
+        if _PRINTED_CARD.fullmatch(text, m.start(), end):
+            yield end
+
+
+def _later_card(text: str, m: re.Match) -> int | None:
+    """Where a valid card begins behind the first separator of the match."""
+    for at in range(m.start() + 1, m.end()):
+        if text[at - 1] == " " and (card := _CARD.match(text, at)):
+            if any(not _luhn(re.sub(r"\D", "", text[at:end])) for end in _printed_ends(text, card)):
+                return at
+    return None
+
+
+def _next_start(text: str, m: re.Match) -> int:
+    """Where to search on behind a match that stands for nothing: it may have begun too early."""
+    if m.lastgroup not in ("card", "iban"):
+        return m.end()
+    if at := _later_card(text, m):
+        return at
+    if m.lastgroup == "card" and not any(_printed_ends(text, m)):
+        return m.start() + 1 + next((k for k, c in enumerate(m[0]) if c in " -"), len(m[0]) - 1)
+    return m.end()
 
 
 def pseudonymise(docs: DataFrame, key: bytes, text_col: str = "text", out: str = "replaced") -> DataFrame:
@@ -160,7 +215,7 @@ def pseudonymise(docs: DataFrame, key: bytes, text_col: str = "text", out: str =
 
     Found are e-mail addresses, phone numbers, payment cards (Luhn), IBANs (mod 97), IPv4 addresses,
     dates, social security numbers, and secrets such as access keys and passwords. A number that fails its
-    check is left as it is. Each value is permuted by ``key`` within its own format, and check
+    check is left as it is, unless a part of it, up to a separator, is a value of its own. Each value is permuted by ``key`` within its own format, and check
     digits are computed again, so the same value has the same pseudonym in every document, and
     who holds the key can turn them back. ``key`` has 16 to 64 bytes. Country codes, mail domains and key prefixes stay.
     Null texts stay null. All columns of ``docs`` stay; an ``out`` column that exists is replaced.

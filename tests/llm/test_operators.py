@@ -176,6 +176,23 @@ def test_pseudonyms_are_reversible_and_keep_their_format(docs, empty):
     assert pseudonyms.pseudonymise(empty, key).count() == 0
 
 
+def test_pseudonyms_of_values_beside_other_numbers():
+    # Made-up values: none belongs to a person or service.
+    card, phone, ssn, iban = "4111 1111 1111 1111", "988-555-2485", "123-45-6789", "AT61 1904 3002 3457 3201"
+    cases = [(f"{card} 12/27", card, "card"), (f"{card} 123", card, "card"), ("4111111111111111 123", "4111111111111111", "card"),
+             (f"12 {card}", card, "card"), (f"2024 {card}", card, "card"), (f"{ssn} 12345", ssn, "ssn"), (f"{phone} 2024", phone, "phone"),
+             (f"1234 {phone}", phone, "phone"), (f"{iban} PAID", iban, "iban")]
+    for number in range(40):
+        key = f"a key for tests only {number}".encode()
+        for text, value, kind in cases:
+            swapped, kinds = pseudonyms.replace_values(text, key)
+            assert kinds == [kind] and value not in swapped, text
+            assert swapped.replace(swapped[text.index(value) :][: len(value)], value) == text
+            assert pseudonyms.replace_values(swapped, key, inverse=True)[0] == text
+    assert pseudonyms.replace_values(f"{ssn} {card}", key)[1] == ["ssn", "card"]
+    assert pseudonyms.replace_values("4111 1111 1111 1112", key) == ("4111 1111 1111 1112", [])
+
+
 def test_url_rules(spark):
     rules = spark.sql("SELECT * FROM VALUES ('block','net','/'),('allow','example.net','/en/'),('block','example.net','/en/x'),"
                       "('allow','org','') AS t(verdict, host, path)")
