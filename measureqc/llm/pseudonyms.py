@@ -102,14 +102,21 @@ def _ip(text: str, key: bytes, inverse: bool) -> str | None:
 
 
 def _date(text: str, key: bytes, inverse: bool) -> str | None:
-    shape = "%Y-%m-%d" if text[4] == "-" else f"%d{text[2]}%m{text[5]}%Y"
-    try:
-        day = dt.datetime.strptime(text, shape).date().toordinal() - _FIRST_DAY
-    except ValueError:
-        return None
-    if not 0 <= day < _DAYS:
-        return None
-    return dt.date.fromordinal(_FIRST_DAY + _within(day, _DAYS, key, "date", inverse)).strftime(shape)
+    shapes = ["%Y-%m-%d"] if text[4] == "-" else [f"%d{text[2]}%m{text[5]}%Y", f"%m{text[2]}%d{text[5]}%Y"]
+    for shape in shapes:
+        try:
+            day = dt.datetime.strptime(text, shape).date().toordinal() - _FIRST_DAY
+        except ValueError:
+            continue
+        if not 0 <= day < _DAYS:
+            return None
+        while True:
+            day = _within(day, _DAYS, key, "date", inverse)
+            new = dt.date.fromordinal(_FIRST_DAY + day)
+            # A date is read month first only if its day cannot be a month, and stays such a date.
+            if shape == shapes[0] or new.day > 12:
+                return new.strftime(shape)
+    return None
 
 
 def _card(text: str, key: bytes, inverse: bool) -> str | None:

@@ -193,6 +193,16 @@ def test_pseudonyms_of_values_beside_other_numbers():
     assert pseudonyms.replace_values("4111 1111 1111 1112", key) == ("4111 1111 1111 1112", [])
 
 
+def test_dates_with_the_month_first():
+    for number in range(40):
+        key = f"a key for tests only {number}".encode()
+        for text in ("12/31/2020", "02.29.2020", "12/11/2020", "31/12/2020"):
+            swapped, kinds = pseudonyms.replace_values(text, key)
+            assert kinds == ["date"] and swapped != text
+            assert pseudonyms.replace_values(swapped, key, inverse=True)[0] == text
+    assert pseudonyms.replace_values("13/31/2020 02/30/2020", key)[1] == []
+
+
 def test_url_rules(spark):
     rules = spark.sql("SELECT * FROM VALUES ('block','net','/'),('allow','example.net','/en/'),('block','example.net','/en/x'),"
                       "('allow','org','') AS t(verdict, host, path)")
