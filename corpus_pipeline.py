@@ -32,9 +32,14 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = jaccard_join.near_copies(docs)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Keep the row with the smallest id of each group of near copies; rows without an id come last.
+
+    Rows are compared by a number of their own, since several texts may stand under one id or none."""
+    rows = stage(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = jaccard_join.near_copies(rows, id_col="_row").select("_row", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

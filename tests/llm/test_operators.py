@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from measureqc.llm import (
     backoff_model,
     decontamination,
@@ -91,6 +92,15 @@ def test_near_copies_of_documents_with_two_versions_each(spark):
     assert {(r.doc_id, r.component_id) for r in found} == {(k, k - k % 2) for k in range(24)}
 
 
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    a, b, c = (" ".join(words(200, seed)) for seed in (50, 51, 52))
+    rows = [(7, a), (7, b), (3, b + " more"), (None, c), (None, c + " more"), (None, a + " more"), (8, None)]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    found = {(r.doc_id, r.text) for r in kept}
+    assert len(kept) == 4 and {(7, a), (3, b + " more"), (8, None)} < found
+    assert found & {(None, c), (None, c + " more")}
+
+
 def test_near_copies_in_long_chains_and_of_very_different_lengths(spark):
     draw = random.Random(8)
     texts = {}
