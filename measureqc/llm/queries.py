@@ -11,10 +11,13 @@ from measureqc.llm import (
     backoff_model,
     decontamination,
     exact_dedup,
+    filter_audit,
     jaccard_join,
     language_id,
     line_dedup,
+    phrases,
     pseudonyms,
+    quality_rules,
     sentence_pieces,
     suffix_dedup,
     url_rules,
@@ -107,3 +110,31 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     scores = backoff_model.katz_scores(docs, _bucket(10) != 0)
     return scores.select("doc_id", (_bucket(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words of each language."""
+    return phrases.strongest_phrases(_table(spark, folder, "documents"))
+
+
+def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts of each document. It is kept if it has 20 words or more, at most 30 % of them in
+    repeated runs, and compresses like prose of its length."""
+    docs = _table(spark, folder, "documents").select("doc_id", quality_rules.assess(F.col("text")).alias("q")).select("doc_id", "q.*")
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    return docs.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                       failed.alias("base_failed"), (~failed & F.col("compressible")).alias("kept"), "ratio", "chunks_outside")
+
+
+def audit_filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each source, at each step of all 120 orders. A: under 200 words. B: less than half of
+    the words are distinct. C: over 2 % capitals. D: holds markup characters. E: a copy of an earlier document."""
+    rows = filter_audit.audited_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    failed = {
+        "A": F.col("words") < 200,
+        "B": 100 * F.col("distinct_words") < 50 * F.col("words"),
+        "C": 100 * F.col("capitals") > 2 * F.col("chars"),
+        "D": F.col("markup"),
+        "E": F.col("copied"),
+    }
+    return filter_audit.audit_interactions(rows, F.col("source"), failed, {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")})
