@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from zlib import crc32
 
 import numpy as np
@@ -12,9 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from measureqc.functions.staging import stage
+from measureqc.llm.grouping import batches_of
 from measureqc.llm.hashing import text_slices
 
-SLICE_BYTES = 1 << 22
+# Rows and bytes of text that a worker holds at a time.
+BATCH_ROWS = 2000
+SLICE_BYTES = 1 << 20
 #: Size of the filter that tells tasks which phrases grow, in bits (4 MB whatever the corpus). A full
 #: filter lets more phrases be counted than needed, never fewer.
 FILTER_BITS = 1 << 25
@@ -46,8 +49,7 @@ def strongest_phrases(docs: DataFrame, limit: int = 2000, least: int = 10, lang_
     empty texts have no phrases; a language without candidates has no rows. Other columns are not read.
     """
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-    counted = stage(_summed(texts.mapInArrow(_short_phrases, _COUNTS)).where((F.col("n") >= least) | (F.col("size") == 0)),
-                    "phrase-counts")
+    counted = _counted(texts, _short_phrases, least)
     words = counted.where("size = 1").select("lang", F.col("phrase").alias("word"), "n")
     pairs = stage(_scored_pairs(counted.where("size = 2"), words), "phrase-pairs")
     langs = counted.where("size = 0").select("lang", "n")
@@ -58,8 +60,7 @@ def strongest_phrases(docs: DataFrame, limit: int = 2000, least: int = 10, lang_
     while True:
         frontier = pairs.join(cutoffs.where("not settled"), "lang").where("bound >= cutoff")
         grown = _filter(frontier)
-        found = _summed(texts.mapInArrow(_long_phrases(grown, seen), _COUNTS)).where(F.col("n") >= least)
-        found = stage(_scored_triples(found, words, pairs), "phrase-triples")
+        found = stage(_scored_triples(_counted(texts, _long_phrases(grown, seen), least), words, pairs), "phrase-triples")
         triples = found if triples is None else triples.unionByName(found)
         seen |= grown
         covered = triples.select("lang", "a", F.explode(F.array("head", "tail")).alias("phrase")).groupBy("lang", "phrase").agg(
@@ -83,8 +84,11 @@ def strongest_phrases(docs: DataFrame, limit: int = 2000, least: int = 10, lang_
     return best.join(langs, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
-def _summed(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
+def _counted(texts: DataFrame, count: Callable, least: int) -> DataFrame:
+    """Phrases that occur ``least`` times or more, summed over the counts of all slices; size 0 always stays."""
+    with batches_of(texts.sparkSession, BATCH_ROWS):
+        sums = texts.mapInArrow(count, _COUNTS).groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
+        return stage(sums.where((F.col("n") >= least) | (F.col("size") == 0)), "phrase-counts")
 
 
 def _score(a: Column, left: Column, right: Column) -> Column:
