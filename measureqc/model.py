@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# Declared schemas of the twelve curation tables, as Spark DDL.
+# Declared schemas of the twelve curation tables and the two optional ones, as Spark DDL.
 TABLE_DDL: dict[str, str] = {
     "study": "study_id bigint, study_name string, data_source string, ref_key string",
     "experiment": "experiment_id bigint, study_id bigint, experiment_name string, experiment_notes string",
@@ -43,6 +43,11 @@ TABLE_DDL: dict[str, str] = {
         "ont_id string, unit_from string, unit_to string, term_specific_scale double, zero_offset double"
     ),
     "unit_scales": "unit_from string, unit_to string, scale double, zero_offset double",
+    "record_export": (
+        "experiment_record_id bigint, export_batch bigint, exported_at timestamp, curation_status int, "
+        "measurement_value double, measurement_units string, last_modified_date timestamp"
+    ),
+    "ont_synonyms": "term_acc string, synonym_name string",
 }
 
 # Key columns of each table; used for conflict checks when a snapshot is loaded.
@@ -59,7 +64,12 @@ TABLE_KEYS: dict[str, tuple[str, ...]] = {
     "unit_scales": ("unit_from", "unit_to"),
 }
 
-TABLE_NAMES: tuple[str, ...] = tuple(TABLE_DDL)
+# Not part of a curation snapshot: the history of exported record versions, and synonyms from sources
+# that keep them as rows of their own.
+OPTIONAL_TABLES: tuple[str, ...] = ("record_export", "ont_synonyms")
+
+# The twelve tables of a curation snapshot.
+TABLE_NAMES: tuple[str, ...] = tuple(name for name in TABLE_DDL if name not in OPTIONAL_TABLES)
 
 # Small catalogs whose size does not grow with the number of records.
 CATALOG_TABLES: tuple[str, ...] = ("ont_terms", "standard_units", "term_unit_scales", "unit_scales")
@@ -159,6 +169,6 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
 def tables_from_rows(spark: SparkSession, rows: Mapping[str, Iterable[tuple]]) -> Tables:
     """A bundle built from Python rows; tables not given are empty. Meant for small examples."""
     frames = {}
-    for name in TABLE_NAMES:
+    for name in TABLE_DDL:
         frames[name] = spark.createDataFrame(list(rows.get(name, [])), schema_of(name))
     return Tables.of(frames)

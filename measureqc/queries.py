@@ -9,12 +9,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from measureqc.model import QcConfig
-from measureqc.operators import audits, corrections, duplicates, imputation, units
+from measureqc.operators import audits, corrections, duplicates, history, imputation, units
 from measureqc.plans import catalog, incremental, jobs
 from measureqc.sinks import corrected, reports, runs, snapshots
 from measureqc.sinks.paths import fresh_dir
 from measureqc.sources import load_tables
 from measureqc.sources.snapshot import SNAPSHOT_PARTITIONS, clean_tables, snapshot_frames
+from measureqc.streaming import history as history_streams
 from measureqc.streaming import jobs as streams
 
 CONFIG = QcConfig()
@@ -357,3 +358,15 @@ def stream_short_duration_demotion(spark: SparkSession, source: str) -> DataFram
     stream = _record_stream(spark, source)
     return streams.stream_short_duration_demotion(spark, load_tables(spark, source), stream, target,
                                                   f"{target}-changes", checkpoint, CONFIG)
+
+
+def stream_record_status_changes(spark: SparkSession, source: str) -> DataFrame:
+    """Curation-status changes between successive exports of a record, kept current over their stream."""
+    sink, checkpoint = _stream_dirs(spark, "stream-status-changes")
+    exports = streams.record_stream(spark, f"{source}/{{record_export.parquet}}", table="record_export")
+    return history_streams.stream_record_status_changes(spark, exports, sink, checkpoint)
+
+
+def returned_record_outcomes(spark: SparkSession, source: str) -> DataFrame:
+    """When each record sent back to curation was approved again, and what was corrected."""
+    return history.returned_record_outcomes(load_tables(spark, source).record_export, CONFIG)

@@ -29,10 +29,11 @@ from measureqc.sinks.paths import exists
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def record_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Exported records read as a stream of the Parquet files in the folder ``path`` (or in all
-    folders that match it as a pattern)."""
-    reader = spark.readStream.schema(schema_of("experiment_record"))
+def record_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                  table: str = "experiment_record") -> DataFrame:
+    """Exported records, or rows of another ``table``, read as a stream of the Parquet files in the
+    folder ``path`` (or in all folders that match it as a pattern)."""
+    reader = spark.readStream.schema(schema_of(table))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)

@@ -4,7 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from measureqc.model import TABLE_NAMES
+from measureqc.model import TABLE_DDL
 
 
 def _data_dir() -> str:
@@ -46,6 +46,6 @@ def duck(source: str):
 
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in TABLE_NAMES:
+    for t in TABLE_DDL:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source}/{t}.parquet')")
     return con
