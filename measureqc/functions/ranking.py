@@ -1,4 +1,4 @@
-"""A dense global row number that does not pull all rows into one task."""
+"""Row numbers and medians that do not pull all rows, or all rows of a key, into one task."""
 
 from __future__ import annotations
 
@@ -41,3 +41,29 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_numbe
         F.col("_rank_before") + F.col("_rank_pos") - F.col("_rank_first") + F.lit(1),
     )
     return numbered.drop("_rank_part", "_rank_pos", "_rank_first", "_rank_before")
+
+
+def exact_medians(rows: DataFrame, key: str, value: str, partitions: int | None = None) -> DataFrame:
+    """(``key``, ``median``): the exact median of the non-null values of each key, the mean of the middle
+    two for an even number.
+
+    Equal values are counted before they are moved. The counts are sorted by key and value into slices by range
+    partitioning, which splits a hot key over many tasks. The sizes of the slices tell where each key's
+    middle lies, and only that slice, or the two that meet there, is looked into. NULL keys have no median.
+    """
+    parts = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.where(F.col(key).isNotNull() & F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+    dealt = stage(counts.repartitionByRange(parts, key, value).withColumn("_slice", F.spark_partition_id()), "median-slices")
+    of_key = Window.partitionBy(key)
+    slices = (
+        dealt.groupBy(key, "_slice").agg(F.sum("_n").alias("_size"))
+        .withColumn("_before", F.sum("_size").over(of_key.orderBy("_slice")) - F.col("_size"))
+        .withColumn("_total", F.sum("_size").over(of_key))
+        .withColumn("_low", F.expr("(_total + 1) div 2")).withColumn("_high", F.expr("_total div 2 + 1"))
+    )
+    middle = slices.where("_before < _high and _before + _size >= _low").drop("_size", "_total")
+    upto = F.col("_before") + F.sum("_n").over(Window.partitionBy(key, "_slice").orderBy(value))
+    return (
+        dealt.join(middle, [key, "_slice"]).withColumn("_upto", upto).where("_upto - _n < _high and _upto >= _low")
+        .groupBy(key).agg((F.min(value) / 2 + F.max(value) / 2).alias("median"))
+    )

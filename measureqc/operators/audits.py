@@ -217,14 +217,11 @@ def unit_usage_profile(t: Tables, records: DataFrame | None = None) -> DataFrame
     )
 
 
-def standardize_measurement_values(t: Tables, cfg: QcConfig = QcConfig(), records: DataFrame | None = None) -> DataFrame:
-    """Each active record's value in its term's standard unit, or the reason it cannot be
-    converted: no_standard_unit, no_value, same_unit, converted, ambiguous, no_conversion."""
-    records = current_records(t) if records is None else records
-    rows = record_terms(
-        t, records.where(is_active(cfg)).select("experiment_record_id", "clinical_measurement_id",
-                                                 "measurement_units", "measurement_value")
-    ).join(t.standard_units.select("ont_id", "standard_unit"), "ont_id", "left")
+def with_standard_values(t: Tables, records: DataFrame) -> DataFrame:
+    """Records, with any columns besides their measurement, unit and value, extended by ``ont_id``,
+    ``standard_unit``, ``conversion`` (see ``standardize_measurement_values``), ``standard_value`` and
+    ``unit_scale``, the factor that also converts a spread: 1 for the same unit, NULL without a conversion."""
+    rows = record_terms(t, records).join(t.standard_units.select("ont_id", "standard_unit"), "ont_id", "left")
     factors = (
         t.term_unit_scales.where(F.col("term_specific_scale").isNotNull() & F.col("zero_offset").isNotNull())
         .select("ont_id", F.col("unit_from").alias("measurement_units"), F.col("unit_to").alias("standard_unit"),
@@ -248,7 +245,18 @@ def standardize_measurement_values(t: Tables, cfg: QcConfig = QcConfig(), record
         .when(F.col("conversion") == "converted",
               F.col("measurement_value") * F.col("_scale") + F.col("_offset"))
     )
-    return joined.withColumn("conversion", conversion).withColumn("standard_value", standard_value).select(
+    unit_scale = F.when(F.col("conversion") == "same_unit", F.lit(1.0)).when(F.col("conversion") == "converted", F.abs("_scale"))
+    return (joined.withColumn("conversion", conversion).withColumn("standard_value", standard_value)
+            .withColumn("unit_scale", unit_scale).drop("_factors", "_scale", "_offset"))
+
+
+def standardize_measurement_values(t: Tables, cfg: QcConfig = QcConfig(), records: DataFrame | None = None) -> DataFrame:
+    """Each active record's value in its term's standard unit, or the reason it cannot be
+    converted: no_standard_unit, no_value, same_unit, converted, ambiguous, no_conversion."""
+    records = current_records(t) if records is None else records
+    rows = records.where(is_active(cfg)).select("experiment_record_id", "clinical_measurement_id",
+                                                "measurement_units", "measurement_value")
+    return with_standard_values(t, rows).select(
         "experiment_record_id", "ont_id", "measurement_units", "standard_unit", "measurement_value",
         "standard_value", "conversion",
     )

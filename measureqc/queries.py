@@ -9,7 +9,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from measureqc.model import QcConfig
-from measureqc.operators import audits, corrections, duplicates, history, imputation, units
+from measureqc.operators import audits, corrections, duplicates, history, imputation, units, values
 from measureqc.plans import catalog, incremental, jobs
 from measureqc.sinks import corrected, reports, runs, snapshots
 from measureqc.sinks.paths import fresh_dir
@@ -370,3 +370,13 @@ def stream_record_status_changes(spark: SparkSession, source: str) -> DataFrame:
 def returned_record_outcomes(spark: SparkSession, source: str) -> DataFrame:
     """When each record sent back to curation was approved again, and what was corrected."""
     return history.returned_record_outcomes(load_tables(spark, source).record_export, CONFIG)
+
+
+def unit_family_mismatch(spark: SparkSession, source: str) -> DataFrame:
+    """Active records far from their term's median or in a unit of another family."""
+    return values.unit_family_mismatch(load_tables(spark, source), CONFIG)
+
+
+def strain_value_ranges(spark: SparkSession, source: str) -> DataFrame:
+    """Mean, spread and range per measurement term, strain and sex, in standard units."""
+    return values.strain_value_ranges(load_tables(spark, source), CONFIG)
