@@ -167,3 +167,23 @@ def record_status_change_set(t: Tables, cfg: QcConfig = QcConfig(), records: Dat
         .select("experiment_record_id", "old_status", F.lit(cfg.in_progress_status).cast("int").alias("new_status"),
                 "reason")
     )
+
+
+def repair_unit_spellings(t: Tables, records: DataFrame | None = None) -> Correction:
+    """Rewrite recorded units that differ from one catalog unit only in case or outer spaces: ' MMHG'
+    becomes 'mmHg'. Known units are those of the generic conversions and the standard units. A unit that is known,
+    matches none or matches several spellings stays, so a second run changes nothing. Change set:
+    (experiment_record_id, old_unit, new_unit)."""
+    records = current_records(t) if records is None else records
+    known = (
+        t.unit_scales.select(F.explode(F.array("unit_from", "unit_to")).alias("unit"))
+        .unionByName(t.standard_units.select(F.col("standard_unit").alias("unit"))).where(F.col("unit") != "")
+    )
+    spellings = known.groupBy(F.lower(F.trim("unit")).alias("_key")).agg(F.collect_set("unit").alias("_known"))
+    joined = records.join(spellings, F.lower(F.trim("measurement_units")) == F.col("_key"), "left")
+    misspelt = (F.size("_known") == 1) & ~F.array_contains("_known", F.col("measurement_units"))
+    repaired = joined.withColumn("_old", F.col("measurement_units")).withColumn(
+        "measurement_units", F.when(misspelt, F.col("_known")[0]).otherwise(F.col("measurement_units")))
+    changes = repaired.where(F.col("_old") != F.col("measurement_units")).select(
+        "experiment_record_id", F.col("_old").alias("old_unit"), F.col("measurement_units").alias("new_unit"))
+    return Correction(repaired.select(*RECORD_COLUMNS), changes)

@@ -1,4 +1,7 @@
-"""Unit catalog maintenance: infer standard units and keep term conversions usable."""
+"""Unit catalog maintenance: infer standard units and keep term conversions usable.
+
+Inserted rows are staged, since both the new table and the change set read them.
+"""
 
 from __future__ import annotations
 
@@ -14,6 +17,7 @@ from measureqc.functions.relational import (
     term_usage,
     unconvertible,
 )
+from measureqc.functions.staging import stage
 from measureqc.model import QcConfig, Tables
 
 SCALE_COLUMNS = ["ont_id", "unit_from", "unit_to", "term_specific_scale", "zero_offset"]
@@ -60,7 +64,7 @@ def register_identity_scales(t: Tables, candidates: DataFrame) -> CatalogChange:
         "ont_id", F.col("unit").alias("unit_from"), F.col("unit").alias("unit_to"),
         F.lit(1.0).alias("term_specific_scale"), F.lit(0.0).alias("zero_offset"),
     )
-    inserts = insert_if_absent(t.term_unit_scales, rows, SCALE_COLUMNS)
+    inserts = stage(insert_if_absent(t.term_unit_scales, rows, SCALE_COLUMNS), "identity-scales")
     return CatalogChange(t.term_unit_scales.select(*SCALE_COLUMNS).unionByName(inserts), inserts)
 
 
@@ -69,7 +73,7 @@ def register_standard_units(t: Tables, candidates: DataFrame) -> CatalogChange:
     exists. A NULL unit is skipped, so its term stays without a standard. Change set: the
     inserted rows."""
     rows = candidates.where(F.col("unit").isNotNull()).select("ont_id", F.col("unit").alias("standard_unit"))
-    inserts = insert_if_absent(t.standard_units, rows, ["ont_id", "standard_unit"])
+    inserts = stage(insert_if_absent(t.standard_units, rows, ["ont_id", "standard_unit"]), "standard-units")
     return CatalogChange(t.standard_units.select("ont_id", "standard_unit").unionByName(inserts), inserts)
 
 
@@ -127,10 +131,10 @@ def backfill_term_scales(t: Tables, records: DataFrame | None = None, usage: Dat
     rows = used.join(t.standard_units.select("ont_id", "standard_unit"), "ont_id").join(
         generic, ["measurement_units", "standard_unit"]
     )
-    inserts = unconvertible(rows, t.term_unit_scales).select(
+    inserts = stage(unconvertible(rows, t.term_unit_scales).select(
         "ont_id", F.col("measurement_units").alias("unit_from"), F.col("standard_unit").alias("unit_to"),
         "term_specific_scale", "zero_offset",
-    ).distinct()
+    ).distinct(), "backfilled-scales")
     return CatalogChange(t.term_unit_scales.select(*SCALE_COLUMNS).unionByName(inserts), inserts)
 
 

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from measureqc.model import QcConfig
 from measureqc.operators import audits, corrections, duplicates, history, imputation, units, values
-from measureqc.plans import catalog, incremental, jobs
+from measureqc.plans import catalog, incremental, jobs, scorecard
 from measureqc.sinks import corrected, reports, runs, snapshots
 from measureqc.sinks.paths import fresh_dir
-from measureqc.sources import load_tables
+from measureqc.sources import load_tables, ontology
 from measureqc.sources.snapshot import SNAPSHOT_PARTITIONS, clean_tables, snapshot_frames
 from measureqc.streaming import history as history_streams
 from measureqc.streaming import jobs as streams
@@ -103,19 +103,27 @@ def approx_distinct_strains_per_term(spark: SparkSession, source: str) -> DataFr
     return audits.approx_distinct_strains_per_term(load_tables(spark, source), CONFIG)
 
 
+def _written(spark: SparkSession, result: units.CatalogChange | units.Retarget | corrections.Correction, name: str,
+             returned: str = "table") -> DataFrame:
+    """Write a corrected table and its change set as a new snapshot and return one of them read back."""
+    target, today = fresh_dir(spark, name), dt.date.today()
+    snapshots.write_snapshot(spark, {name: result.table, "changes": result.changes}, target, today)
+    return snapshots.read_snapshot(spark, target, today, name if returned == "table" else returned)
+
+
 def derive_sem(spark: SparkSession, source: str) -> DataFrame:
     """Records with missing curated SEM derived from SD and animal count."""
-    return corrections.derive_sem(load_tables(spark, source), CONFIG).table
+    return _written(spark, corrections.derive_sem(load_tables(spark, source), CONFIG), "experiment_record")
 
 
 def derive_sd(spark: SparkSession, source: str) -> DataFrame:
     """Records with missing curated SD derived from SEM and animal count."""
-    return corrections.derive_sd(load_tables(spark, source), CONFIG).table
+    return _written(spark, corrections.derive_sd(load_tables(spark, source), CONFIG), "experiment_record")
 
 
 def derive_animal_count(spark: SparkSession, source: str) -> DataFrame:
     """Samples with an unknown animal count derived from agreeing curated records."""
-    return corrections.derive_animal_count(load_tables(spark, source), CONFIG).table
+    return _written(spark, corrections.derive_animal_count(load_tables(spark, source), CONFIG), "animal_sample")
 
 
 def animal_count_rejects(spark: SparkSession, source: str) -> DataFrame:
@@ -125,12 +133,12 @@ def animal_count_rejects(spark: SparkSession, source: str) -> DataFrame:
 
 def demote_short_durations(spark: SparkSession, source: str) -> DataFrame:
     """Records with short sodium-diet durations set to in progress."""
-    return corrections.demote_short_durations(load_tables(spark, source), CONFIG).table
+    return _written(spark, corrections.demote_short_durations(load_tables(spark, source), CONFIG), "experiment_record")
 
 
 def demote_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """Members of every duplicate group set to in progress."""
-    return corrections.demote_duplicates(load_tables(spark, source), CONFIG).table
+    return _written(spark, corrections.demote_duplicates(load_tables(spark, source), CONFIG), "experiment_record")
 
 
 def record_status_change_set(spark: SparkSession, source: str) -> DataFrame:
@@ -170,14 +178,6 @@ def standard_unit_candidates_all_status(spark: SparkSession, source: str) -> Dat
     return units.standard_unit_candidates(load_tables(spark, source), CONFIG, scope="all")
 
 
-def _written(spark: SparkSession, result: units.CatalogChange | units.Retarget, name: str, returned: str = "table") -> DataFrame:
-    """Write a repaired catalog table and its change set as a new snapshot and return one of them
-    read back."""
-    target, today = fresh_dir(spark, name), dt.date.today()
-    snapshots.write_snapshot(spark, {name: result.table, "changes": result.changes}, target, today)
-    return snapshots.read_snapshot(spark, target, today, name if returned == "table" else returned)
-
-
 def register_identity_scales(spark: SparkSession, source: str) -> DataFrame:
     """Conversion table with identity rows for inferred standard units."""
     t = load_tables(spark, source)
@@ -380,3 +380,22 @@ def unit_family_mismatch(spark: SparkSession, source: str) -> DataFrame:
 def strain_value_ranges(spark: SparkSession, source: str) -> DataFrame:
     """Mean, spread and range per measurement term, strain and sex, in standard units."""
     return values.strain_value_ranges(load_tables(spark, source), CONFIG)
+
+
+def repair_unit_spellings(spark: SparkSession, source: str) -> DataFrame:
+    """Records with misspelt units rewritten as the catalog spells them."""
+    return _written(spark, corrections.repair_unit_spellings(load_tables(spark, source)), "experiment_record")
+
+
+def study_quality_scorecard(spark: SparkSession, source: str) -> DataFrame:
+    """Records per study that each check flags, and those without a finding."""
+    return scorecard.study_quality_scorecard(load_tables(spark, source), CONFIG)
+
+
+def load_ontology_terms(spark: SparkSession, source: str) -> DataFrame:
+    """Ontology terms with synonyms from a table of their own; writes them and the quarantined synonyms
+    as a snapshot and returns the terms read back."""
+    target, today = fresh_dir(spark, "ontology-terms"), dt.date.today()
+    loaded = ontology.load_ontology_terms(spark, source)
+    snapshots.write_snapshot(spark, {"ont_terms": loaded.terms, "quarantine": loaded.quarantine}, target, today)
+    return snapshots.read_snapshot(spark, target, today, "ont_terms")
