@@ -71,44 +71,82 @@ def stream_short_duration_audit(spark: SparkSession, t: Tables, stream: DataFram
     return spark.read.parquet(sink)
 
 
-# --- running counts kept as an update log ---------------------------------------------------
-
-def _write_batch_once(spark: SparkSession, df: DataFrame, path: str, batch_id: int) -> None:
-    """Write a batch's rows under ``<path>/batch_id=<id>/`` unless that batch was committed
-    already. A replayed batch after a failure finds the commit mark of its first run and
-    writes nothing; an attempt that failed before its mark is ignored by readers, which use
-    the mark to find the one committed attempt."""
-    marks = f"{path}/_committed/batch_id={batch_id}"
+# --- tables kept as a base and a short tail of batches ----------------------------------------
+
+# Batches of a generation. The first batch of the next one folds all earlier rows into its base.
+GENERATION = 20
+
+Fold = Callable[[DataFrame], DataFrame]
+
+
+def _publish(spark: SparkSession, df: DataFrame, rows: str, marks: str) -> None:
+    """Write ``df`` to a new attempt folder under ``rows`` and then its mark, unless one is there already.
+    Marks are appended, so that what a stopped write left there does not stand in the way."""
     if exists(spark, marks) and spark.read.parquet(marks).take(1):
         return
     attempt = f"a{uuid.uuid4().hex}"
-    df.drop("batch_id").write.mode("error").parquet(f"{path}/rows/batch_id={batch_id}/attempt={attempt}")
-    # Appended, so that what a stopped write left there does not stand in the way.
+    df.write.mode("error").parquet(f"{rows}/attempt={attempt}")
     stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     spark.createDataFrame([(attempt, stamp)], "attempt string, at timestamp").write.mode("append").parquet(marks)
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of every committed batch under ``path``, with their ``batch_id``. Of several marks
-    of a batch the earliest counts."""
-    marks = spark.read.parquet(f"{path}/_committed/batch_id=*").withColumn(
-        "batch_id", F.regexp_extract(F.input_file_name(), r"batch_id=(\d+)", 1).cast("long"))
-    committed = marks.groupBy("batch_id").agg(F.min_by("attempt", F.struct("at", "attempt")).alias("attempt"))
-    rows = spark.read.option("basePath", f"{path}/rows").parquet(f"{path}/rows/batch_id=*/attempt=*")
-    rows = rows.withColumn("batch_id", F.col("batch_id").cast("long"))
-    return rows.join(committed, ["batch_id", "attempt"], "left_semi").drop("attempt")
+def _write_batch_once(spark: SparkSession, df: DataFrame, path: str, batch_id: int, fold: Fold | None = None) -> None:
+    """Write a batch's rows to the table at ``path`` unless that batch was committed already. A replayed
+    batch after a failure finds the commit mark of its first run and writes nothing; an attempt that failed
+    before its mark is ignored by readers, which use the mark to find the one committed attempt.
 
+    ``fold`` reduces rows, with their ``batch_id``, to those that still count. With it each generation of
+    batches starts from a base holding what the earlier ones left, so neither a batch nor a reader looks at
+    more than one generation, however long the stream has run."""
+    home = f"{path}/generation={batch_id // GENERATION}"
+    if fold is not None and batch_id >= GENERATION and not exists(spark, f"{home}/_base"):
+        _publish(spark, fold(read_batches(spark, path)), f"{home}/base", f"{home}/_base")
+    _publish(spark, df.drop("batch_id"), f"{home}/rows/batch_id={batch_id}", f"{home}/_committed/batch_id={batch_id}")
 
-def _update_log_writer(spark: SparkSession, path: str) -> Callable[[DataFrame, int], None]:
+
+def _committed(spark: SparkSession, marks: str, level: str) -> DataFrame:
+    """(``level``, attempt): the published attempt of each mark; of several marks the earliest counts."""
+    found = spark.read.parquet(marks).withColumn(level, F.regexp_extract(F.input_file_name(), level + r"=(\d+)", 1).cast("long"))
+    return found.groupBy(level).agg(F.min_by("attempt", F.struct("at", "attempt")).alias("attempt"))
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of the newest base under ``path``, if there is one, and of every batch committed since,
+    with their ``batch_id``."""
+    home, base = f"{path}/generation=*", None
+    if exists(spark, f"{home}/_base"):
+        newest = _committed(spark, f"{home}/_base", "generation").orderBy(F.desc("generation")).first()
+        home = f"{path}/generation={newest['generation']}"
+        base = spark.read.parquet(f"{home}/base/attempt={newest['attempt']}")
+        if not exists(spark, f"{home}/_committed/batch_id=*"):
+            return base
+    committed = _committed(spark, f"{home}/_committed/batch_id=*", "batch_id")
+    rows = spark.read.option("basePath", path).parquet(f"{home}/rows/batch_id=*/attempt=*")
+    rows = rows.withColumn("batch_id", F.col("batch_id").cast("long")).join(committed, ["batch_id", "attempt"], "left_semi")
+    rows = rows.drop("attempt", "generation")
+    return rows if base is None else base.unionByName(rows)
+
+
+def _update_log_writer(spark: SparkSession, path: str, fold: Fold | None = None) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch_once(spark, batch, path, batch_id)
+        _write_batch_once(spark, batch, path, batch_id, fold)
 
     return write
 
 
-def latest_counts(spark: SparkSession, path: str, keys: list[str], count: str) -> DataFrame:
-    """The newest count per key from an update log (counts only grow)."""
-    return read_batches(spark, path).groupBy(*keys).agg(F.max(count).alias(count))
+# --- running counts -------------------------------------------------------------------------
+
+def _newest_counts(keys: list[str], count: str) -> Fold:
+    """The newest count per key (counts only grow)."""
+    return lambda rows: rows.groupBy(*keys).agg(F.max(count).alias(count), F.max("batch_id").alias("batch_id"))
+
+
+def _stream_counts(spark: SparkSession, counts: DataFrame, sink: str, checkpoint: str, keys: list[str], count: str) -> DataFrame:
+    """Keep running counts in the table at ``sink`` and return the newest of each key."""
+    newest = _newest_counts(keys, count)
+    run_available(counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+                  .foreachBatch(_update_log_writer(spark, sink, newest)))
+    return newest(read_batches(spark, sink)).drop("batch_id")
 
 
 def _blocking_rules(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -147,10 +185,8 @@ def undefined_conversion_stream(t: Tables, stream: DataFrame, cfg: QcConfig = Qc
 def stream_undefined_conversion_counts(spark: SparkSession, t: Tables, stream: DataFrame, sink: str,
                                        checkpoint: str, cfg: QcConfig = QcConfig()) -> DataFrame:
     counts = undefined_conversion_stream(t, stream, cfg)
-    run_available(counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-                  .foreachBatch(_update_log_writer(spark, sink)))
-    return latest_counts(spark, sink, ["ont_id", "measurement_units", "standard_unit"],
-                         "number_of_records_affected")
+    return _stream_counts(spark, counts, sink, checkpoint, ["ont_id", "measurement_units", "standard_unit"],
+                          "number_of_records_affected")
 
 
 def duplicate_signature_stream(t: Tables, stream: DataFrame, cfg: QcConfig = QcConfig()) -> DataFrame:
@@ -162,9 +198,7 @@ def duplicate_signature_stream(t: Tables, stream: DataFrame, cfg: QcConfig = QcC
 def stream_duplicate_signature_counts(spark: SparkSession, t: Tables, stream: DataFrame, sink: str,
                                       checkpoint: str, cfg: QcConfig = QcConfig()) -> DataFrame:
     counts = duplicate_signature_stream(t, stream, cfg)
-    run_available(counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-                  .foreachBatch(_update_log_writer(spark, sink)))
-    return latest_counts(spark, sink, SIGNATURE, "row_count").where(F.col("row_count") > 1)
+    return _stream_counts(spark, counts, sink, checkpoint, SIGNATURE, "row_count").where(F.col("row_count") > 1)
 
 
 # --- current-records table merged by key ----------------------------------------------------
@@ -183,28 +217,33 @@ def merge_into_current(spark: SparkSession, batch: DataFrame, batch_id: int, tar
                        transform: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Merge a batch of records into the current-records table at ``target`` by key.
 
-    The table is a log: each batch appends the arriving rows that are newer than what earlier
-    batches stored, and becomes visible by its mark. Nothing is overwritten or deleted, so a stop at any
-    point loses nothing, and a replayed batch finds the same rows. ``transform`` may
+    Each batch appends the arriving rows that are newer than what earlier batches stored, and becomes
+    visible by its mark. Nothing is overwritten or deleted, so a stop at any point loses nothing, and a
+    replayed batch finds the same rows. ``transform`` may
     adjust arriving rows (e.g. demote them) before they compete with the stored ones; on a tie
     the stored row wins. Returns the rows that this batch brought.
     """
     arriving = _latest_per_key(blank_to_null(batch.select(*RECORD_COLUMNS)), "last_modified_date")
     if transform is not None:
         arriving = transform(arriving)
-    if exists(spark, f"{target}/_committed/batch_id=*"):
+    if exists(spark, f"{target}/generation=*/_committed/batch_id=*"):
         stored = read_batches(spark, target).where(F.col("batch_id") < batch_id)
         stored = stored.groupBy("experiment_record_id").agg(F.max("last_modified_date").alias("_stored"))
         arriving = arriving.join(stored, "experiment_record_id", "left").where(
             F.col("_stored").isNull() | (F.col("last_modified_date") > F.col("_stored"))).drop("_stored")
     arriving = stage(arriving, "merge-arriving")
-    _write_batch_once(spark, arriving.select(*RECORD_COLUMNS), target, batch_id)
+    _write_batch_once(spark, arriving.select(*RECORD_COLUMNS), target, batch_id, _newest_rows)
     return arriving
 
 
-def read_current(spark: SparkSession, target: str) -> DataFrame:
+def _newest_rows(rows: DataFrame) -> DataFrame:
     """The newest row of each record: a later batch only stored it if it was newer."""
-    return _latest_per_key(read_batches(spark, target), "batch_id").select(*RECORD_COLUMNS)
+    return _latest_per_key(rows, "batch_id")
+
+
+def read_current(spark: SparkSession, target: str) -> DataFrame:
+    """The current-records table."""
+    return _newest_rows(read_batches(spark, target)).select(*RECORD_COLUMNS)
 
 
 def stream_latest_record_upsert(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str) -> DataFrame:

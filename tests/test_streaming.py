@@ -1,6 +1,7 @@
 """Streams over shuffled, repeated record files, stopped midway and restarted from their
 checkpoint, end with the same result as the batch job over the whole table."""
 
+import datetime as dt
 import os
 import shutil
 
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 
 from measureqc.functions.compare import multiset_diff
 from measureqc.functions.relational import current_records
-from measureqc.model import RECORD_COLUMNS
+from measureqc.model import RECORD_COLUMNS, schema_of
 from measureqc.operators import audits, corrections, duplicates
 from measureqc.sources import load_tables
 from measureqc.streaming import jobs as streams
+from tests.builders import record
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -155,7 +157,26 @@ def test_a_stop_inside_a_mark_does_not_block_the_batch(spark, scratch):
     import os
 
     rows = spark.range(3)
-    os.makedirs(f"{scratch}/log/_committed/batch_id=0/_temporary/0")
+    os.makedirs(f"{scratch}/log/generation=0/_committed/batch_id=0/_temporary/0")
     streams._write_batch_once(spark, rows, f"{scratch}/log", 0)
     streams._write_batch_once(spark, rows, f"{scratch}/log", 0)
     assert streams.read_batches(spark, f"{scratch}/log").count() == 3
+
+
+def test_a_long_stream_reads_one_base_and_a_short_tail(spark, scratch, monkeypatch):
+    """Sixteen batches of versions made up for the test, in generations of three."""
+    monkeypatch.setattr(streams, "GENERATION", 3)
+    target, start = f"{scratch}/current", dt.datetime(2024, 1, 1)
+    newest = {}
+    for batch_id in range(16):
+        versions = [record(rid, value=float(batch_id), modified=start + dt.timedelta(days=(batch_id * 7 + rid) % 10)) for rid in range(batch_id % 5, 8)]
+        batch = spark.createDataFrame(versions, schema_of("experiment_record"))
+        streams.merge_into_current(spark, batch, batch_id, target)
+        if batch_id % 3 == 0:  # replayed, as after a stop before the checkpoint was written
+            streams.merge_into_current(spark, batch, batch_id, target)
+        for r in versions:
+            if r[0] not in newest or r[12] > newest[r[0]][12]:
+                newest[r[0]] = r
+    table = streams.read_current(spark, target)
+    assert {r.experiment_record_id: r.measurement_value for r in table.collect()} == {k: r[7] for k, r in newest.items()}
+    assert {f.split("generation=")[1].split("/")[0] for f in table.inputFiles() if "_committed" not in f} == {"5"}
