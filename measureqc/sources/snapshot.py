@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from measureqc.functions.columns import blank_to_null
-from measureqc.model import TABLE_KEYS, TABLE_NAMES, Tables
+from measureqc.functions.staging import stage
+from measureqc.model import CATALOG_TABLES, TABLE_KEYS, TABLE_NAMES, Tables
 
 
 class CleanSnapshot(NamedTuple):
@@ -26,14 +27,15 @@ def clean_tables(t: Tables) -> CleanSnapshot:
     cleaned = {}
     quarantine = None
     for name, df in frames.items():
-        rows = blank_to_null(df).dropDuplicates()
+        rows = blank_to_null(df)
         key = TABLE_KEYS.get(name)
         if key is None:
-            cleaned[name] = rows
+            cleaned[name] = rows.dropDuplicates()
             continue
-        conflicts = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
-        cleaned[name] = rows.join(conflicts, list(key), "left_anti")
-        held = rows.join(conflicts, list(key), "left_semi").select(
+        kept = _consistent_rows(rows, key)
+        cleaned[name] = kept if name in CATALOG_TABLES else stage(kept, f"clean-{name}")
+        # Whatever key was not kept is in conflict, so the raw rows are read just once more.
+        held = rows.dropna("any", subset=list(key)).join(cleaned[name].select(*key), list(key), "left_anti").dropDuplicates().select(
             F.lit(name).alias("table_name"),
             F.to_json(F.struct(*[F.col(k) for k in key])).alias("row_key"),
             F.to_json(F.struct(*[F.col(c) for c in rows.columns])).alias("row"),
@@ -43,6 +45,15 @@ def clean_tables(t: Tables) -> CleanSnapshot:
     return CleanSnapshot(Tables.of(cleaned, records_current=True), quarantine)
 
 
+def _consistent_rows(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """One row for each key whose rows are all equal: then, and only then, the smallest row of the key is also
+    its largest. Rows without a complete key contradict none and each stay, exact repeats once."""
+    rest = F.struct(*[c for c in rows.columns if c not in key])
+    unnamed = F.when(F.greatest(*[F.col(k).isNull().cast("int") for k in key], F.lit(0)) == 1, F.to_json(F.struct(*rows.columns)))
+    ends = rows.groupBy(*key, unnamed.alias("_unnamed")).agg(F.min(rest).alias("_low"), F.max(rest).alias("_high"))
+    return ends.where(F.col("_low").eqNullSafe(F.col("_high"))).select(*key, "_low.*").select(*rows.columns)
+
+
 # Records are stored by curation status, which almost every check filters on.
 SNAPSHOT_PARTITIONS = {"experiment_record": ["curation_status"]}
 
