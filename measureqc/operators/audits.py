@@ -175,6 +175,50 @@ def missing_sem_preview(t: Tables, cfg: QcConfig = QcConfig(), records: DataFram
     )
 
 
+def inconsistent_sd_sem_count(t: Tables, cfg: QcConfig = QcConfig(), records: DataFrame | None = None,
+                              max_deviation: float = 0.1) -> DataFrame:
+    """Curated records whose stored SEM differs from SD / sqrt(N) by more than ``max_deviation`` of it, with the
+    animal count that SD and SEM imply (NULL for a SEM of 0). Such a record would spread its contradiction through
+    the derivations."""
+    records = current_records(t) if records is None else records
+    stored = records.where(is_curated(cfg) & F.col("measurement_sd").isNotNull() & F.col("measurement_sem").isNotNull()).select(
+        "experiment_record_id", "sample_id", "measurement_sd", "measurement_sem")
+    samples = t.animal_sample.where(F.col("number_of_animals") > 0).select("sample_id", "number_of_animals")
+    implied = F.round(F.pow(F.try_divide("measurement_sd", "measurement_sem"), 2), 0).try_cast("long")
+    return (
+        stored.join(samples, "sample_id").withColumn("expected_sem", F.col("measurement_sd") / F.sqrt("number_of_animals"))
+        .where(F.abs(F.col("measurement_sem") - F.col("expected_sem")) > max_deviation * F.abs("expected_sem"))
+        .select("experiment_record_id", "sample_id", "measurement_sd", "measurement_sem", "number_of_animals", "expected_sem",
+                implied.alias("implied_animals"))
+    )
+
+
+def strain_term_replacements(t: Tables, cfg: QcConfig = QcConfig(), records: DataFrame | None = None) -> DataFrame:
+    """For each strain term in use that is obsolete or lacks the canonical strain-id synonym: the records that
+    use it, how many valid strain terms share a name with it, and the only one, if it is, as ``replacement``.
+
+    Names are the label and the synonyms, compared without case and outer spaces; blank ones match nothing. Records
+    count as in ``invalid_strain_usage``."""
+    records = current_records(t) if records is None else records
+    canonical = F.exists(F.coalesce("synonyms", F.array().cast("array<string>")),
+                         lambda s: F.coalesce(F.startswith(F.lower(s), F.lit(cfg.synonym_prefix.lower())), F.lit(False)))
+    reason = F.when(F.col("is_obsolete") == 1, "obsolete").when((F.col("is_obsolete") == 0) & ~canonical, "no_strain_id")
+    strains = t.ont_terms.where(F.col("term_acc").startswith(cfg.strain_prefix)).withColumn("reason", reason)
+    names = strains.select("term_acc", "reason", (canonical & (F.col("is_obsolete") == 0)).alias("_valid"), F.explode(F.concat(
+        F.array("term"), F.coalesce("synonyms", F.array().cast("array<string>")))).alias("_name")).withColumn("_name", F.lower(F.trim("_name")))
+    names = names.where(F.col("_name") != "").distinct()
+    valid = names.where("_valid").select("_name", F.col("term_acc").alias("_candidate"))
+    found = names.where("reason is not null").join(valid, "_name").groupBy("term_acc").agg(
+        F.countDistinct("_candidate").alias("candidates"), F.min("_candidate").alias("_only"))
+    rejected = strains.where("reason is not null").select("term_acc", "term", "reason")
+    samples = t.animal_sample.select("sample_id", F.col("strain_ont_id").alias("term_acc")).join(rejected.select("term_acc"), "term_acc", "left_semi")
+    using = records.where(F.col("curation_status") != F.lit(cfg.strain_audit_skip_status)).select("experiment_record_id", "sample_id")
+    used = using.join(samples, "sample_id").groupBy("term_acc").agg(F.countDistinct("experiment_record_id").alias("record_count"))
+    return rejected.join(used, "term_acc").join(found, "term_acc", "left").select(
+        "term_acc", "term", "reason", "record_count", F.coalesce("candidates", F.lit(0)).alias("candidates"),
+        F.when(F.col("candidates") == 1, F.col("_only")).alias("replacement"))
+
+
 def condition_link_mismatch(t: Tables, records: DataFrame | None = None) -> DataFrame:
     """Records whose condition set differs between the direct link and the group link.
 
@@ -217,11 +261,12 @@ def unit_usage_profile(t: Tables, records: DataFrame | None = None) -> DataFrame
     )
 
 
-def with_standard_values(t: Tables, records: DataFrame) -> DataFrame:
+def with_standard_values(t: Tables, records: DataFrame, how: str = "inner") -> DataFrame:
     """Records, with any columns besides their measurement, unit and value, extended by ``ont_id``,
     ``standard_unit``, ``conversion`` (see ``standardize_measurement_values``), ``standard_value`` and
-    ``unit_scale``, the factor that also converts a spread: 1 for the same unit, NULL without a conversion."""
-    rows = record_terms(t, records).join(t.standard_units.select("ont_id", "standard_unit"), "ont_id", "left")
+    ``unit_scale``, the factor that also converts a spread: 1 for the same unit, NULL without a conversion.
+    With ``how="left"`` records without a clinical measurement row stay, as 'no_standard_unit'."""
+    rows = record_terms(t, records, how).join(t.standard_units.select("ont_id", "standard_unit"), "ont_id", "left")
     factors = (
         t.term_unit_scales.where(F.col("term_specific_scale").isNotNull() & F.col("zero_offset").isNotNull())
         .select("ont_id", F.col("unit_from").alias("measurement_units"), F.col("unit_to").alias("standard_unit"),

@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from measureqc.functions.columns import blank_to_null
-from measureqc.model import QcConfig
+from measureqc.functions.relational import is_active
+from measureqc.model import QcConfig, Tables
+from measureqc.operators.audits import with_standard_values
 
 CHANGE_COLUMNS = ["experiment_record_id", "from_batch", "to_batch", "changed_at", "old_status", "new_status"]
 
@@ -66,3 +68,30 @@ def returned_record_outcomes(exports: DataFrame, cfg: QcConfig = QcConfig()) ->
         "experiment_record_id", F.col("export_batch").alias("returned_batch"), F.col("exported_at").alias("returned_at"),
         F.col("_resolved.export_batch").alias("resolved_batch"), F.col("_resolved.exported_at").alias("resolved_at"),
         corrected("measurement_value").alias("value_corrected"), corrected("measurement_units").alias("unit_corrected"))
+
+
+def replay_quality_history(t: Tables, cfg: QcConfig = QcConfig()) -> DataFrame:
+    """One row per export with the state of all records as of it: records, active and in-progress ones, and of
+    the active ones those without a unit, in or convertible to the standard unit, and not convertible.
+
+    A version counts from its own export until the record's next version, whenever it arrived. So each version adds what
+    it changes to its export's totals, and running sums over the exports give every state in one pass over the versions."""
+    records = blank_to_null(t.experiment_record.select("experiment_record_id", "clinical_measurement_id")).dropDuplicates(["experiment_record_id"])
+    rows = versions(t.record_export, "exported_at", "curation_status", "measurement_value", "measurement_units")
+    judged = with_standard_values(t, rows.join(records, "experiment_record_id", "left"), how="left")
+    active = F.coalesce(is_active(cfg), F.lit(False))
+    traits = {
+        "records": F.lit(True),
+        "active_records": active,
+        "in_progress_records": F.coalesce(F.col("curation_status") == F.lit(cfg.in_progress_status), F.lit(False)),
+        "missing_unit": active & F.col("measurement_units").isNull(),
+        "standardized": active & F.col("conversion").isin("same_unit", "converted"),
+        "not_convertible": active & F.col("conversion").isin("no_conversion", "ambiguous"),
+    }
+    order = Window.partitionBy("experiment_record_id").orderBy("export_batch")
+    counts = judged.select("experiment_record_id", "export_batch", "exported_at", *[c.cast("int").alias(n) for n, c in traits.items()])
+    steps = counts.select("export_batch", "exported_at", *[(F.col(n) - F.coalesce(F.lag(n).over(order), F.lit(0))).alias(n) for n in traits])
+    per_export = steps.groupBy("export_batch").agg(F.max("exported_at").alias("exported_at"), *[F.sum(n).alias(n) for n in traits])
+    # One row per export is left, so this window is small however many records there are.
+    until = Window.orderBy("export_batch").rowsBetween(Window.unboundedPreceding, 0)
+    return per_export.select("export_batch", "exported_at", *[F.sum(n).over(until).alias(n) for n in traits])

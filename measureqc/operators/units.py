@@ -168,3 +168,20 @@ def unit_conversion_closure(t: Tables, max_hops: int | None = None) -> DataFrame
             break
         paths = paths.unionByName(frontier).checkpoint(eager=True)
     return paths.select("unit_from", "unit_to", F.col("hops").cast("int"), "scale", "zero_offset")
+
+
+def stale_conversion_factors(t: Tables, tolerance: float = 1e-6) -> DataFrame:
+    """Conversions, once pointed at their term's standard unit, whose factor or offset contradicts the generic
+    conversion between the same units, with the expected ones. Retargeting renames a unit without rescaling, which leaves
+    such factors. Equal units expect 1 and 0; pairs that no chain of generic conversions joins are not judged."""
+    rows = retarget_term_scales(t).table.dropna("any").distinct()
+    generic = unit_conversion_closure(t).select("unit_from", "unit_to", F.col("scale").alias("_scale"), F.col("zero_offset").alias("_offset"))
+    same = F.col("unit_from") == F.col("unit_to")
+    judged = (
+        rows.join(generic, ["unit_from", "unit_to"], "left")
+        .withColumn("expected_scale", F.when(same, 1.0).otherwise(F.col("_scale")))
+        .withColumn("expected_offset", F.when(same, 0.0).otherwise(F.col("_offset")))
+    )
+    stale = ((F.abs(F.col("term_specific_scale") - F.col("expected_scale")) > tolerance * F.abs("expected_scale"))
+             | (F.abs(F.col("zero_offset") - F.col("expected_offset")) > tolerance))
+    return judged.where(stale).select(*SCALE_COLUMNS, "expected_scale", "expected_offset")

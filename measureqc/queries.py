@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from measureqc.model import QcConfig
 from measureqc.operators import audits, corrections, duplicates, history, imputation, units, values
-from measureqc.plans import catalog, incremental, jobs, scorecard
+from measureqc.plans import catalog, incremental, jobs, publication, scorecard
 from measureqc.sinks import corrected, reports, runs, snapshots
 from measureqc.sinks.paths import fresh_dir
 from measureqc.sources import load_tables, ontology
@@ -399,3 +399,47 @@ def load_ontology_terms(spark: SparkSession, source: str) -> DataFrame:
     loaded = ontology.load_ontology_terms(spark, source)
     snapshots.write_snapshot(spark, {"ont_terms": loaded.terms, "quarantine": loaded.quarantine}, target, today)
     return snapshots.read_snapshot(spark, target, today, "ont_terms")
+
+
+def inconsistent_sd_sem_count(spark: SparkSession, source: str) -> DataFrame:
+    """Curated records whose SD, SEM and animal count contradict each other."""
+    return audits.inconsistent_sd_sem_count(load_tables(spark, source), CONFIG)
+
+
+def strain_term_replacements(spark: SparkSession, source: str) -> DataFrame:
+    """For each rejected strain term in use, the valid term of the same name; synonyms come from their own table."""
+    return audits.strain_term_replacements(ontology.with_synonym_rows(load_tables(spark, source)), CONFIG)
+
+
+def stale_conversion_factors(spark: SparkSession, source: str) -> DataFrame:
+    """Term conversions whose factor contradicts the generic conversion between the same units."""
+    return units.stale_conversion_factors(load_tables(spark, source))
+
+
+def duplicate_survivor_proposal(spark: SparkSession, source: str) -> DataFrame:
+    """The record to keep of each duplicate cluster."""
+    return duplicates.duplicate_survivor_proposal(load_tables(spark, source), duplicate_record_clusters(spark, source))
+
+
+def duplicate_study_pairs(spark: SparkSession, source: str) -> DataFrame:
+    """Pairs of studies whose records duplicate each other."""
+    return duplicates.duplicate_study_pairs(load_tables(spark, source), duplicate_record_clusters(spark, source), CONFIG)
+
+
+def replay_quality_history(spark: SparkSession, source: str) -> DataFrame:
+    """Records and their unit problems as of each past export."""
+    return history.replay_quality_history(load_tables(spark, source), CONFIG)
+
+
+def publish_standard_measurements(spark: SparkSession, source: str) -> DataFrame:
+    """Runs the weekly demotion and repairs, writes the curated measurements in standard units and those left
+    out as a snapshot, and returns the measurements read back."""
+    target, today = fresh_dir(spark, "standard-measurements"), dt.date.today()
+    result = publication.standard_measurements(publication.repaired_tables(load_tables(spark, source), CONFIG), CONFIG)
+    snapshots.write_snapshot(spark, {"measurements": result.measurements, "quarantine": result.quarantine}, target, today)
+    return snapshots.read_snapshot(spark, target, today, "measurements")
+
+
+def condition_effects(spark: SparkSession, source: str) -> DataFrame:
+    """How each condition shifts each measurement, over the published measurements of all studies."""
+    return publication.condition_effects(publish_standard_measurements(spark, source))
