@@ -97,11 +97,13 @@ def cluster_near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of each document without strings of 400 bytes that occur elsewhere."""
+    """What is left of each document without strings of 400 bytes that occur elsewhere. The digest is that of
+    the remaining bytes; in ``text`` a character that lost some of its bytes is replaced by U+FFFD."""
     cut = suffix_dedup.remove_repeats(_table(spark, folder, "documents"))
     return cut.select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 
