@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from measureqc.functions.graph import connected_components
+from measureqc.functions.ranking import global_row_number
 from measureqc.functions.staging import stage
 from measureqc.llm.grouping import batches_of, sorted_groups
 from measureqc.llm.hashing import shingle_sets
@@ -48,7 +49,15 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     row: id, ``n_shingles``, ``component_id`` (the smallest id connected; null if none has an id).
     """
     with batches_of(docs.sparkSession, BATCH_ROWS):
-        return _clustered(docs, id_col, text_col, percent, order_sample)
+        if not docs.where(F.col(id_col).cast("long") >= _NO_ID).take(1):
+            return _clustered(docs, id_col, text_col, percent, order_sample)
+        # Ids from there on stand for missing ones, so number these by size and name them again afterwards.
+        texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+        ids = stage(global_row_number(texts.select("id").where("id is not null").distinct(), [F.asc("id")], "number"), "id-numbers")
+        found = _clustered(texts.join(ids, "id", "left").select("number", "text"), "number", "text", percent, order_sample)
+        smallest = ids.select(F.col("number").alias("component_id"), F.col("id").alias("component"))
+        return found.join(ids, "number", "left").join(smallest, "component_id", "left").select(
+            F.col("id").alias(id_col), "n_shingles", F.col("component").alias("component_id"))
 
 
 def _clustered(docs: DataFrame, id_col: str, text_col: str, percent: int, order_sample: int) -> DataFrame:

@@ -79,3 +79,13 @@ def test_held_out_split_and_base_scores(spark, folder):
         base = sum(math.log10((count[w] + 0.1) / (total + 0.1 * (len(count) + 1))) for w in ws)
         assert row[1:5] == (not training[row.doc_id], len(ws), sum(count[w] > 0 for w in ws), total)
         assert row.base_score == pytest.approx(base)
+
+
+def test_near_groups_of_large_ids(spark):
+    from measureqc.llm.jaccard_join import near_copies
+
+    top, text = (1 << 63) - 1, " ".join(words(60, 2))
+    rows = [(top, text), (top - 5, text + " more"), (None, text.upper()), (-7, "alone"), (top - 1, "other"), (None, "other"), (None, None)]
+    found = near_copies(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "component_id").collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, [
+        (top, top - 5), (top - 5, top - 5), (None, top - 5), (-7, -7), (top - 1, top - 1), (None, top - 1), (None, None)]))
