@@ -6,7 +6,7 @@ Every stage takes the session, the documents kept so far and the folder, and wor
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from measureqc.functions.staging import stage
@@ -14,20 +14,27 @@ from measureqc.llm import decontamination, exact_dedup, jaccard_join, language_i
 from measureqc.llm.queries import tokenizer_model
 
 
+def _beside(docs: DataFrame, **columns: Column) -> DataFrame:
+    """``docs`` folded into one column ``doc``, so that no name in it clashes with the new ``columns``."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), *[c.alias(name) for name, c in columns.items()])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language: null or empty texts and those without a letter."""
+    """Write the identified language into ``lang`` and drop documents in none: null or empty texts and
+    those without a letter."""
     net = language_id.train(language_id.training_sample(docs))
-    return docs.where(language_id.identify(F.col("text"), net)["lang"] != "und")
+    found = _beside(docs, found=language_id.identify(F.col("text"), net)["lang"]).where("found != 'und'")
+    return found.select(F.col("doc").withField("lang", F.col("found")).alias("doc")).select("doc.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one row of each text (A-Z compared as a-z): the one with the smallest id."""
-    kept = exact_dedup.exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_kept")).distinct()
-    keyed = docs.withColumn("_text", F.sha2(exact_dedup.normalised(F.col("text")), 256))
-    same_row = Window.partitionBy("doc_id", "_text").orderBy("_text")
+    kept = exact_dedup.exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_text")).distinct()
+    keyed = _beside(docs, id=F.col("doc_id"), text=F.sha2(exact_dedup.normalised(F.col("text")), 256))
+    same_row = Window.partitionBy("id", "text").orderBy("text")
     return (
-        keyed.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_kept")), "left_semi")
-        .withColumn("_copy", F.row_number().over(same_row)).where("_copy = 1").select(*docs.columns)
+        keyed.join(kept, F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("text") == F.col("kept_text")), "left_semi")
+        .withColumn("copy", F.row_number().over(same_row)).where("copy = 1").select("doc.*")
     )
 
 
@@ -35,17 +42,17 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     """Keep the row with the smallest id of each group of near copies; rows without an id come last.
 
     Rows are compared by a number of their own, since several texts may stand under one id or none."""
-    rows = stage(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = jaccard_join.near_copies(rows, id_col="_row").select("_row", "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
-    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("first")).select("first._row")
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    rows = stage(_beside(docs, row=F.monotonically_increasing_id()), "numbered-documents")
+    groups = jaccard_join.near_copies(rows.select("row", "doc.text"), id_col="row").select("row", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    kept = groups.join(rows.select("row", "doc.doc_id"), "row").groupBy("component_id").agg(first.alias("first")).select("first.row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    found = decontamination.contained_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), out="_found")
-    return found.where(F.size("_found") == 0).select(*docs.columns)
+    found = decontamination.contained_items(_beside(docs, text=F.col("text")), spark.read.parquet(f"{folder}/benchmark.parquet"), out="found")
+    return found.where(F.size("found") == 0).select("doc.*")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
