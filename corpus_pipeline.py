@@ -23,7 +23,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """Write the identified language into ``lang`` and drop documents in none: null or empty texts and
     those without a letter."""
     net = language_id.train(language_id.training_sample(docs))
-    found = _beside(docs, found=language_id.identify(F.col("text"), net)["lang"]).where("found != 'und'")
+    # As an array of one or none the language is identified once, not again for a filter.
+    known = F.filter(F.array(language_id.identify(F.col("text"), net)["lang"]), lambda lang: lang != "und")
+    found = _beside(docs, found=F.explode(known))
     return found.select(F.col("doc").withField("lang", F.col("found")).alias("doc")).select("doc.*")
 
 
