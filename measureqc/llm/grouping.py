@@ -11,18 +11,22 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 _BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @contextmanager
-def batches_of(spark: SparkSession, rows: int) -> Iterator[None]:
-    """Jobs started in this block hand Python at most ``rows`` rows at a time, which bounds the memory
-    that batches of texts take. The session's own setting holds again afterwards."""
-    before = spark.conf.get(_BATCH_ROWS)
-    spark.conf.set(_BATCH_ROWS, str(rows))
+def batches_of(spark: SparkSession, rows: int, size: int | None = None) -> Iterator[None]:
+    """Jobs started in this block hand Python at most ``rows`` rows, and about ``size`` bytes, at a time,
+    which bounds the memory that batches of texts take. The session's own settings hold again afterwards."""
+    wanted = {_BATCH_ROWS: rows} | ({_BATCH_BYTES: size} if size else {})
+    before = {name: spark.conf.get(name) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, str(value))
     try:
         yield
     finally:
-        spark.conf.set(_BATCH_ROWS, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def sorted_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:

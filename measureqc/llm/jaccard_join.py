@@ -18,11 +18,12 @@ from measureqc.llm.grouping import batches_of, sorted_groups
 from measureqc.llm.hashing import shingle_sets
 
 SIGNATURE_BYTES = 64  # of the smallest signature; larger sets have larger ones, of at least four bits a shingle
-# A tile holds this many shingles at most, small sets counted as SMALL; larger groups are split into several tiles.
+# A tile holds about this many shingles, small sets counted as SMALL; larger groups are split into several tiles.
 TILE_SHINGLES = 2_000_000
 SMALL = 1_000
 FIRST_KEYS = 3
 BATCH_ROWS = 2_000
+BATCH_BYTES = 16 << 20
 _NO_ID = 1 << 62  # rows without an id are numbered from here by their text
 
 
@@ -33,22 +34,23 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     Shingles stand in one global order, common ones last. Two similar sets share one of their first
     ``n - ceil(n * percent / 100) + 1`` shingles, so only documents that share such a key are
-    compared. Those of one key and size band form a tile. In a tile, counts of differing signature
-    bits bound each overlap from above; only pairs that may still reach the threshold are settled on
-    the exact sets, and only their texts are shuffled. Documents known to be connected are not
-    compared again.
+    compared. Those of one key and size band meet in a tile, and keys with much the same documents
+    share one. In a tile, counts of differing signature bits bound each overlap from above. Only
+    documents with a partner that may still reach the threshold get their exact sets shuffled, and
+    these are intersected in the same tile. Documents known to be connected are not compared again,
+    so a tile gives fewer links than it has documents.
 
     Equal sets are compared once. At first each document takes its likeliest partner in the tiles of
-    a few of its keys, which joins most of a large group of near copies with few pairs. Then all keys
-    that still lie in several components are taken, with every pair of tiles of a split group, and no
-    pair is left out. The order of shingles comes from a sample of about ``order_sample`` documents,
+    a few of its keys, which joins most of a large group of near copies with few comparisons. Then all
+    keys that still lie in several components are taken, with every pair of tiles of a split group, and
+    no pair is left out. The order of shingles comes from a sample of about ``order_sample`` documents,
     which affects the speed and never the result.
 
     Null and empty texts have no shingles and no links. Ids are integers; rows that share an id are
     linked as one document. Rows with a null id are compared too, each text by itself. Returns per
     row: id, ``n_shingles``, ``component_id`` (the smallest id connected; null if none has an id).
     """
-    with batches_of(docs.sparkSession, BATCH_ROWS):
+    with batches_of(docs.sparkSession, BATCH_ROWS, BATCH_BYTES):
         if not docs.where(F.col(id_col).cast("long") >= _NO_ID).take(1):
             return _clustered(docs, id_col, text_col, percent, order_sample)
         # Ids from there on stand for missing ones, so number these by size and name them again afterwards.
@@ -79,27 +81,13 @@ def _clustered(docs: DataFrame, id_col: str, text_col: str, percent: int, order_
     several = firsts.groupBy("id").agg(F.min("first").alias("src"), F.max("first").alias("last")).where("src < last")
     links = stage(firsts.join(several, "id").select("src", F.col("first").alias("dst")), "links")
     parts = _parts(links)
-    pair = "src long, dst long, likeness double"
     # Near copies share most keys, so by any random order most of them have the same first key.
     some = members.groupBy("id", "n").agg(*[F.min_by("key", F.xxhash64("key", F.lit(k))).alias(f"key{k}") for k in range(FIRST_KEYS)])
     some = some.select("id", "n", F.explode(F.array_distinct(F.array(*[f"key{k}" for k in range(FIRST_KEYS)]))).alias("key"))
-    tiles = _tiles(some, parts, signatures, percent, exact=False)
-    pairs = stage(tiles.mapInArrow(_pair_finder(percent, likeliest=True), pair).select("src", "dst").distinct(), "pairs")
-    links = links.unionByName(_settled(pairs, texts, percent))
-    parts = _parts(links)
-
-    tiles = _tiles(members, parts, signatures, percent, exact=True)
-    pairs = tiles.mapInArrow(_pair_finder(percent, likeliest=False), pair)
-    pairs = stage(pairs.groupBy("src", "dst").agg(F.max("likeness").alias("likeness")), "pairs")
-    # First only the likeliest partner of a document in each other component: most pairs are settled by that.
-    for likeliest in (True, False):
-        still = pairs
-        for end in ("src", "dst"):
-            still = still.join(parts.select(F.col("id").alias(end), F.col("component").alias(f"{end}_part")), end, "left")
-        still = still.withColumns({f"{end}_part": F.coalesce(f"{end}_part", end) for end in ("src", "dst")}).where("src_part != dst_part")
-        if likeliest:
-            still = still.groupBy("src", "dst_part").agg(F.max_by("dst", "likeness").alias("dst"))
-        links = links.unionByName(_settled(stage(still.select("src", "dst"), "open-pairs"), texts, percent))
+    for keys, exact in ((some, False), (members, True)):
+        tiles = _by_tile(_tiles(keys, parts, percent, exact).join(signatures, ["id", "n"]))
+        likely = stage(tiles.mapInArrow(_candidate_finder(percent, exact), "tile string, id long, part long, n long"), "candidates")
+        links = links.unionByName(_settled(likely, texts, percent, exact))
         parts = _parts(links)
     named = lambda c: F.when(c < _NO_ID, c)
     return rows.join(parts.withColumnRenamed("id", "first"), "first", "left").select(
@@ -170,61 +158,73 @@ def _key_finder(percent: int, common: np.ndarray):
     return find
 
 
-def _tiles(members: DataFrame, parts: DataFrame, signatures: DataFrame, percent: int, exact: bool) -> DataFrame:
-    """(tile, id, part, n, signature), by tile: the tiles in which each document is compared.
+def _tiles(members: DataFrame, parts: DataFrame, percent: int, exact: bool) -> DataFrame:
+    """(tile, id, part, n): the tiles in which each document is compared.
 
     Sizes of similar sets differ by a factor of at most 100 / percent, so they lie in one band or in
     neighbouring ones. Without ``exact`` each document goes to its own band only, and a
     large group is dealt to its tiles at random; with it, every pair of documents of a key meets.
     """
     members = members.join(parts, "id", "left").withColumn("part", F.coalesce("component", "id")).drop("component")
-    band = F.floor(F.log("n") / math.log(100 / percent) + 1e-9) if percent < 100 else F.col("n")
-    bands = F.array(band, band - 1) if exact else F.array(band)
-    rows = members.select("key", "id", "part", "n", F.explode(bands).alias("band"))
-    groups = (
-        rows.groupBy("key", "band")
-        .agg(F.min("part").alias("a"), F.max("part").alias("b"), F.ceil(F.sum(F.greatest("n", F.lit(SMALL))) / TILE_SHINGLES).alias("split"),
-             F.count(F.lit(1)).alias("documents"), F.bit_xor(F.xxhash64("id", "n")).alias("same"),
-             F.bit_xor(F.xxhash64("id", "n", F.lit(1))).alias("same2"))
-        .where("a != b")
-    )
+    own = F.floor(F.log("n") / math.log(100 / percent) + 1e-9) if percent < 100 else F.col("n")
+    bands = F.array(own, own - 1) if exact else F.array(own)
+    rows = members.select("key", "id", "part", "n", own.alias("own"), F.explode(bands).alias("band"))
+    # Most keys have one component in each band. Sets that all belong to the next band meet there.
+    apart = rows.groupBy("key", "band").agg(F.min("part").alias("a"), F.max("part").alias("b"), F.min("own").alias("least"))
+    apart = stage(apart.where("a != b AND least = band").select("key", "band", "a"), "shared-bands")
+    rows = stage(rows.drop("own").join(apart, ["key", "band"]), "band-members")
+    groups = rows.groupBy("key", "band", "a").agg(
+        F.sum(F.greatest("n", F.lit(SMALL))).alias("weight"), F.count(F.lit(1)).alias("documents"),
+        F.bit_xor(F.xxhash64("id", "n")).alias("same"), F.bit_xor(F.xxhash64("id", "n", F.lit(1))).alias("same2"))
     # Many keys are shared by the very same documents: one of them is enough. An id may stand here with several sizes.
-    groups = stage(groups.groupBy("band", "split", "documents", "same", "same2").agg(F.min("key").alias("key"))
-                   .select("key", "band", "split"), "tiles")
+    groups = stage(groups.groupBy("band", "a", "weight", "documents", "same", "same2").agg(F.min("key").alias("key")), "key-groups")
+    # Small groups around the same component overlap, so they share tiles.
+    small = F.col("weight") <= TILE_SHINGLES
+    shares = groups.where(small).groupBy("band", "a").agg(F.ceil(F.sum("weight") / TILE_SHINGLES).alias("shares"))
+    groups = groups.join(shares, ["band", "a"], "left").select(
+        "key", "band", F.ceil(F.col("weight") / TILE_SHINGLES).alias("split"),
+        F.when(small, F.concat_ws(",", "band", "a", F.pmod(F.xxhash64("key"), "shares"))).alias("shared"))
     rows = rows.join(groups, ["key", "band"]).withColumn("own", F.pmod(F.xxhash64("id", "key"), "split"))
     if exact:
         rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("split") - 1)))
         pair = (F.least("own", "other"), F.greatest("own", "other"))
     else:
         pair = (F.col("own"), F.col("own"))
-    tiles = rows.select(F.concat_ws(",", "key", "band", *pair).alias("tile"), "id", "part", "n").join(signatures, ["id", "n"])
-    width = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return tiles.repartition(width, "tile").sortWithinPartitions("tile")
+    return rows.select(F.coalesce("shared", F.concat_ws(",", "key", "band", *pair)).alias("tile"), "id", "part", "n").distinct()
+
 
+def _by_tile(rows: DataFrame) -> DataFrame:
+    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(width, "tile").sortWithinPartitions("tile")
 
-def _pair_finder(percent: int, likeliest: bool):
-    """The pairs of each tile that are not connected yet and may reach the threshold by their
-    signatures; with ``likeliest`` only the best one of each document with a smaller set."""
+
+def _candidate_finder(percent: int, exact: bool):
+    """The documents of each tile that may reach the threshold with one of another component, by their
+    signatures; without ``exact`` only the best partner of each document counts."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in sorted_groups(batches, "tile"):
-            order = np.argsort(tile.column("n").to_numpy(), kind="stable")
-            ids, parts, sizes = (tile.column(c).to_numpy()[order] for c in ("id", "part", "n"))
-            signs = _folded(tile.column("signature").to_pylist())[order]
-            for i in range(1, len(ids)):
-                low = int(np.searchsorted(sizes[:i], math.ceil(sizes[i] * percent / 100)))
-                others, likeness = _may_link(i, low + np.flatnonzero(parts[low:i] != parts[i]), sizes, signs, percent)
-                if likeliest and len(others):
-                    best = [int(np.argmax(likeness))]
-                    others, likeness = others[best], likeness[best]
-                if len(others):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.minimum(ids[i], ids[others])), pa.array(np.maximum(ids[i], ids[others])), pa.array(likeness)],
-                        ["src", "dst", "likeness"])
+            tile = tile.take(np.argsort(tile.column("n").to_numpy(), kind="stable"))
+            parts, sizes = tile.column("part").to_numpy(), tile.column("n").to_numpy()
+            signs = _folded(tile.column("signature").to_pylist())
+            found = np.zeros(len(sizes), bool)
+            for i in range(1, len(sizes)):
+                others = _partners(i, parts, sizes, signs, percent, exact)
+                found[others] = True
+                found[i] |= len(others) > 0
+            columns = ["tile", "id", "part", "n"]
+            yield from tile.select(columns).filter(pa.array(found)).group_by(columns).aggregate([]).to_batches()
 
     return find
 
 
+def _partners(i: int, parts: np.ndarray, sizes: np.ndarray, signs: np.ndarray, percent: int, exact: bool) -> np.ndarray:
+    """The smaller sets of other components that may reach the threshold with set i, likeliest first."""
+    low = int(np.searchsorted(sizes[:i], math.ceil(sizes[i] * percent / 100)))
+    others, likeness = _may_link(i, low + np.flatnonzero(parts[low:i] != parts[i]), sizes, signs, percent)
+    return others[np.argsort(-likeness, kind="stable")][: None if exact else 1]
+
+
 def _may_link(i: int, others: np.ndarray, sizes: np.ndarray, signs: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Those of ``others`` that may reach the threshold with set i, and their greatest possible similarity.
     Each bit that only one set has is an element that the other lacks."""
@@ -240,24 +240,39 @@ def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * both >= percent * (len(a) + len(b) - both)
 
 
-def _settled(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose exact sets reach the threshold."""
-    ids = stage(pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct(), "compared-ids")
-    wanted = stage(texts.join(ids, "id").distinct(), "compared-texts")
-    both = (
-        pairs.join(wanted.select(F.col("id").alias("src"), F.col("text").alias("a")), "src")
-        .join(wanted.select(F.col("id").alias("dst"), F.col("text").alias("b")), "dst")
-    )
-    return stage(both.select("src", "dst", "a", "b").mapInArrow(_verifier(percent), "src long, dst long"), "links")
+def _settled(likely: DataFrame, texts: DataFrame, percent: int, exact: bool) -> DataFrame:
+    """Links between the components of each tile, by the exact sets of its candidates."""
+    wanted = texts.join(likely.select("id").distinct(), "id")
+    sets = stage(wanted.mapInArrow(_set_writer, "id long, n long, members binary").distinct(), "compared-sets")
+    return stage(_by_tile(likely.join(sets, ["id", "n"])).mapInArrow(_linker(percent, exact), "src long, dst long"), "links")
 
 
-def _verifier(percent: int):
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs = zip(shingle_sets(batch.column("a")), shingle_sets(batch.column("b")), strict=True)
-            yield batch.select(["src", "dst"]).filter(pa.array([_similar(a, b, percent) for a, b in pairs], pa.bool_()))
+def _set_writer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = list(shingle_sets(batch.column("text")))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
+            ["id", "n", "members"])
 
-    return verify
+
+def _linker(percent: int, exact: bool):
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in sorted_groups(batches, "tile"):
+            tile = tile.take(np.argsort(tile.column("n").to_numpy(), kind="stable"))
+            ids, sizes = tile.column("id").to_numpy(), tile.column("n").to_numpy()
+            parts = tile.column("part").to_numpy().copy()
+            sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in tile.column("members")]
+            signs = _folded([_signature(s) for s in sets])
+            links = []
+            for i in range(1, len(ids)):
+                for j in _partners(i, parts, sizes, signs, percent, exact):
+                    if parts[i] != parts[j] and _similar(sets[i], sets[j], percent):
+                        links.append((ids[i], ids[j]))
+                        parts[parts == parts[i]] = parts[j]
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array(ends, pa.int64()) for ends in zip(*links, strict=True)], ["src", "dst"])
+
+    return link
 
 
 def _parts(links: DataFrame) -> DataFrame:
