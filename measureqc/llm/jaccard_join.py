@@ -8,7 +8,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from measureqc.functions.graph import connected_components
@@ -70,10 +70,10 @@ def _clustered(docs: DataFrame, id_col: str, text_col: str, percent: int, order_
     sets = sketches.where("n > 0").groupBy("digest").agg(F.min("id").alias("first"))
     rows = stage(sketches.select("id", "n", "digest").join(sets, "digest", "left").select("id", "n", "first"), "set-numbers")
     firsts = rows.where("n > 0").distinct()
-    # Keys are derived twice from the texts: that takes less than storing them.
-    keys = texts.mapInArrow(_key_finder(percent, common), "id long, key long")
-    shared = stage(keys.groupBy("key").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("key"), "shared-keys")
-    members = stage(keys.join(shared, "key").join(firsts, "id").select("key", F.col("first").alias("id"), "n").distinct(), "key-members")
+    # A key that is common in the sample is certainly shared, so its rows need not meet here in one task.
+    keys = texts.mapInArrow(_key_finder(percent, common), "id long, key long, spread long")
+    shared = keys.withColumn("rows", F.count(F.lit(1)).over(Window.partitionBy("key", "spread"))).where("rows > 1 OR spread IS NOT NULL")
+    members = stage(shared.select("key", "id").join(firsts, "id").select("key", F.col("first").alias("id"), "n").distinct(), "key-members")
     signatures = stage(sketches.select("id", "n", "signature").join(members.select("id", "n").distinct(), ["id", "n"])
                        .distinct(), "signatures")
 
@@ -135,25 +135,26 @@ def _folded(signatures: list[bytes]) -> np.ndarray:
 
 
 def _key_finder(percent: int, common: np.ndarray):
-    """The first shingles of each text in the global order: rare ones by hash, then the common ones."""
+    """The first shingles of each text in the global order: rare ones by hash, then the common ones, which
+    carry a number to spread them by."""
     order = np.argsort(common)
     ranked = common[order]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = []
+            keys, rare = [], []
             for s in shingle_sets(batch.column("text")):
                 first = len(s) - math.ceil(len(s) * percent / 100) + 1 if len(s) else 0
                 at = np.minimum(np.searchsorted(ranked, s), max(0, len(ranked) - 1))
                 late = ranked[at] == s if len(ranked) else np.zeros(len(s), bool)
                 found = s[~late][:first]
+                rare.append(np.arange(first) < len(found))
                 if len(found) < first:
                     found = np.concatenate([found, s[late][np.argsort(order[at[late]])]])[:first]
                 keys.append(found)
-            sizes = [len(k) for k in keys]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(pa.array(np.repeat(np.arange(len(keys)), sizes))),
-                 pa.array(np.concatenate(keys).view(np.int64))], ["id", "key"])
+            ids = batch.column("id").take(pa.array(np.repeat(np.arange(len(keys)), [len(k) for k in keys])))
+            spread = pa.array(ids.to_numpy(zero_copy_only=False) & 0xFFFF, pa.int64(), mask=np.concatenate(rare))
+            yield pa.RecordBatch.from_arrays([ids, pa.array(np.concatenate(keys).view(np.int64)), spread], ["id", "key", "spread"])
 
     return find
 
