@@ -43,8 +43,7 @@ def standard_measurements(t: Tables, cfg: QcConfig = QcConfig()) -> Publication:
     curated = current_records(t).where(is_curated(cfg)).select(
         "experiment_record_id", "experiment_id", "sample_id", "clinical_measurement_id", "condition_group_id", "measurement_value",
         "measurement_units", "measurement_sd", "measurement_sem")
-    known = t.clinical_measurement.select("clinical_measurement_id", F.lit(True).alias("_measured"))
-    rows = stage(with_standard_values(t, curated.join(known, "clinical_measurement_id", "left"), how="left"), "publish-values")
+    rows = stage(with_standard_values(t, curated, how="left", measured="_measured"), "publish-values")
     usable = F.col("conversion").isin("same_unit", "converted")
     terms = t.experiment_condition.where(F.col("exp_cond_ont_id") != "").select("experiment_condition_id", "exp_cond_ont_id")
     conditions = bridge_pairs(t).join(terms, "experiment_condition_id").groupBy("condition_group_id").agg(

@@ -2,7 +2,9 @@
 which are made up for the tests."""
 
 import collections
+import contextlib
 import datetime as dt
+import io
 import math
 import os
 
@@ -36,6 +38,17 @@ def test_published_measurements(spark):
     assert {tuple(r) for r in result.quarantine.collect()} == {(3, "no_conversion"), (4, "no_measurement"), (5, "no_value")}
 
 
+def test_measurements_are_looked_up_once(spark, monkeypatch):
+    t = build(spark, base_tables([record(1, value=2.0), record(2, measurement=99)], [sample(1), sample(2)]))
+    staged = {}
+    monkeypatch.setattr(publication, "stage", lambda df, purpose: staged.setdefault(purpose, df))
+    left_out = publication.standard_measurements(t).quarantine.where("reason = 'no_measurement'").collect()
+    assert [r.experiment_record_id for r in left_out] == [2]
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        staged["publish-values"].explain(mode="formatted")
+    assert plan.getvalue().count("Left keys [1]: [clinical_measurement_id#") == 1
+
+
 def test_condition_effects_against_pooling_the_records(spark, data_dir):
     published = queries.publish_standard_measurements(spark, os.path.join(data_dir, "sf0.01"))
     groups = collections.defaultdict(list)
