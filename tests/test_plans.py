@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from measureqc import queries
 from measureqc.functions.ranking import global_row_number
-from measureqc.functions.relational import current_records
-from measureqc.operators import corrections, duplicates
+from measureqc.functions.relational import current_records, record_terms
+from measureqc.operators import audits, corrections, duplicates
 from measureqc.plans.catalog import reconcile_rerun_changes
 from measureqc.sources import load_tables
 
@@ -55,6 +55,17 @@ def test_record_filters_and_columns_reach_the_scan(spark, source):
     assert scans and all("record_notes" not in s for s in scans)
 
 
+def test_tables_that_grow_with_the_records_are_not_broadcast(spark, source):
+    t = load_tables(spark, source)
+    records = current_records(t).select("experiment_record_id", "clinical_measurement_id")
+    assert "BroadcastExchange" not in _plan(record_terms(t, records, "left", "measured"))
+    for found in (audits.unknown_term_references(t), audits.short_durations_by_group(t)):
+        plan = _plan(found)
+        for key in ("clinical_measurement_id", "measurement_method_id"):
+            joins = [block for block in plan.split("\n\n") if "HashJoin" in block and f"Left keys [1]: [{key}#" in block]
+            assert not joins, f"{key} is broadcast"
+
+
 def test_global_row_number_equals_window_row_number(spark):
     df = spark.range(0, 5000).select(((F.col("id") * 7919) % 1000).alias("a"), (F.col("id") % 13).alias("b"),
                                      F.col("id"))
