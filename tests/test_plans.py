@@ -104,3 +104,8 @@ def test_reconciliation_is_idempotent(spark, data_dir, folder):
     if not os.path.isdir(path):
         path = os.path.join(os.path.dirname(data_dir.rstrip("/")), folder)
     assert reconcile_rerun_changes(load_tables(spark, path)).count() == 0
+
+
+def test_members_of_clusters_are_searched_once(spark):
+    members = spark.range(1, 7).select((F.col("id") % 3).cast("int").alias("group_rank"), F.col("id").alias("experiment_record_id"))
+    assert "Range" not in _plan(duplicates.duplicate_record_clusters(members))
