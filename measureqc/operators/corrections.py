@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from measureqc.functions.relational import current_records, is_curated, set_status
+from measureqc.functions.staging import stage
 from measureqc.model import RECORD_COLUMNS, SAMPLE_COLUMNS, QcConfig, Tables
 from measureqc.operators.audits import short_durations_by_group
 from measureqc.operators.duplicates import duplicate_record_members
@@ -143,9 +144,11 @@ def demote_short_durations(t: Tables, cfg: QcConfig = QcConfig(), records: DataF
 def demote_duplicates(t: Tables, cfg: QcConfig = QcConfig(), records: DataFrame | None = None,
                       members: DataFrame | None = None) -> Correction:
     """Set ``cfg.in_progress_status`` on every member of every duplicate group; no survivor
-    is kept. Change set: (experiment_record_id, old_status, new_status)."""
+    is kept. Change set: (experiment_record_id, old_status, new_status). Members that are not given are searched
+    once, for the table and the change set."""
     records = current_records(t) if records is None else records
-    members = duplicate_record_members(t, cfg, records) if members is None else members
+    if members is None:
+        members = stage(duplicate_record_members(t, cfg, records).select("experiment_record_id").distinct(), "duplicate-records")
     return Correction(*set_status(records, members, cfg.in_progress_status))
 
 

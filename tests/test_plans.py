@@ -109,3 +109,10 @@ def test_reconciliation_is_idempotent(spark, data_dir, folder):
 def test_members_of_clusters_are_searched_once(spark):
     members = spark.range(1, 7).select((F.col("id") % 3).cast("int").alias("group_rank"), F.col("id").alias("experiment_record_id"))
     assert "Range" not in _plan(duplicates.duplicate_record_clusters(members))
+
+
+def test_demoted_duplicates_are_searched_once(spark, source):
+    t = load_tables(spark, source)
+    demoted = corrections.demote_duplicates(t)
+    for df in demoted:
+        assert "clinical_measurement.parquet" not in _plan(df), "the search runs again with each output"
