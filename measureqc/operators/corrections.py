@@ -29,9 +29,18 @@ class AnimalCountCorrection(NamedTuple):
     rejects: DataFrame
 
 
-def _with_animals(t: Tables, records: DataFrame) -> DataFrame:
+def _with_animals(t: Tables, cfg: QcConfig, records: DataFrame) -> DataFrame:
+    """Records with ``_animals``, the animal count of their sample, where a derivation needs it: on curated records
+    with one of SD and SEM. It is looked up for these by sample and brought to the records by their id, so the
+    whole records, with their long notes, are not moved by sample."""
+    one_missing = F.col("measurement_sd").isNull() != F.col("measurement_sem").isNull()
+    key = ["experiment_record_id", "sample_id"]
     samples = t.animal_sample.select("sample_id", F.col("number_of_animals").alias("_animals"))
-    return records.join(samples, "sample_id", "left")
+    animals = records.where(is_curated(cfg) & one_missing).select(*key).distinct().join(samples, "sample_id")
+    found = animals.select(F.col(key[0]).alias("_id"), F.col(key[1]).alias("_sample"), "_animals")
+    # As a range the sample is no join key: records dealt by their id stay where they are.
+    same = (F.col(key[0]) == F.col("_id")) & F.col(key[1]).between(F.col("_sample"), F.col("_sample"))
+    return records.join(found, same, "left").drop("_id", "_sample")
 
 
 def _sem_rule(cfg: QcConfig) -> tuple[F.Column, F.Column]:
@@ -51,7 +60,7 @@ def derive_sem(t: Tables, cfg: QcConfig = QcConfig(), records: DataFrame | None
     animal count is above 0. An existing SEM is never overwritten. Change set:
     (experiment_record_id, old_sem, new_sem)."""
     records = current_records(t) if records is None else records
-    joined = _with_animals(t, records)
+    joined = _with_animals(t, cfg, records)
     cond, value = _sem_rule(cfg)
     changed = joined.withColumn("_changed", cond).withColumn(
         "measurement_sem", F.when(F.col("_changed"), value).otherwise(F.col("measurement_sem"))
@@ -65,7 +74,7 @@ def derive_sd(t: Tables, cfg: QcConfig = QcConfig(), records: DataFrame | None =
     """Fill a missing SD of curated records: SEM × sqrt(N) when SEM is set and the sample's
     animal count is above 0. Change set: (experiment_record_id, old_sd, new_sd)."""
     records = current_records(t) if records is None else records
-    joined = _with_animals(t, records)
+    joined = _with_animals(t, cfg, records)
     cond, value = _sd_rule(cfg)
     changed = joined.withColumn("_changed", cond).withColumn(
         "measurement_sd", F.when(F.col("_changed"), value).otherwise(F.col("measurement_sd"))
@@ -79,7 +88,7 @@ def derive_sem_and_sd(t: Tables, cfg: QcConfig = QcConfig(), records: DataFrame
     """Both derivations in one pass over the records (their conditions never hold for the
     same record). Change set: (experiment_record_id, column, old_value, new_value)."""
     records = current_records(t) if records is None else records
-    joined = _with_animals(t, records)
+    joined = _with_animals(t, cfg, records)
     sem_cond, sem_value = _sem_rule(cfg)
     sd_cond, sd_value = _sd_rule(cfg)
     flagged = joined.withColumn("_sem", sem_cond).withColumn("_sd", sd_cond)

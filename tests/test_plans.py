@@ -116,3 +116,16 @@ def test_demoted_duplicates_are_searched_once(spark, source):
     demoted = corrections.demote_duplicates(t)
     for df in demoted:
         assert "clinical_measurement.parquet" not in _plan(df), "the search runs again with each output"
+
+
+def test_whole_records_move_once_for_derivations_and_demotions(spark, source):
+    t = load_tables(spark, source)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for fixed in (corrections.derive_sem_and_sd(t), corrections.demote_short_durations(t)):
+            blocks = _plan(fixed.table).split("\n\n")
+            moved = [b for b in blocks if "Exchange\n" in b and "record_notes" in b]
+            assert len(moved) == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
