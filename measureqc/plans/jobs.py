@@ -96,8 +96,11 @@ def audit_and_repair_run(t: Tables, cfg: QcConfig = QcConfig()) -> RunResult:
 def weekly_qc_run(t: Tables, cfg: QcConfig = QcConfig(), with_duplicates: bool = False) -> RunResult:
     """The weekly run: optionally find duplicate groups and demote their members, then flag
     and demote short sodium-diet durations (grouped link, exempt studies skipped), and run
-    the catalog checks, repairs and derivations on what is still active."""
-    records = stage(current_records(t), "run-records")
+    the catalog checks, repairs and derivations on what is still active.
+
+    Whole records are moved and written once for all demotions. Before that the checks read only the columns they
+    need from the table, and the change sets are kept."""
+    records = current_records(t)
     reports: dict = {}
     changes: dict = {}
     counted: dict = {}
@@ -109,18 +112,18 @@ def weekly_qc_run(t: Tables, cfg: QcConfig = QcConfig(), with_duplicates: bool =
         reports["duplicate_record_members"] = members
         reports["duplicate_group_links"] = duplicates.duplicate_group_links(members, cfg)
         demoted = corrections.demote_duplicates(t, cfg, records, members)
-        changes["duplicate_demotions"] = demoted.changes
+        changes["duplicate_demotions"] = stage(demoted.changes, "run-duplicate-demotions")
         counted["duplicate_groups"] = groups
-        counted["duplicate_members_demoted"] = demoted.changes
-        records = stage(demoted.table, "run-records-without-duplicates")
+        counted["duplicate_members_demoted"] = changes["duplicate_demotions"]
+        records = demoted.table
     flagged = stage(audits.short_durations_by_group(t, cfg, records), "run-short-durations")
     reports["short_durations_by_group"] = flagged
     reports["short_duration_edit_links"] = audits.short_duration_edit_links(flagged, cfg)
     demoted = corrections.demote_short_durations(t, cfg, records, flagged)
-    changes["short_duration_demotions"] = demoted.changes
+    changes["short_duration_demotions"] = stage(demoted.changes, "run-short-duration-demotions")
     records = stage(demoted.table, "run-records-demoted")
     counted["short_duration_links"] = reports["short_duration_edit_links"]
-    counted["short_durations_demoted"] = demoted.changes
+    counted["short_durations_demoted"] = changes["short_duration_demotions"]
     reports["invalid_strain_usage"] = audits.invalid_strain_usage(t, cfg, records)
     counted["invalid_strain_usage"] = reports["invalid_strain_usage"]
     final, fixed = _repairs(t, cfg, records, reports, changes, counted)
