@@ -59,11 +59,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Piece ids of each document, and whether they decode to its text again."""
-    model = tokenizer_model()
-    ids = docs.select("doc_id", "lang", "source", "text", sentence_pieces.encode(F.col("text"), model).alias("ids"))
-    decoded = sentence_pieces.decode(F.col("ids"), model)
-    return ids.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"),
-                      (decoded == F.coalesce("text", F.lit(""))).alias("decodes_to_text"))
+    pieces = sentence_pieces.encode_and_compare(F.col("text"), tokenizer_model())
+    found = docs.select("doc_id", "lang", "source", pieces.alias("pieces"))
+    return found.select("doc_id", "lang", "source", "pieces.ids", F.size("pieces.ids").alias("n_tokens"), "pieces.decodes_to_text")
 
 
 STAGES = [

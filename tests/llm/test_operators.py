@@ -256,6 +256,30 @@ def test_pieces_equal_the_library(docs):
         assert row.ids == sp.encode(row.text or "") and row.back == (sp.decode(row.ids) if row.ids else "")
 
 
+def test_pieces_and_their_comparison_take_one_python_step(texts, spark):
+    rows = [*texts.values(), None, "", " ", "▁a ▁", "a\n\tb ", "ﬁ"]
+    docs = spark.createDataFrame([(k, "en", "s", t) for k, t in enumerate(rows)], "doc_id long, lang string, source string, text string")
+    encoded = corpus_pipeline.encode_pieces(spark, docs, "")
+    assert encoded._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    model = sentence_pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    ids = docs.withColumn("ids", sentence_pieces.encode(F.col("text"), model)).withColumn("back", sentence_pieces.decode(F.col("ids"), model))
+    want = {r.doc_id: (r.ids, len(r.ids), r.back == (r.text or "")) for r in ids.collect()}
+    assert {r.doc_id: (r.ids, r.n_tokens, r.decodes_to_text) for r in encoded.collect()} == want
+    assert {same for *_, same in want.values()} == {True, False}
+
+
+def test_pieces_with_a_small_table_of_words(texts, monkeypatch):
+    from sentencepiece import SentencePieceProcessor
+
+    monkeypatch.setattr(sentence_pieces, "TABLE_WORDS", 20)  # less than one text needs
+    monkeypatch.setattr(sentence_pieces, "TEXTS", 3)
+    sp = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    rows = list(texts.values())
+    parts = list(sentence_pieces._encoded(iter([pa.array(rows, pa.string())]), sp))
+    assert max(len(found) for _, found in parts) == 3
+    assert [ids for _, found in parts for ids in found.to_pylist()] == [sp.encode(t or "") for t in rows]
+
+
 def test_backoff_scores_follow_a_normalised_model(spark, empty):
     texts = {1: "a b a b c a b", 2: "b a c", 3: None, 4: "a b", 10: "b new a", 11: "c c b"}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
