@@ -4,6 +4,7 @@ import collections
 import hashlib
 import math
 import os
+import pathlib
 import random
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from measureqc.functions.staging import stage
 from measureqc.llm import (
     backoff_model,
     decontamination,
@@ -308,3 +310,30 @@ def test_backoff_scores_follow_a_normalised_model(spark, empty):
         assert row.score == pytest.approx(sum(math.log10(probability(*p)) for p in zip(["BEGIN", *t], t)))
         assert (row.n_tokens, row.train_tokens, row.n_known) == (len(t), total, sum(w in single for w in t))
     assert backoff_model.katz_scores(empty, F.lit(True)).count() == 0
+
+
+def test_backoff_scores_are_the_same_however_texts_are_gathered(spark, monkeypatch):
+    words = "the cat sat on a mat and the dog sat by the door while a cat ran".split()
+    texts = [" ".join(words[(i * k) % len(words)] for k in range(1, 4 + i % 9)) for i in range(60)]
+    docs = spark.createDataFrame([*enumerate(texts), (60, None), (7, "the cat"), (None, "a new dog")], "doc_id long, text string").coalesce(1)
+
+    def scores(order):
+        found = backoff_model.katz_scores(docs, F.col("doc_id") % 4 != 0, order=order).collect()
+        return sorted(tuple(row) for row in found if row.doc_id is not None) + [tuple(row)[1:] for row in found if row.doc_id is None]
+
+    for order in (2, 3):
+        monkeypatch.setattr(backoff_model, "CHUNK_TOKENS", 1 << 20)
+        whole = scores(order)
+        monkeypatch.setattr(backoff_model, "CHUNK_TOKENS", 40)
+        assert len(whole) == 63
+        for one, other in zip(whole, scores(order), strict=True):
+            assert one == pytest.approx(other)
+
+
+def test_staging_leaves_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: {str(f) for folder in disk.localDirsString() for f in pathlib.Path(folder).glob("*/shuffle_*.data")}
+    before = files()
+    staged = stage(spark.range(1000).groupBy(F.col("id") % 7).count(), "groups")
+    assert files() <= before
+    assert staged.count() == 7
