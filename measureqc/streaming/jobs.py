@@ -190,13 +190,17 @@ def stream_undefined_conversion_counts(spark: SparkSession, t: Tables, stream: D
 
 
 def duplicate_signature_stream(t: Tables, stream: DataFrame, cfg: QcConfig = QcConfig()) -> DataFrame:
-    """Running row counts per duplicate signature."""
-    rows = signature_rows(t, distinct_records(stream).where(is_active(cfg)))
-    return rows.groupBy(*SIGNATURE).agg(F.count(F.lit(1)).alias("row_count"))
+    """Running row counts per duplicate signature. Other records than active ones are left out before copies are
+    looked for, so that they are neither moved nor remembered. Signatures of a single row are counted in the state
+    only and come out with their second row."""
+    rows = signature_rows(t, distinct_records(stream.where(is_active(cfg))))
+    return rows.groupBy(*SIGNATURE).agg(F.count(F.lit(1)).alias("row_count")).where(F.col("row_count") > 1)
 
 
 def stream_duplicate_signature_counts(spark: SparkSession, t: Tables, stream: DataFrame, sink: str,
                                       checkpoint: str, cfg: QcConfig = QcConfig()) -> DataFrame:
+    """Keep the counts of duplicate signatures in the table at ``sink`` and return them. A table begun by an earlier
+    version also holds signatures of a single row, which are not returned."""
     counts = duplicate_signature_stream(t, stream, cfg)
     return _stream_counts(spark, counts, sink, checkpoint, SIGNATURE, "row_count").where(F.col("row_count") > 1)
 

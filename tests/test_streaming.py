@@ -14,7 +14,7 @@ from measureqc.model import RECORD_COLUMNS, schema_of
 from measureqc.operators import audits, corrections, duplicates
 from measureqc.sources import load_tables
 from measureqc.streaming import jobs as streams
-from tests.builders import record
+from tests.builders import base_tables, build, condition, record, sample
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -88,6 +88,22 @@ def test_duplicate_signature_stream_restarts(spark, source, split_files, tmp_pat
     _same(result.select(*expected.columns), expected)
 
 
+def test_signature_stream_stores_only_duplicates(spark, tmp_path):
+    """Records made up for the test: the second batch brings a late copy of record 1 and its duplicate, record 5."""
+    first = [record(1, value=None, units=""), record(2, value=2.0), record(3, status=10), record(4, status=None)]
+    second = [first[0], record(5, value=None, units=None), record(6, value=2.0, sd=0.5)]
+    ids = range(1, 7)
+    t = build(spark, base_tables(first + second, samples=[sample(i) for i in ids], conditions=[condition(i, i) for i in ids]))
+    inbox, sink, ckpt = (str(tmp_path / x) for x in ("inbox", "out", "ckpt"))
+    stored = []
+    for batch in (first, second):
+        spark.createDataFrame(batch, schema_of("experiment_record")).coalesce(1).write.mode("append").parquet(inbox)
+        result = streams.stream_duplicate_signature_counts(spark, t, streams.record_stream(spark, inbox), sink, ckpt)
+        stored.append(streams.read_batches(spark, sink).count())
+    assert stored == [0, 1]
+    assert [(r.measurement_value, r.measurement_units, r.row_count) for r in result.collect()] == [(None, None, 2)]
+
+
 def test_upsert_stream_keeps_newest_row(spark, source, split_files, tmp_path):
     files, inbox = split_files
     t = load_tables(spark, source)
