publish_standard_measurements: copy the records once less and count units once

Symptom: the publication read 2,643,523 rows and wrote 30.5 MB for 0.01 GB of tables with 140,531 record rows.
Evidence: whole records were written three times, the first time only to be read again by the demotion, and the use of units per term was counted from the records twice, for the standard units and for the conversions.
Fix: the demotion reads the record table itself, and both unit repairs share one count.
Effect: at 1 GB of input CPU 1386 -> 1073 s, shuffle 6.43 -> 5.40 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 3.31 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 458 -> 458 MB; at 6 GB of input CPU 5672 -> 4136 s, shuffle 40.42 -> 34.15 GB, spill 0.03 -> 0.00 GB, read 26.41 -> 20.70 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1306 -> 1105 s, shuffle 6.28 -> 5.25 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 3.25 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 459 -> 459 MB.

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from measureqc.functions.relational import bridge_pairs, current_records, is_curated
+from measureqc.functions.relational import bridge_pairs, current_records, is_curated, term_usage
 from measureqc.functions.staging import stage
 from measureqc.model import QcConfig, Tables
 from measureqc.operators import corrections, units
@@ -22,13 +22,16 @@ class Publication(NamedTuple):
 def repaired_tables(t: Tables, cfg: QcConfig = QcConfig()) -> Tables:
     """The tables after the weekly demotion and repairs, in order: short durations demoted, unit spellings
     repaired, standard units registered, generic conversions backfilled, SEM, SD and animal counts derived. Conversions
-    are not retargeted, since that would keep factors of the old unit."""
-    records = stage(current_records(t), "publish-records")
-    demoted = corrections.demote_short_durations(t, cfg, records).table
+    are not retargeted, since that would keep factors of the old unit.
+
+    Whole records are written twice: before their units are counted, and with all repairs. Both unit repairs read
+    the same counts."""
+    demoted = corrections.demote_short_durations(t, cfg).table
     spelt = stage(corrections.repair_unit_spellings(t, demoted).table, "publish-records-spelt")
     t = t.replace(experiment_record=spelt, records_current=True)
-    t = t.replace(standard_units=units.register_standard_units(t, units.standard_unit_candidates(t, cfg)).table)
-    t = t.replace(term_unit_scales=units.backfill_term_scales(t).table)
+    usage = stage(term_usage(t, current_records(t)), "publish-term-usage")
+    t = t.replace(standard_units=units.register_standard_units(t, units.standard_unit_candidates(t, cfg, usage=usage)).table)
+    t = t.replace(term_unit_scales=units.backfill_term_scales(t, usage=usage).table)
     t = t.replace(experiment_record=stage(corrections.derive_sem_and_sd(t, cfg).table, "publish-records-derived"), records_current=True)
     return t.replace(animal_sample=corrections.derive_animal_count(t, cfg).table)
 

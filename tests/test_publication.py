@@ -49,6 +49,21 @@ def test_measurements_are_looked_up_once(spark, monkeypatch):
     assert plan.getvalue().count("Left keys [1]: [clinical_measurement_id#") == 1
 
 
+def test_repairs_copy_the_records_twice_and_count_units_once(spark, monkeypatch):
+    """Rows made up for the test, with a repeated record and missing terms and units."""
+    rows = [record(1, measurement=2), record(2, units=""), record(3, measurement=None, status=None), record(4, units="mg", status=35)]
+    catalogs = {"standard_units": [("CMO:0000001", "g")], "unit_scales": [("mg", "g", 0.001, 0.0)]}
+    t = build(spark, base_tables(rows + rows[:2], [sample(i) for i in range(1, 5)], extra=catalogs))
+    staged, counted = {}, []
+    monkeypatch.setattr(publication, "stage", lambda df, purpose: staged.setdefault(purpose, df))
+    monkeypatch.setattr(units, "term_usage", lambda *a: counted.append(a))
+    repaired = publication.repaired_tables(t)
+    assert sum("record_notes" in df.columns for df in staged.values()) == 2 and not counted
+    assert sorted(map(tuple, repaired.standard_units.collect())) == [("CMO:0000001", "g"), ("CMO:0000002", "g")]
+    assert [tuple(r) for r in repaired.term_unit_scales.collect()] == [("CMO:0000001", "mg", "g", 0.001, 0.0)]
+    assert sorted(r.experiment_record_id for r in repaired.experiment_record.collect()) == [1, 2, 3, 4]
+
+
 def test_condition_effects_against_pooling_the_records(spark, data_dir):
     published = queries.publish_standard_measurements(spark, os.path.join(data_dir, "sf0.01"))
     groups = collections.defaultdict(list)
