@@ -270,3 +270,21 @@ def test_large_values_keep_their_digits_when_rounded(spark):
 
     df = spark.createDataFrame([(2.0e7,), (5.0e8,), (0.123456,)], "x double")
     assert [r[0] for r in df.select(report_rounded_sem(df.x)).collect()] == [2.0e7, 5.0e8, 0.1235]
+
+
+def test_duplicate_search_keeps_only_rows_that_may_repeat(spark):
+    """Rows made up for the test: 1 and 2 are duplicates without a value, 3 equals only itself, through two equal
+    conditions, 4 and 5 differ in their second condition, 6 in its strain, and 7 to 9 are alone. Record 1 comes twice."""
+    records = [record(1, value=None, units=""), record(2, value=None, units=None), record(3, value=3.0), record(4, value=4.0), record(5, value=4.0),
+               record(6, value=None, units=None), record(7, value=7.0), record(8, value=None, units=None, status=10), record(9, value=0.0, sd=float("nan")),
+               record(10, value=-0.0, sem=1.0), record(11, value=0.0, sem=1.0)]
+    samples = [sample(r[0], strain="RS:0000002" if r[0] == 6 else "RS:0000001") for r in records]
+    conditions = [condition(r[0], r[0], vmin=None) for r in records]
+    conditions += [condition(20, 3), condition(21, 4, "XCO:1", ordinality=2), condition(22, 5, "XCO:2", ordinality=2)]
+    t = build(spark, base_tables(records + records[:1], samples, conditions))
+    kept = duplicates.first_condition_rows(t, materialize=True)
+    assert sorted(r.experiment_record_id for r in kept.collect()) == [1, 2, 3, 3, 6, 10, 11]
+    members = duplicates.duplicate_record_members(t)
+    assert sorted(r.experiment_record_id for r in members.collect()) == [1, 2, 3, 3, 10, 11]
+    whole = duplicates.duplicate_record_members(t, groups=duplicates.duplicate_signature_groups(t))
+    assert sorted(map(str, members.collect())) == sorted(map(str, whole.collect()))
